@@ -179,10 +179,13 @@ def verify_join_integrity(rows: DataFrame, calendar: DataFrame, series_keys: tup
     checks = F.array(
         F.struct(F.lit("fact_key_unique").alias("check"), F.col("rows").cast("double").alias("b"),
                  F.col("keys").cast("double").alias("a")),
-        F.struct(F.lit("calendar_key_unique"), F.col("cal_rows").cast("double"), F.col("cal_keys").cast("double")),
-        F.struct(F.lit("coverage"), F.col("uncovered").cast("double"), F.lit(0.0)),
-        F.struct(F.lit("row_count"), F.col("rows").cast("double"), F.col("rows_after").cast("double")),
-        F.struct(F.lit("orders_sum"), F.col("orders_sum").cast("double"), F.col("orders_sum_after").cast("double")),
+        F.struct(F.lit("calendar_key_unique").alias("check"), F.col("cal_rows").cast("double").alias("b"),
+                 F.col("cal_keys").cast("double").alias("a")),
+        F.struct(F.lit("coverage").alias("check"), F.col("uncovered").cast("double").alias("b"), F.lit(0.0).alias("a")),
+        F.struct(F.lit("row_count").alias("check"), F.col("rows").cast("double").alias("b"),
+                 F.col("rows_after").cast("double").alias("a")),
+        F.struct(F.lit("orders_sum").alias("check"), F.col("orders_sum").cast("double").alias("b"),
+                 F.col("orders_sum_after").cast("double").alias("a")),
     )
     long = one.select(F.inline(checks))
     diff = F.col("a") - F.col("b")

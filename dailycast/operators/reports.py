@@ -148,7 +148,8 @@ def group_uplift(daily: DataFrame, series_keys: tuple[str, ...] = SERIES_KEYS) -
     )
     entries = F.array(
         F.struct(F.lit("promo").alias("comparison"), F.col("promo_a").alias("mean_a"), F.col("promo_b").alias("mean_b")),
-        F.struct(F.lit("saturday_vs_monday"), F.col("sat_a"), F.col("sat_b")),
+        F.struct(F.lit("saturday_vs_monday").alias("comparison"), F.col("sat_a").alias("mean_a"),
+                 F.col("sat_b").alias("mean_b")),
     )
     long = wide.select(*series_keys, F.inline(entries))
     diff = F.col("mean_a") - F.col("mean_b")
