@@ -27,13 +27,13 @@ def checked_broadcast(df: DataFrame, max_rows: int = CALENDAR_BROADCAST_ROWS) ->
 
 
 def _int_text(col: str):
-    text = strip_ws(F.col(col).cast("string"))
+    text = strip_ws(f"CAST(`{col}` AS STRING)")
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 
 
 def type_calendar(raw: DataFrame) -> DataFrame:
     """Calendar with ``date`` as DATE and the attributes as integers (NULL when not integers)."""
-    cols = [parse_date(F.col("date").cast("string")).alias("date")]
+    cols = [parse_date("CAST(`date` AS STRING)").alias("date")]
     if "day_of_week" in raw.columns:
         cols.append(_int_text("day_of_week").alias("day_of_week"))
     if "is_weekend" in raw.columns:
@@ -45,7 +45,7 @@ def calendar_problems(raw: DataFrame) -> DataFrame:
     """One-row summary of what makes a raw calendar unusable."""
     typed = raw.select(
         F.col("date").cast("string").alias("raw_date"),
-        parse_date(F.col("date").cast("string")).alias("date"),
+        parse_date("CAST(`date` AS STRING)").alias("date"),
         _int_text("day_of_week").alias("dow"),
         _int_text("is_weekend").alias("weekend"),
     )

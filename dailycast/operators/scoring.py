@@ -15,28 +15,29 @@ from dailycast.functions import is_missing, is_non_numeric_text, parse_date, par
 
 def request_checks(requests: DataFrame) -> DataFrame:
     """Parsed request fields and the first failed check ('bad_date', 'bad_promo', 'bad_budget', 'negative_budget')."""
-    target = parse_date(F.col("date").cast("string"))
-    promo_text = strip_ws(F.col("promo").cast("string"))
+    target = parse_date("CAST(`date` AS STRING)")
+    promo_text = strip_ws("CAST(`promo` AS STRING)")
     promo = F.when(promo_text.isin("0", "1"), promo_text.cast("int"))
-    budget = parse_number(F.col("planned_ad_spend_pln").cast("string"))
+    budget_text = "CAST(`planned_ad_spend_pln` AS STRING)"
+    budget = parse_number(budget_text)
     reason = (
         F.when(target.isNull(), F.lit("bad_date"))
         .when(promo.isNull(), F.lit("bad_promo"))
-        .when(is_non_numeric_text(F.col("planned_ad_spend_pln").cast("string")), F.lit("bad_budget"))
+        .when(is_non_numeric_text(budget_text), F.lit("bad_budget"))
         .when(F.coalesce(budget < 0, F.lit(False)), F.lit("negative_budget"))
     )
     return requests.withColumns({
         "target_date": target,
         "req_promo": promo,
         "req_budget": budget,
-        "budget_missing": is_missing(F.col("planned_ad_spend_pln").cast("string")),
+        "budget_missing": is_missing(budget_text),
         "reason": reason,
     })
 
 
 def request_flags(requests: DataFrame, training_max: float) -> DataFrame:
     """Budget flags per request: rejected (< 0), extrapolated (above the training maximum), imputed, unparsable."""
-    raw = F.col("planned_ad_spend_pln").cast("string")
+    raw = "CAST(`planned_ad_spend_pln` AS STRING)"
     budget = parse_number(raw)
     return requests.select(
         "request_id",

@@ -1,12 +1,15 @@
 """The checked daily table: strict cleaning, calendar weekday and chronological splits.
 
-``daily_table`` builds the rows lazily for reports that read them;
-``prepare_daily_splits`` is the full job, which also runs every guard and
-audit as a few fused aggregates before it writes the table partitioned by split.
+``prepare_daily_splits`` is the full job: it runs every guard and audit as a
+few fused aggregates and only then writes the table partitioned by split.
+Each run writes a new folder, so readers of an earlier table are never
+disturbed. ``checked_daily`` returns the table for a given input, prepared once
+per session; ``daily_table`` builds the same rows lazily without writing.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -98,18 +101,53 @@ def prepare_daily_splits(spark: SparkSession, data_dir: str, output_path: str |
                          bounds: SplitBoundaries = DEFAULT_SPLITS) -> DataFrame:
     """Clean every series, add the weekday, split by date, audit, then write partitioned by split.
 
-    Quarantined series (with the first rule each breaks) and per-series
-    cleaning counters are written beside the table. Returns the written table."""
-    out = output_path or workspace_path(spark, "daily")
+    The deduplicated, flagged rows feed both the per-series rule aggregate and
+    the kept rows, so they are persisted (memory, spilling to disk) for the
+    duration of the job instead of being shuffled twice. Quarantined series
+    (with the first rule each breaks) and per-series cleaning counters are
+    written beside the table. Returns the written table."""
+    out = output_path or workspace_path(spark, "daily", uuid.uuid4().hex)
     cleaning = strict_cleaning(spark, data_dir)
+    rows = cleaning.rows.persist(StorageLevel.MEMORY_AND_DISK)
+    series = cleaning.series.persist(StorageLevel.MEMORY_AND_DISK)
     daily = daily_from(cleaning, bounds)
     require_schema(daily, "joined", ("day_of_week",), ("is_weekend",), check_empty=False)
     daily = daily.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         run_guards(cleaning, daily)
         written = write_table(daily, out, partition_by=("split",))
+        cleaning.quarantined.write.mode("overwrite").parquet(out + "_quarantine")
+        cleaning.stats.write.mode("overwrite").parquet(out + "_cleaning_stats")
     finally:
         daily.unpersist()
-    cleaning.quarantined.write.mode("overwrite").parquet(out + "_quarantine")
-    cleaning.stats.write.mode("overwrite").parquet(out + "_cleaning_stats")
+        series.unpersist()
+        rows.unpersist()
     return written.select(*DAILY_COLUMNS)
+
+
+_WRITTEN: dict[tuple, DataFrame] = {}
+
+
+def _input_stamp(spark: SparkSession, data_dir: str) -> tuple:
+    """Size and modification time of the uploads and calendar tables, to notice changed input."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamp = []
+    for name in ("daily_uploads", "calendar_days"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        stamp.append((summary.getLength(), status.getModificationTime()))
+    return tuple(stamp)
+
+
+def checked_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written daily table for ``data_dir``, prepared once per session and input version.
+
+    Reports read this table instead of re-cleaning the raw uploads, as a data
+    team would read the processed zone."""
+    key = (spark.sparkContext.applicationId, data_dir, workspace_path(spark, "daily"), _input_stamp(spark, data_dir))
+    if key not in _WRITTEN:
+        _WRITTEN[key] = prepare_daily_splits(spark, data_dir)
+    return _WRITTEN[key]

@@ -18,7 +18,7 @@ from dailycast.operators import evaluation as E
 from dailycast.operators import scoring as SC
 from dailycast.operators.checks import DataCheckError
 from dailycast.plans import models as M
-from dailycast.plans.daily import daily_table
+from dailycast.plans.daily import checked_daily
 from dailycast.sources.tables import read_table, write_csv_report
 from dailycast.sources.workspace import workspace_path
 from dailycast.spec import DEFAULT_FEATURES, MODEL_FEATURE_NAMES, SERIES_KEYS
@@ -109,14 +109,14 @@ def tree_depth5(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_median_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series forecast with the median of its own training targets."""
-    daily = daily_table(spark, data_dir)
+    daily = checked_daily(spark, data_dir)
     medians = series_medians(M.training_rows(daily))
     return per_series_baseline(daily.select(*KEYS, "date", "split"), medians)
 
 
 def approx_target_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate quartiles of each series' orders, rank error at most n / accuracy."""
-    daily = daily_table(spark, data_dir)
+    daily = checked_daily(spark, data_dir)
     q = F.percentile_approx("orders", [0.25, 0.5, 0.75], accuracy)
     agg = daily.groupBy(*KEYS).agg(F.count("orders").alias("n"), q.alias("q"))
     return agg.select(*KEYS, "n", F.col("q")[0].cast("double").alias("p25"), F.col("q")[1].cast("double").alias("p50"),
@@ -125,7 +125,7 @@ def approx_target_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def approx_split_profile(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Rows per split with HyperLogLog estimates of distinct series and days."""
-    daily = daily_table(spark, data_dir)
+    daily = checked_daily(spark, data_dir)
     return daily.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(F.struct(*KEYS), rsd).alias("approx_series"),

@@ -22,7 +22,7 @@ from dailycast.ml.features import FEATURE_COLUMNS, MedianImputer, MedianImputerM
 from dailycast.ml.persistence import load_model, save_model
 from dailycast.ml.tree import ExactTreeModel, ExactTreeRegressor, predict_expr
 from dailycast.operators.checks import DataCheckError
-from dailycast.plans.daily import prepare_daily_splits
+from dailycast.plans.daily import checked_daily
 from dailycast.sources.workspace import workspace_path
 from dailycast.spec import DEFAULT_FEATURES, SERIES_KEYS
 
@@ -185,13 +185,18 @@ def trained_run(spark: SparkSession, data_dir: str, fresh: bool = False) -> Mode
     key = (spark.sparkContext.applicationId, data_dir, workspace_path(spark, "models"))
     if not fresh and key in _RUNS:
         return _RUNS[key]
-    daily = prepare_daily_splits(spark, data_dir)
+    daily = checked_daily(spark, data_dir) if not fresh else _fresh_daily(spark, data_dir)
     run = fit_models(daily)
     save_models(spark, run)
     _RUNS[key] = run
     return run
 
 
+def _fresh_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    from dailycast.plans.daily import prepare_daily_splits
+    return prepare_daily_splits(spark, data_dir)
+
+
 def frozen_models(spark: SparkSession, data_dir: str) -> tuple[ModelRun, dict[str, PipelineModel]]:
     """The training run and reloaded copies of its saved models."""
     run = trained_run(spark, data_dir)

@@ -18,7 +18,7 @@ from dailycast.operators import splits as S
 from dailycast.operators.checks import DataCheckError, raise_if_any
 from dailycast.operators.cleaning import LenientCleaning, dedup_counts
 from dailycast.operators.contracts import schema_problems
-from dailycast.plans.daily import daily_table, load_inputs, prepare_daily_splits, strict_cleaning
+from dailycast.plans.daily import checked_daily, load_inputs, strict_cleaning
 from dailycast.sources.tables import read_calendar, read_uploads, write_table
 from dailycast.sources.workspace import workspace_path
 from dailycast.spec import REQUIRED_UPLOAD_COLUMNS, SERIES_KEYS
@@ -123,11 +123,6 @@ def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return strict_cleaning(spark, data_dir).stats
 
 
-def prepare_daily_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strictly clean every series, add the weekday, split by date, audit and write the daily table."""
-    return prepare_daily_splits(spark, data_dir)
-
-
 def clean_daily_lenient(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The looser cleaner, written to the workspace; counters are written beside it."""
     cleaning = LenientCleaning(read_uploads(spark, data_dir))
@@ -158,7 +153,7 @@ def schema_contract(spark: SparkSession, data_dir: str, strict: bool = False) ->
     uploads = read_uploads(spark, data_dir)
     calendar = read_calendar(spark, data_dir)
     complete = all(c in uploads.columns for c in REQUIRED_UPLOAD_COLUMNS)
-    joined = daily_table(spark, data_dir) if complete else None
+    joined = checked_daily(spark, data_dir) if complete else None
     out = schema_problems(spark, uploads, calendar, joined)
     return _maybe_raise(out, strict, "schema contract", lambda r: f"{r['stage']} {r['problem']} {r['column']}")
 
@@ -178,7 +173,7 @@ def load_daily_fact(spark: SparkSession, data_dir: str, output_path: str | None
 
     Key uniqueness and NOT NULL checks run in one aggregate before anything is
     written, so a failed load leaves the previous table in place."""
-    daily = prepare_daily_splits(spark, data_dir)
+    daily = checked_daily(spark, data_dir)
     fact = daily.drop("day_of_week", "split").withColumns({
         "planned_ad_spend_pln": F.nanvl("planned_ad_spend_pln", F.lit(None).cast("double")),
         "orders": F.nanvl("orders", F.lit(None).cast("double")),
@@ -222,7 +217,7 @@ def column_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def control_totals(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Per-series valid target counts and sums: cleaned table against the loaded fact table."""
     fact = load_daily_fact(spark, data_dir)
-    out = Q.control_totals(daily_table(spark, data_dir), fact)
+    out = Q.control_totals(checked_daily(spark, data_dir), fact)
     if strict:
         raise_if_any(out.filter(~F.col("count_match") | ~F.col("sum_match")),
                      lambda rs: "control totals differ for " + ", ".join(_series(r) for r in rs))
@@ -300,7 +295,7 @@ def verify_join_integrity(spark: SparkSession, data_dir: str, strict: bool = Fal
 
 def split_overlap(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Dates and series-days present in two splits; all counts must be 0."""
-    out = S.split_overlap(daily_table(spark, data_dir))
+    out = S.split_overlap(checked_daily(spark, data_dir))
     if strict:
         raise_if_any(out.filter((F.col("shared_dates") > 0) | (F.col("shared_keys") > 0)),
                      lambda rs: "splits overlap: " + ", ".join(f"{r['split_a']}/{r['split_b']}" for r in rs))
@@ -309,7 +304,7 @@ def split_overlap(spark: SparkSession, data_dir: str, strict: bool = False) -> D
 
 def split_order(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each split must start strictly after the previous one ends."""
-    out = S.split_order(daily_table(spark, data_dir))
+    out = S.split_order(checked_daily(spark, data_dir))
     if strict:
         raise_if_any(out.filter(~F.coalesce(F.col("ordered"), F.lit(False))),
                      lambda rs: "splits out of order: " + ", ".join(f"{r['prev_split']}->{r['next_split']}" for r in rs))
@@ -319,9 +314,9 @@ def split_order(spark: SparkSession, data_dir: str, strict: bool = False) -> Dat
 def split_sizes(spark: SparkSession, data_dir: str, expected: dict | None = None,
                 require_complete_test: bool = False) -> DataFrame:
     """Rows, labelled rows and series per split, checked against expected counts when given."""
-    return S.split_sizes(daily_table(spark, data_dir), expected=expected, require_complete_test=require_complete_test)
+    return S.split_sizes(checked_daily(spark, data_dir), expected=expected, require_complete_test=require_complete_test)
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chronological split by calendar date and each series' rows per split."""
-    return S.temporal_split(daily_table(spark, data_dir).drop("split"))
+    return S.temporal_split(checked_daily(spark, data_dir).drop("split"))
