@@ -21,8 +21,8 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 DATE_FORMAT = "yyyy-M-d"
 
-# Leading or trailing white space (spaces, tabs, newlines).
-OUTER_WHITESPACE = r"^\s+|\s+$"
+# White space stripped from both ends of a value: space, tab, newline, vertical tab, form feed, carriage return.
+WHITESPACE_CHARS = " \t\n\x0b\f\r"
 
 # Tokens that mean "no value" once stripped and lower-cased.
 MISSING_TOKENS: tuple[str, ...] = ("", "nan")
@@ -44,7 +44,7 @@ def _ref(col: str) -> str:
 
 
 def strip_ws_sql(col: str) -> str:
-    return f"regexp_replace({_ref(col)}, {sql_literal(OUTER_WHITESPACE)}, '')"
+    return f"trim(BOTH {sql_literal(WHITESPACE_CHARS)} FROM {_ref(col)})"
 
 
 def normalize_token_sql(col: str) -> str:
@@ -75,6 +75,17 @@ def parse_date_sql(col: str) -> str:
             f"THEN try_to_date({_ref(col)}, {sql_literal(DATE_FORMAT)}) END")
 
 
+def missing_stripped_sql(stripped: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> str:
+    """Missing test for text that is already stripped."""
+    listed = ", ".join(sql_literal(t) for t in tokens)
+    return f"({_ref(stripped)} IS NULL OR lower({_ref(stripped)}) IN ({listed}))"
+
+
+def number_stripped_sql(stripped: str) -> str:
+    """Decimal-number test for text that is already stripped (NULL for NULL)."""
+    return f"({_ref(stripped)} RLIKE {sql_literal(NUMBER_PATTERN)})"
+
+
 def promo_value_sql(col: str) -> str:
     token = normalize_token_sql(col)
     branches = " ".join(f"WHEN {token} = {sql_literal(t)} THEN {v}" for t, v in PROMO_TOKEN_VALUES.items())

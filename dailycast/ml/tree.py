@@ -12,6 +12,8 @@ Each level is one distributed pass over the training rows:
 4. ``max_by`` per node picks the best split: highest
    ``sum_left²/n_left + sum_right²/n_right``, ties to the lower feature index
    and then the lower threshold. A node splits only if that beats ``sum²/n``.
+   The chosen split carries both children's counts and sums, so the next
+   level needs no extra pass.
 
 Only the chosen splits (at most one per node) reach the driver. The fitted
 model is a nested CASE expression, so scoring is a projection inside
@@ -72,8 +74,10 @@ def predict_expr(nodes: dict[int, dict], features: list[str], node: int = 1) ->
 
 
 def best_splits(train: DataFrame, nodes: dict[int, dict], frontier: list[int], features: list[str],
-                label: str) -> tuple[dict[int, tuple[int, float]], dict[int, tuple[int, float, float | None]]]:
-    """For each frontier node: its (count, sum) and the best (feature, threshold, score), or None."""
+                label: str) -> dict[int, dict]:
+    """One pass for a level: per frontier node its (n, s) and the best split with both children's (n, s).
+
+    Nodes without any candidate threshold (every feature constant) get no split."""
     y = F.col(label).cast("double")
     values = F.array(*[F.struct(F.lit(i).alias("f"), F.col(c).cast("double").alias("v")) for i, c in enumerate(features)])
     routed = train.select(route(nodes, features).alias("node"), y.alias("y"), values.alias("fv"))
@@ -81,7 +85,7 @@ def best_splits(train: DataFrame, nodes: dict[int, dict], frontier: list[int], f
     per_value = routed.select("node", "y", F.inline("fv")).groupBy("node", "f", "v").agg(
         F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"))
     ordered = Window.partitionBy("node", "f").orderBy("v")
-    running = Window.partitionBy("node", "f").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("node", "f")
     cand = per_value.select(
         "node", "f", "v",
@@ -91,49 +95,67 @@ def best_splits(train: DataFrame, nodes: dict[int, dict], frontier: list[int], f
         F.sum("s").over(whole).alias("s_all"),
         F.lead("v").over(ordered).alias("v_next"),
     )
-    cand = cand.withColumn("n_right", F.col("n_all") - F.col("n_left")).withColumn(
-        "s_right", F.col("s_all") - F.col("s_left"))
-    score = (F.col("s_left") * F.col("s_left") / F.col("n_left")
-             + F.col("s_right") * F.col("s_right") / F.col("n_right"))
-    cand = cand.filter(F.col("v_next").isNotNull()).select(
-        "node", "f", ((F.col("v") + F.col("v_next")) / 2).alias("threshold"), score.alias("score"))
+    n_right = F.col("n_all") - F.col("n_left")
+    s_right = F.col("s_all") - F.col("s_left")
+    score = F.col("s_left") * F.col("s_left") / F.col("n_left") + s_right * s_right / n_right
+    split = F.struct(
+        F.col("f"), ((F.col("v") + F.col("v_next")) / 2).alias("threshold"), score.alias("score"),
+        F.col("n_left"), F.col("s_left"), n_right.alias("n_right"), s_right.alias("s_right"),
+    )
+    has_next = F.col("v_next").isNotNull()
+    order = F.when(has_next, F.struct(score, -F.col("f"), -(F.col("v") + F.col("v_next")) / 2))
     best = cand.groupBy("node").agg(
-        F.max_by(F.struct("f", "threshold", "score"),
-                 F.struct(F.col("score"), -F.col("f"), -F.col("threshold"))).alias("b"))
-    totals = routed.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"))
-    stats = {r["node"]: (int(r["n"]), float(r["s"])) for r in totals.collect()}
-    chosen = {r["node"]: (int(r["b"]["f"]), float(r["b"]["threshold"]), float(r["b"]["score"])) for r in best.collect()}
-    return stats, chosen
+        F.first("n_all").alias("n"), F.first("s_all").alias("s"), F.max_by(F.when(has_next, split), order).alias("b"))
+    out = {}
+    for r in best.collect():
+        out[int(r["node"])] = {"n": int(r["n"]), "s": float(r["s"]), "best": r["b"]}
+    return out
 
 
 def grow_tree(train: DataFrame, features: list[str], label: str, max_depth: int) -> dict[int, dict]:
-    """Grow the tree; returns ``{node_id: {"feature", "threshold"} or {"value"}}`` with heap numbering."""
+    """Grow the tree; returns ``{node_id: {"value", "n"[, "feature", "threshold"]}}`` with heap numbering.
+
+    A node's count and target sum come from its parent's chosen split, so each
+    level costs exactly one distributed pass."""
     nodes: dict[int, dict] = {}
+    root = train.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("double")).alias("s")).first()
+    if not root["n"]:
+        return nodes
+    nodes[1] = {"value": float(root["s"]) / int(root["n"]), "n": int(root["n"])}
     frontier = [1]
     for _depth in range(max_depth):
         if not frontier:
             break
-        stats, chosen = best_splits(train, nodes, frontier, features, label)
+        found = best_splits(train, nodes, frontier, features, label)
         next_frontier = []
         for node in frontier:
-            if node not in stats:
+            info = found.get(node)
+            pick = None if info is None else info["best"]
+            if pick is None:
                 continue
-            n, s = stats[node]
-            nodes[node] = {"value": s / n, "n": n}
-            pick = chosen.get(node)
-            if pick is not None and pick[2] > s * s / n:
-                nodes[node].update({"feature": pick[0], "threshold": pick[1]})
-                next_frontier += [2 * node, 2 * node + 1]
+            n, s = info["n"], info["s"]
+            if pick["score"] > s * s / n:
+                nodes[node].update({"feature": int(pick["f"]), "threshold": float(pick["threshold"])})
+                left, right = 2 * node, 2 * node + 1
+                nodes[left] = {"value": float(pick["s_left"]) / int(pick["n_left"]), "n": int(pick["n_left"])}
+                nodes[right] = {"value": float(pick["s_right"]) / int(pick["n_right"]), "n": int(pick["n_right"])}
+                next_frontier += [left, right]
         frontier = next_frontier
-    if frontier:
-        routed = train.select(route(nodes, features).alias("node"), F.col(label).cast("double").alias("y"))
-        totals = routed.filter(F.col("node").isin(frontier)).groupBy("node").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("y").alias("s")).collect()
-        for r in totals:
-            nodes[int(r["node"])] = {"value": float(r["s"]) / int(r["n"]), "n": int(r["n"])}
     return nodes
 
 
+def truncate(nodes: dict[int, dict], depth: int) -> dict[int, dict]:
+    """The same tree cut at ``depth``: greedy growth makes its first levels identical to a shallower fit."""
+    out = {}
+    for node, spec in nodes.items():
+        level = node.bit_length() - 1
+        if level < depth:
+            out[node] = dict(spec)
+        elif level == depth:
+            out[node] = {k: v for k, v in spec.items() if k in ("value", "n")}
+    return out
+
+
 class ExactTreeModel(Model, _TreeParams, DefaultParamsReadable, DefaultParamsWritable):
     tree = Param(Params._dummy(), "tree", "fitted nodes as JSON", typeConverter=TypeConverters.toString)
 
@@ -150,6 +172,16 @@ class ExactTreeModel(Model, _TreeParams, DefaultParamsReadable, DefaultParamsWri
     def nodes(self) -> dict[int, dict]:
         return {int(k): v for k, v in json.loads(self.getOrDefault(self.tree)).items()}
 
+    def truncated(self, depth: int) -> "ExactTreeModel":
+        """This tree cut at ``depth`` (exactly the tree a fit with ``maxDepth=depth`` grows)."""
+        return ExactTreeModel(
+            featuresCols=self.getOrDefault(self.featuresCols),
+            labelCol=self.getOrDefault(self.labelCol),
+            predictionCol=self.getOrDefault(self.predictionCol),
+            maxDepth=depth,
+            tree=json.dumps({str(k): v for k, v in sorted(truncate(self.nodes(), depth).items())}),
+        )
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         expr = predict_expr(self.nodes(), self.getFeatures())
         return dataset.withColumn(self.getOrDefault(self.predictionCol), expr)

@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 
 from dailycast.functions import (
     is_fractional,
-    is_non_numeric_text,
     missing_or,
     normalize_token,
     parse_date,
-    parse_number,
     promo_value,
+    strip_ws,
 )
+from dailycast.functions.text import missing_stripped_sql, number_stripped_sql
 from dailycast.operators.joins import calendar_lookup
 from dailycast.spec import NUMERIC_FIELDS, QUARANTINE_RULES, SERIES_KEYS
 
@@ -57,14 +57,29 @@ def canonicalize(uploads: DataFrame, series_keys: tuple[str, ...] = SERIES_KEYS)
 
     Date and promo compare as raw text; the four numeric fields compare by
     value when they parse as numbers and as raw text otherwise; NULL, blank and
-    'nan' in any case are all the same missing value."""
-    cols: list[Column] = [F.col(k) for k in series_keys]
-    cols.append(missing_or("date").alias("date_key"))
-    cols.append(missing_or("promo").alias("promo_key"))
+    'nan' in any case are all the same missing value. Each numeric field is
+    stripped once and tested once; the two projections stay separate because
+    the tests are used twice."""
+    stripped = uploads.select(
+        *[F.col(k) for k in series_keys], "date", "promo",
+        *[c for f in NUMERIC_FIELDS for c in (F.col(f), strip_ws(f).alias(f"{f}__s"))],
+    )
+    tested = stripped.select(
+        *[F.col(k) for k in series_keys],
+        missing_or("date").alias("date_key"),
+        missing_or("promo").alias("promo_key"),
+        *[c for f in NUMERIC_FIELDS for c in (
+            F.col(f), F.col(f"{f}__s"),
+            F.expr(missing_stripped_sql(f"{f}__s")).alias(f"{f}__m"),
+            F.coalesce(F.expr(number_stripped_sql(f"{f}__s")), F.lit(False)).alias(f"{f}__n"),
+        )],
+    )
+    cols: list[Column] = [F.col(k) for k in series_keys] + [F.col("date_key"), F.col("promo_key")]
     for f in NUMERIC_FIELDS:
-        cols.append(parse_number(f).alias(num_col(f)))
-        cols.append(F.when(is_non_numeric_text(f), F.col(f)).alias(txt_col(f)))
-    return uploads.select(*cols)
+        missing, number = F.col(f"{f}__m"), F.col(f"{f}__n")
+        cols.append(F.when(~missing & number, F.col(f"{f}__s").cast("double")).alias(num_col(f)))
+        cols.append(F.when(~missing & ~number, F.col(f)).alias(txt_col(f)))
+    return tested.select(*cols)
 
 
 def deduplicate(uploads: DataFrame, series_keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:

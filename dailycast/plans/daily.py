@@ -122,7 +122,10 @@ def prepare_daily_splits(spark: SparkSession, data_dir: str, output_path: str |
         daily.unpersist()
         series.unpersist()
         rows.unpersist()
-    return written.select(*DAILY_COLUMNS)
+    result = written.select(*DAILY_COLUMNS)
+    if output_path is None:
+        _WRITTEN[_cache_key(spark, data_dir)] = result
+    return result
 
 
 _WRITTEN: dict[tuple, DataFrame] = {}
@@ -147,7 +150,11 @@ def checked_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Reports read this table instead of re-cleaning the raw uploads, as a data
     team would read the processed zone."""
-    key = (spark.sparkContext.applicationId, data_dir, workspace_path(spark, "daily"), _input_stamp(spark, data_dir))
+    key = _cache_key(spark, data_dir)
     if key not in _WRITTEN:
-        _WRITTEN[key] = prepare_daily_splits(spark, data_dir)
+        prepare_daily_splits(spark, data_dir)
     return _WRITTEN[key]
+
+
+def _cache_key(spark: SparkSession, data_dir: str) -> tuple:
+    return (spark.sparkContext.applicationId, data_dir, workspace_path(spark, "daily"), _input_stamp(spark, data_dir))

@@ -158,7 +158,7 @@ def train_and_evaluate_models(spark: SparkSession, data_dir: str, data_version:
     Also overwrites the stored metrics ledger and writes the validation
     forecasts and the five worst validation errors per series."""
     validate_features(DEFAULT_FEATURES)
-    run = M.trained_run(spark, data_dir, fresh=True)
+    run = M.trained_run(spark, data_dir, refit=True)
     _check_roundtrip(spark, run)
     t0 = time.perf_counter()
     wide = M.score_wide(run.daily, {**run.models, **M.load_saved(spark)}, M.ALL_MODELS).persist()
@@ -343,7 +343,7 @@ def metrics_upsert(spark: SparkSession, data_dir: str, output_path: str | None =
 def reproducibility_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two complete training and scoring runs from scratch, compared per model and split."""
     def one_run(tag: str) -> DataFrame:
-        run = M.trained_run(spark, data_dir, fresh=True)
+        run = M.trained_run(spark, data_dir, reprepare=True)
         loaded = M.load_saved(spark)
         models = {**run.models, **loaded}
         wide = M.score_wide(run.daily, models, M.ALL_MODELS)

@@ -71,11 +71,13 @@ def fit_models(daily: DataFrame, features: tuple[str, ...] = DEFAULT_FEATURES,
     prep_seconds = time.perf_counter() - t0
     prepared = prep.transform(train)
     models = {"baseline_median": baseline}
+    # Greedy growth makes a shallower tree the top of a deeper one, so grow once and cut.
+    t0 = time.perf_counter()
+    deepest = ExactTreeRegressor(featuresCols=list(FEATURE_COLUMNS), maxDepth=max(depths.values())).fit(prepared)
+    tree_seconds = prep_seconds + time.perf_counter() - t0
     for name, depth in depths.items():
-        t0 = time.perf_counter()
-        tree = ExactTreeRegressor(featuresCols=list(FEATURE_COLUMNS), maxDepth=depth).fit(prepared)
-        fit_seconds[name] = prep_seconds + time.perf_counter() - t0
-        models[name] = PipelineModel(stages=[*prep.stages, tree])
+        fit_seconds[name] = tree_seconds
+        models[name] = PipelineModel(stages=[*prep.stages, deepest.truncated(depth)])
 
     stats = train.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -177,15 +179,16 @@ def to_long(wide: DataFrame, names: tuple[str, ...], series_keys: tuple[str, ...
 _RUNS: dict[tuple, ModelRun] = {}
 
 
-def trained_run(spark: SparkSession, data_dir: str, fresh: bool = False) -> ModelRun:
-    """Prepare the daily table, fit all models and save the frozen ones.
+def trained_run(spark: SparkSession, data_dir: str, refit: bool = False, reprepare: bool = False) -> ModelRun:
+    """Fit all models on the checked daily table and save the frozen ones.
 
     Within one session the run is reused by later model queries over the same
-    input; ``fresh=True`` always starts from scratch."""
+    input; ``refit`` fits again on the same table, ``reprepare`` also cleans
+    the raw uploads again, for a run entirely from scratch."""
     key = (spark.sparkContext.applicationId, data_dir, workspace_path(spark, "models"))
-    if not fresh and key in _RUNS:
+    if not (refit or reprepare) and key in _RUNS:
         return _RUNS[key]
-    daily = checked_daily(spark, data_dir) if not fresh else _fresh_daily(spark, data_dir)
+    daily = _fresh_daily(spark, data_dir) if reprepare else checked_daily(spark, data_dir)
     run = fit_models(daily)
     save_models(spark, run)
     _RUNS[key] = run
