@@ -62,6 +62,13 @@ def daily_from(cleaning: StrictCleaning, bounds: SplitBoundaries = DEFAULT_SPLIT
     return assign_split(cleaning.daily, bounds).select(*cleaning.series_keys, *DAILY_COLUMNS[2:])
 
 
+def clean_uploads(uploads: DataFrame, raw_calendar: DataFrame, bounds: SplitBoundaries = DEFAULT_SPLITS) -> DataFrame:
+    """Rows of the checked daily table from any uploads frame (Parquet or CSV) and a raw calendar."""
+    require_schema(uploads, "input", REQUIRED_UPLOAD_COLUMNS)
+    require_schema(raw_calendar, "calendar", REQUIRED_CALENDAR_COLUMNS)
+    return daily_from(StrictCleaning(uploads, validate_calendar(raw_calendar)), bounds)
+
+
 def daily_table(spark: SparkSession, data_dir: str, bounds: SplitBoundaries = DEFAULT_SPLITS) -> DataFrame:
     """Rows of the checked daily table, computed lazily without the write."""
     return daily_from(strict_cleaning(spark, data_dir), bounds)
@@ -124,11 +131,20 @@ def prepare_daily_splits(spark: SparkSession, data_dir: str, output_path: str |
         rows.unpersist()
     result = written.select(*DAILY_COLUMNS)
     if output_path is None:
-        _WRITTEN[_cache_key(spark, data_dir)] = result
+        _WRITTEN[_cache_key(spark, data_dir)] = Prepared(result, out + "_quarantine", out + "_cleaning_stats")
     return result
 
 
-_WRITTEN: dict[tuple, DataFrame] = {}
+@dataclass
+class Prepared:
+    """The written daily table and the quarantine and counter tables written beside it."""
+
+    daily: DataFrame
+    quarantine_path: str
+    stats_path: str
+
+
+_WRITTEN: dict[tuple, "Prepared"] = {}
 
 
 def _input_stamp(spark: SparkSession, data_dir: str) -> tuple:
@@ -150,6 +166,11 @@ def checked_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Reports read this table instead of re-cleaning the raw uploads, as a data
     team would read the processed zone."""
+    return prepared_outputs(spark, data_dir).daily
+
+
+def prepared_outputs(spark: SparkSession, data_dir: str) -> "Prepared":
+    """The daily table, quarantine and counters for ``data_dir``, prepared once per session and input version."""
     key = _cache_key(spark, data_dir)
     if key not in _WRITTEN:
         prepare_daily_splits(spark, data_dir)

@@ -192,21 +192,20 @@ def _check_roundtrip(spark: SparkSession, run: M.ModelRun) -> DataFrame:
 
 
 def _roundtrip_table(spark: SparkSession, run: M.ModelRun) -> DataFrame:
+    """Fitted and reloaded forecasts of every row, computed side by side in one projection (no join)."""
     loaded = M.load_saved(spark)
-    fitted = M.score_wide(run.daily, {n: run.models[n] for n in M.SAVED_MODELS}, M.SAVED_MODELS)
-    reloaded = M.score_wide(run.daily, loaded, M.SAVED_MODELS)
-    both = fitted.select(*KEYS, "date", *[F.col(f"forecast_{n}").alias(f"a_{n}") for n in M.SAVED_MODELS]).join(
-        reloaded.select(*KEYS, "date", *[F.col(f"forecast_{n}").alias(f"b_{n}") for n in M.SAVED_MODELS]),
-        [*KEYS, "date"], "full")
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    rows = run.daily
+    for name in M.SAVED_MODELS:
+        rows = run.models[name].transform(rows).withColumnRenamed("forecast", f"a_{name}")
+        rows = loaded[name].transform(rows).withColumnRenamed("forecast", f"b_{name}")
+    aggs = []
     for n in M.SAVED_MODELS:
-        diff = F.abs(F.col(f"a_{n}") - F.col(f"b_{n}"))
-        aggs += [F.count_if(F.col(f"a_{n}").isNotNull() & F.col(f"b_{n}").isNotNull()).alias(f"{n}_n"),
-                 F.max(F.when(F.col(f"a_{n}").isNull() != F.col(f"b_{n}").isNull(), F.lit(float("inf")))
-                       .otherwise(diff)).alias(f"{n}_d")]
-    r = both.agg(*aggs).first()
-    rows = [(n, int(r[f"{n}_n"]), float(r[f"{n}_d"] or 0.0), (r[f"{n}_d"] or 0.0) == 0.0) for n in M.SAVED_MODELS]
-    return spark.createDataFrame(rows, "model string, rows_compared bigint, max_abs_diff double, passed boolean")
+        a, b = F.col(f"a_{n}"), F.col(f"b_{n}")
+        aggs += [F.count_if(a.isNotNull() & b.isNotNull()).alias(f"{n}_n"),
+                 F.max(F.when(a.isNull() != b.isNull(), F.lit(float("inf"))).otherwise(F.abs(a - b))).alias(f"{n}_d")]
+    r = rows.agg(*aggs).first()
+    out = [(n, int(r[f"{n}_n"]), float(r[f"{n}_d"] or 0.0), (r[f"{n}_d"] or 0.0) == 0.0) for n in M.SAVED_MODELS]
+    return spark.createDataFrame(out, "model string, rows_compared bigint, max_abs_diff double, passed boolean")
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -541,6 +541,21 @@ STREAM_DAILY_UPLOADS_SQL = LATEST_ARRIVAL_CTES + f"SELECT {LATEST_COLUMNS}, vers
 
 LATEST_ARRIVAL_SQL = LATEST_ARRIVAL_CTES + f"SELECT {LATEST_COLUMNS} FROM ranked WHERE rn = 1"
 
+CLEAN_DAILY_LENIENT_SQL = with_daily("""
+, lp AS (
+    SELECT *, CASE WHEN ptok = 'yes' THEN 1 WHEN regexp_full_match(ptok, '[+-]?[0-9]+') THEN TRY_CAST(ptok AS INTEGER) END
+                AS lenient_promo,
+           COUNT(*) OVER (PARTITION BY shop_id, line_code, day) AS n_day
+    FROM parsed),
+  bad AS (
+    SELECT shop_id, line_code FROM lp WHERE lenient_promo IS NULL OR day IS NULL OR n_day > 1
+    GROUP BY shop_id, line_code)
+SELECT lp.shop_id, lp.line_code, day AS date, lenient_promo AS promo, b_num AS planned_ad_spend_pln,
+       CASE WHEN o_num < 0 THEN NULL ELSE o_num END AS orders, CAST(trunc(v_num) AS BIGINT) AS visits,
+       r_num AS revenue_pln, CASE WHEN o_num < 0 THEN 1 ELSE 0 END AS orders_invalid
+FROM lp ANTI JOIN bad ON lp.shop_id = bad.shop_id AND lp.line_code = bad.line_code
+""")
+
 LEAKAGE_GUARD_SQL = ("SELECT * FROM (VALUES ('day_of_week', TRUE), ('promo', TRUE), ('planned_ad_spend_pln', TRUE)) "
                      "v(feature, allowed)")
 
@@ -605,4 +620,5 @@ def oracle_queries() -> dict[str, str]:
         "before_after": BEFORE_AFTER_SQL,
         "stream_daily_uploads": STREAM_DAILY_UPLOADS_SQL,
         "leakage_guard": LEAKAGE_GUARD_SQL,
+        "clean_daily_lenient": CLEAN_DAILY_LENIENT_SQL,
     }

@@ -18,7 +18,7 @@ from dailycast.operators import splits as S
 from dailycast.operators.checks import DataCheckError, raise_if_any
 from dailycast.operators.cleaning import LenientCleaning, dedup_counts
 from dailycast.operators.contracts import schema_problems
-from dailycast.plans.daily import checked_daily, load_inputs, strict_cleaning
+from dailycast.plans.daily import checked_daily, load_inputs, prepared_outputs, strict_cleaning
 from dailycast.sources.tables import read_calendar, read_uploads, write_table
 from dailycast.sources.workspace import workspace_path
 from dailycast.spec import REQUIRED_UPLOAD_COLUMNS, SERIES_KEYS
@@ -114,13 +114,15 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_after_days: int
 
 
 def quarantined_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Series the strict cleaner rejects, with the first rule each breaks and the rows breaking it."""
-    return strict_cleaning(spark, data_dir).quarantined
+    """Series the strict cleaner rejects, with the first rule each breaks and the rows breaking it.
+
+    Read from the table the cleaning job writes beside the daily table."""
+    return spark.read.parquet(prepared_outputs(spark, data_dir).quarantine_path)
 
 
 def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per kept series: what strict cleaning removed, mapped and flagged."""
-    return strict_cleaning(spark, data_dir).stats
+    """Per kept series: what strict cleaning removed, mapped and flagged (written by the cleaning job)."""
+    return spark.read.parquet(prepared_outputs(spark, data_dir).stats_path)
 
 
 def clean_daily_lenient(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

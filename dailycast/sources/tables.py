@@ -47,20 +47,38 @@ def read_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
 
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def read_uploads_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed UTF-8 CSV uploads with every field as text, columns bound by name.
+    """Read headed UTF-8 CSV uploads with every data field as text, columns bound by name.
 
-    An empty field is missing. A malformed file fails the read instead of
-    silently dropping rows."""
+    Quoted fields may hold commas, quotes and line breaks; outer white space is
+    kept (it matters to the cleaning rules); an empty field is missing. A
+    malformed file fails the read instead of silently dropping rows; an absent
+    one raises ``FileNotFoundError``."""
     if "://" not in path and not os.path.exists(path):
         raise FileNotFoundError(path)
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "FAILFAST")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("mode", "FAILFAST").csv(path)
+    typed = raw
+    if "shop_id" in raw.columns:
+        typed = typed.withColumn("shop_id", F.col("shop_id").try_cast("bigint"))
+    if "received_at" in raw.columns:
+        typed = typed.withColumn("received_at", F.col("received_at").try_cast("timestamp_ntz"))
+    return uploads_as_text(typed)
+
+
+def write_uploads_csv(df: DataFrame, path: str) -> None:
+    """Write uploads as headed CSV that ``read_uploads_csv`` reads back unchanged."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
 
 
 def write_csv_report(df: DataFrame, path: str, single_file: bool = True) -> None:
