@@ -32,9 +32,9 @@ def spark():
     yield session
 
 
-@pytest.fixture()
-def workspace(spark, tmp_path):
-    """A fresh workspace folder for jobs that write output."""
-    spark.conf.set("dailycast.workspace", str(tmp_path / "ws"))
-    yield str(tmp_path / "ws")
-    spark.conf.unset("dailycast.workspace")
+@pytest.fixture(scope="session")
+def workspace(spark, tmp_path_factory):
+    """One workspace folder for the jobs of the whole session, so the cleaned table is prepared once per input."""
+    path = str(tmp_path_factory.mktemp("ws"))
+    spark.conf.set("dailycast.workspace", path)
+    yield path
