@@ -1,10 +1,12 @@
 """A "current" daily table that keeps the latest arrival per series-day, updated in place.
 
-The table is Parquet, partitioned by the month of ``date``. An update touches
-only the months its rows fall in: it reads those partitions, resolves the
-winner per key, stages the result and replaces just those partitions with a
-dynamic partition overwrite. Replaying the same update gives the same table,
-which makes it safe as the sink of a restarted stream.
+The table is Parquet, partitioned by day and by a hash bucket of the series.
+An update touches only the (day, bucket) partitions its rows fall in: it reads
+those partitions, resolves the winner per key, stages the result and replaces
+just those partitions with a dynamic partition overwrite, one file per
+partition. A daily batch mostly inserts new days; a late row or correction
+rewrites only its own day and bucket. Replaying the same update gives the same
+table, which makes it safe as the sink of a restarted stream.
 """
 
 from __future__ import annotations
@@ -18,7 +20,9 @@ from dailycast.functions import is_fractional, parse_date, parse_number, promo_v
 from dailycast.ml.persistence import path_exists
 from dailycast.spec import SERIES_KEYS
 
-PARTITION_COL = "month"
+DAY_COL = "day"
+BUCKET_COL = "bucket"
+PARTITION_COLS = (DAY_COL, BUCKET_COL)
 CURRENT_COLUMNS = (
     "shop_id", "line_code", "date", "promo", "planned_ad_spend_pln", "orders", "visits", "revenue_pln",
     "orders_invalid", "received_at", "source_file",
@@ -65,39 +69,59 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def with_partitions(df: DataFrame, buckets: int = 1, series_keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
+    """Add the storage partition columns: the day as text and a hash bucket of the series."""
+    return df.withColumns({
+        DAY_COL: F.date_format("date", "yyyy-MM-dd"),
+        BUCKET_COL: F.pmod(F.xxhash64(*series_keys), F.lit(buckets)).cast("int"),
+    })
+
+
 def upsert(spark: SparkSession, table_path: str, updates: DataFrame, updates_win: bool = False,
-           series_keys: tuple[str, ...] = SERIES_KEYS) -> None:
+           buckets: int = 1, series_keys: tuple[str, ...] = SERIES_KEYS) -> None:
     """Merge ``updates`` (one row per key) into the table at ``table_path``.
 
     With ``updates_win`` an update always replaces the stored row (the caller
     already holds the full current value, as a streaming aggregate does);
-    otherwise the later arrival of the two wins."""
+    otherwise the later arrival of the two wins. ``buckets`` splits each day
+    by series so a correction rewrites a fraction of its day; it must stay the
+    same for the life of a table."""
     keys = [*series_keys, "date"]
-    cols = [c for c in updates.columns if c != PARTITION_COL]
-    staged_updates = updates.withColumn(PARTITION_COL, F.date_format("date", "yyyy-MM"))
-    months = [r[PARTITION_COL] for r in staged_updates.select(PARTITION_COL).distinct().collect()]
-    if not months:
-        return
+    cols = [c for c in updates.columns if c not in PARTITION_COLS]
+    staged_updates = with_partitions(updates.select(*cols), buckets, series_keys)
+    # The touched partitions are few (days in the batch times buckets), so they are listed on the driver
+    # and the read of the stored table is pruned to exactly those folders.
+    touched = [(r[DAY_COL], r[BUCKET_COL]) for r in staged_updates.select(*PARTITION_COLS).distinct().collect()]
     if path_exists(spark, table_path):
-        existing = spark.read.parquet(table_path).filter(F.col(PARTITION_COL).isin(months))
-        existing = existing.select(*cols, PARTITION_COL)
-        both = existing.withColumn("_new", F.lit(0)).unionByName(staged_updates.select(*cols, PARTITION_COL)
-                                                                 .withColumn("_new", F.lit(1)))
+        stored_schema = spark.read.parquet(table_path).schema
+        extra = [f for f in stored_schema.fields if f.name not in cols and f.name not in PARTITION_COLS]
+        if extra:
+            # Columns the stored table keeps but the update does not carry (a stream's version count, say).
+            staged_updates = staged_updates.withColumns({f.name: F.lit(None).cast(f.dataType) for f in extra})
+            cols = cols + [f.name for f in extra]
+        days = sorted({d for d, _ in touched})
+        pairs = [F.struct(F.lit(d).alias(DAY_COL), F.lit(b).alias(BUCKET_COL)) for d, b in touched]
+        stored = spark.read.parquet(table_path).filter(F.col(DAY_COL).isin(days))
+        existing = stored.filter(F.struct(F.col(DAY_COL), F.col(BUCKET_COL)).isin(*pairs))
+        existing = existing.select(*cols, *PARTITION_COLS)
+        both = existing.withColumn("_new", F.lit(0)).unionByName(
+            staged_updates.select(*cols, *PARTITION_COLS).withColumn("_new", F.lit(1)))
         order = F.struct(F.col("_new")) if updates_win else F.struct(arrival_order(), F.col("_new"))
-        merged = both.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in both.columns if c not in keys]), order).alias("v"))
-        result = merged.select(*keys, *[F.col(f"v.{c}").alias(c) for c in cols if c not in keys],
-                               F.col(f"v.{PARTITION_COL}").alias(PARTITION_COL))
+        values = [c for c in both.columns if c not in keys]
+        merged = both.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("v"))
+        result = merged.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values if c != "_new"])
     else:
-        result = staged_updates.select(*cols, PARTITION_COL)
+        result = staged_updates.select(*cols, *PARTITION_COLS)
     staging = f"{table_path}_staging/{uuid.uuid4().hex}"
     result.write.mode("overwrite").parquet(staging)
     try:
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION_COL).parquet(table_path))
+        staged = spark.read.parquet(staging)
+        (staged.repartition(*PARTITION_COLS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*PARTITION_COLS).parquet(table_path))
     finally:
         _delete_own(spark, staging)
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current table without its storage partition column."""
-    return spark.read.parquet(table_path).drop(PARTITION_COL)
+    """The current table without its storage partition columns."""
+    return spark.read.parquet(table_path).drop(*PARTITION_COLS)

@@ -4,7 +4,7 @@
 aggregate per (series, date) keeps the latest arrival and the number of
 versions in the checkpointed state store; every micro-batch emits only the
 keys it changed (update mode), and ``foreachBatch`` merges them into the
-month-partitioned current table. Late rows are never dropped, so there is no
+current table, partitioned by day and series bucket. Late rows are never dropped, so there is no
 watermark: the state is one small row per series-day. A stop and restart
 resumes from the checkpoint with no row lost or counted twice.
 
@@ -102,7 +102,7 @@ def merge_uploads_batch(spark: SparkSession, table_path: str, batch: DataFrame,
     bad.write.mode("overwrite").parquet(quarantine_path or table_path + "_quarantine")
     latest = latest_per_key(parsed.filter(F.col("date").isNotNull()))
     upsert(spark, table_path, latest, updates_win=False)
-    return read_current(spark, table_path)
+    return read_current(spark, table_path).select(*CURRENT_COLUMNS)
 
 
 def request_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
