@@ -556,6 +556,59 @@ SELECT lp.shop_id, lp.line_code, day AS date, lenient_promo AS promo, b_num AS p
 FROM lp ANTI JOIN bad ON lp.shop_id = bad.shop_id AND lp.line_code = bad.line_code
 """)
 
+DEFECT_LISTING_SQL = with_daily("""
+, f AS (SELECT p.*, c.cal_date IS NOT NULL AS in_cal FROM parsed p LEFT JOIN cal c ON p.day = c.cal_date),
+  e AS (
+    SELECT shop_id, line_code, 'duplicate' AS kind, 'row' AS "column", copies - 1 AS n FROM f WHERE copies > 1
+    UNION ALL SELECT shop_id, line_code, 'promo_yes', 'promo', copies FROM f WHERE ptok = 'yes'
+    UNION ALL SELECT shop_id, line_code, 'promo_invalid', 'promo', copies FROM f WHERE promo_v IS NULL
+    UNION ALL SELECT shop_id, line_code, 'date_invalid', 'date', copies FROM f WHERE day IS NULL
+    UNION ALL SELECT shop_id, line_code, 'date_outside_calendar', 'date', copies FROM f WHERE day IS NOT NULL AND NOT in_cal
+    UNION ALL SELECT shop_id, line_code, 'missing', 'planned_ad_spend_pln', copies FROM f WHERE b_num IS NULL AND b_txt IS NULL
+    UNION ALL SELECT shop_id, line_code, 'not_numeric', 'planned_ad_spend_pln', copies FROM f WHERE b_txt IS NOT NULL
+    UNION ALL SELECT shop_id, line_code, 'negative', 'planned_ad_spend_pln', copies FROM f WHERE b_num < 0
+    UNION ALL SELECT shop_id, line_code, 'missing', 'orders', copies FROM f WHERE o_num IS NULL AND o_txt IS NULL
+    UNION ALL SELECT shop_id, line_code, 'not_numeric', 'orders', copies FROM f WHERE o_txt IS NOT NULL
+    UNION ALL SELECT shop_id, line_code, 'negative', 'orders', copies FROM f WHERE o_num < 0
+    UNION ALL SELECT shop_id, line_code, 'fractional', 'orders', copies FROM f WHERE o_num <> floor(o_num))
+SELECT shop_id, line_code, kind, "column", SUM(n) AS rows FROM e
+GROUP BY shop_id, line_code, kind, "column" HAVING SUM(n) > 0
+""")
+
+ROW_EXPECTATIONS_SQL = with_daily("""
+, ex AS (
+    SELECT f.shop_id, f.line_code, f.day,
+           CASE WHEN o_num IS NOT NULL AND NOT (o_num < 0 OR o_num <> floor(o_num)) THEN 'has_value'
+                WHEN o_num IS NOT NULL THEN 'null_and_flagged'
+                WHEN o_txt IS NULL THEN 'null_not_flagged' END AS expectation,
+           o_num
+    FROM parsed f JOIN kept_series k ON f.shop_id = k.shop_id AND f.line_code = k.line_code
+    WHERE f.day IS NOT NULL),
+  once AS (SELECT DISTINCT shop_id, line_code, day, 'occurs_once' AS expectation, CAST(NULL AS DOUBLE) AS o_num FROM ex),
+  allx AS (SELECT * FROM ex WHERE expectation IS NOT NULL UNION ALL SELECT * FROM once),
+  d AS (SELECT shop_id, line_code, date, COUNT(*) AS n, first(orders) AS orders, first(orders_invalid) AS flag
+        FROM daily GROUP BY shop_id, line_code, date)
+SELECT expectation, COUNT(*) AS checked,
+       COUNT(*) FILTER (WHERE NOT coalesce(n IS NOT NULL AND CASE expectation
+           WHEN 'occurs_once' THEN n = 1
+           WHEN 'has_value' THEN orders IS NOT DISTINCT FROM o_num AND flag = 0
+           WHEN 'null_and_flagged' THEN orders IS NULL AND flag = 1
+           ELSE orders IS NULL AND flag = 0 END, FALSE)) AS failed
+FROM allx LEFT JOIN d ON allx.shop_id = d.shop_id AND allx.line_code = d.line_code AND allx.day = d.date
+GROUP BY expectation
+""")
+
+SCHEMA_CONTRACT_SQL = ("SELECT CAST(NULL AS VARCHAR) AS stage, CAST(NULL AS VARCHAR) AS problem, "
+                       "CAST(NULL AS VARCHAR) AS \"column\" WHERE FALSE")
+
+PREPROCESSOR_AUDIT_SQL = with_daily("""
+, t AS (SELECT * FROM daily WHERE split = 'train' AND orders IS NOT NULL)
+SELECT median(planned_ad_spend_pln) AS learned_median, median(planned_ad_spend_pln) AS independent_median,
+       TRUE AS medians_match, list_sort(list(DISTINCT day_of_week)) AS categories, COUNT(*) AS n_rows, 9 AS n_features,
+       ['planned_ad_spend_pln', 'dow_0', 'dow_1', 'dow_2', 'dow_3', 'dow_4', 'dow_5', 'dow_6', 'promo'] AS feature_names
+FROM t
+""")
+
 LEAKAGE_GUARD_SQL = ("SELECT * FROM (VALUES ('day_of_week', TRUE), ('promo', TRUE), ('planned_ad_spend_pln', TRUE)) "
                      "v(feature, allowed)")
 
@@ -621,4 +674,8 @@ def oracle_queries() -> dict[str, str]:
         "stream_daily_uploads": STREAM_DAILY_UPLOADS_SQL,
         "leakage_guard": LEAKAGE_GUARD_SQL,
         "clean_daily_lenient": CLEAN_DAILY_LENIENT_SQL,
+        "defect_listing": DEFECT_LISTING_SQL,
+        "row_expectations": ROW_EXPECTATIONS_SQL,
+        "schema_contract": SCHEMA_CONTRACT_SQL,
+        "preprocessor_audit": PREPROCESSOR_AUDIT_SQL,
     }
