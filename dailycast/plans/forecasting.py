@@ -142,7 +142,7 @@ def _wide(spark: SparkSession, data_dir: str, reloaded: bool = True) -> tuple[M.
     run = M.trained_run(spark, data_dir)
     models = dict(run.models)
     if reloaded:
-        models.update(M.load_saved(spark))
+        models.update(M.load_saved(spark, run.model_root))
     return run, M.score_wide(run.daily, models, M.ALL_MODELS)
 
 
@@ -161,7 +161,7 @@ def train_and_evaluate_models(spark: SparkSession, data_dir: str, data_version:
     run = M.trained_run(spark, data_dir, refit=True)
     _check_roundtrip(spark, run)
     t0 = time.perf_counter()
-    wide = M.score_wide(run.daily, {**run.models, **M.load_saved(spark)}, M.ALL_MODELS).persist()
+    wide = M.score_wide(run.daily, {**run.models, **M.load_saved(spark, run.model_root)}, M.ALL_MODELS).persist()
     try:
         mae = E.mae_table(M.to_long(wide, M.ALL_MODELS), M.ALL_MODELS, ("train", "validation")).collect()
         predict_seconds = time.perf_counter() - t0
@@ -193,7 +193,7 @@ def _check_roundtrip(spark: SparkSession, run: M.ModelRun) -> DataFrame:
 
 def _roundtrip_table(spark: SparkSession, run: M.ModelRun) -> DataFrame:
     """Fitted and reloaded forecasts of every row, computed side by side in one projection (no join)."""
-    loaded = M.load_saved(spark)
+    loaded = M.load_saved(spark, run.model_root)
     rows = run.daily
     for name in M.SAVED_MODELS:
         rows = run.models[name].transform(rows).withColumnRenamed("forecast", f"a_{name}")
@@ -217,9 +217,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frozen_median_check(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
     """The imputation median inside the reloaded tree against the one recorded at training."""
-    M.trained_run(spark, data_dir)
-    saved = M.load_profile(spark)["budget_median"]
-    loaded = M.imputer_of(M.load_saved(spark, ("tree_depth3",))["tree_depth3"]).getMedian()
+    root = M.trained_run(spark, data_dir).model_root
+    saved = M.load_profile(spark, root)["budget_median"]
+    loaded = M.imputer_of(M.load_saved(spark, root, ("tree_depth3",))["tree_depth3"]).getMedian()
     passed = saved == loaded
     if strict and not passed:
         raise DataCheckError(f"loaded model median {loaded} differs from the training median {saved}")
@@ -251,8 +251,8 @@ def evaluate_test_set(spark: SparkSession, data_dir: str, require_complete_targe
                       data_version: str = "current") -> DataFrame:
     """Score the test split with the frozen models, compare them and replace the ledger's test rows."""
     run = M.trained_run(spark, data_dir)
-    profile = M.load_profile(spark)
-    loaded = M.load_saved(spark)
+    profile = M.load_profile(spark, run.model_root)
+    loaded = M.load_saved(spark, run.model_root)
     loaded_median = M.imputer_of(loaded["tree_depth3"]).getMedian()
     if loaded_median != profile["budget_median"]:
         raise DataCheckError(f"loaded model median {loaded_median} differs from the training median "
@@ -343,7 +343,7 @@ def reproducibility_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two complete training and scoring runs from scratch, compared per model and split."""
     def one_run(tag: str) -> DataFrame:
         run = M.trained_run(spark, data_dir, reprepare=True)
-        loaded = M.load_saved(spark)
+        loaded = M.load_saved(spark, run.model_root)
         models = {**run.models, **loaded}
         wide = M.score_wide(run.daily, models, M.ALL_MODELS)
         long = M.to_long(wide, M.ALL_MODELS).filter(F.col("orders").isNotNull())
@@ -387,9 +387,9 @@ def score_requests(requests: DataFrame, model, median: float, training_max: floa
 
 def frozen_request_model(spark: SparkSession, data_dir: str):
     """The reloaded depth-3 pipeline with its training median and training budget maximum."""
-    M.trained_run(spark, data_dir)
-    profile = M.load_profile(spark)
-    model = M.load_saved(spark, ("tree_depth3",))["tree_depth3"]
+    root = M.trained_run(spark, data_dir).model_root
+    profile = M.load_profile(spark, root)
+    model = M.load_saved(spark, root, ("tree_depth3",))["tree_depth3"]
     return model, profile["budget_median"], profile["budget_max"]
 
 

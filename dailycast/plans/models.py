@@ -9,6 +9,7 @@ through a reloaded copy.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 from dataclasses import dataclass, field
@@ -45,6 +46,7 @@ class ModelRun:
     models: dict[str, PipelineModel]
     fit_seconds: dict[str, float]
     profile: dict = field(default_factory=dict)
+    model_root: str = ""
 
     @property
     def budget_median(self) -> float:
@@ -113,31 +115,33 @@ def baseline_of(model: PipelineModel) -> MedianBaselineModel:
     return next(s for s in model.stages if isinstance(s, MedianBaselineModel))
 
 
-def model_dir(spark: SparkSession, name: str) -> str:
-    return workspace_path(spark, "models", name)
+def model_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the models trained on ``data_dir``; models of different inputs never overwrite each other."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return workspace_path(spark, "models", tag)
 
 
 def save_models(spark: SparkSession, run: ModelRun, names: tuple[str, ...] = SAVED_MODELS) -> dict[str, str]:
-    """Save the chosen models and the training profile they were fitted with."""
+    """Save the chosen models and the training profile they were fitted with, replacing older copies."""
     paths = {}
     for name in names:
-        path = model_dir(spark, name)
+        path = f"{run.model_root}/{name}"
         save_model(run.models[name], path)
         paths[name] = path
     profile = spark.createDataFrame([(json.dumps(run.profile),)], "profile string")
-    profile.coalesce(1).write.mode("overwrite").json(model_dir(spark, "training_profile"))
+    profile.coalesce(1).write.mode("overwrite").json(f"{run.model_root}/training_profile")
     return paths
 
 
-def load_saved(spark: SparkSession, names: tuple[str, ...] = SAVED_MODELS) -> dict[str, PipelineModel]:
-    """Reload saved models; an absent one raises ``FileNotFoundError``."""
-    return {name: load_model(spark, model_dir(spark, name)) for name in names}
+def load_saved(spark: SparkSession, root: str, names: tuple[str, ...] = SAVED_MODELS) -> dict[str, PipelineModel]:
+    """Reload saved models from ``root``; an absent one raises ``FileNotFoundError``."""
+    return {name: load_model(spark, f"{root}/{name}") for name in names}
 
 
-def load_profile(spark: SparkSession) -> dict:
+def load_profile(spark: SparkSession, root: str) -> dict:
     """What the training run learned (medians, budget range, categories), saved beside the models."""
     from dailycast.ml.persistence import path_exists
-    path = model_dir(spark, "training_profile")
+    path = f"{root}/training_profile"
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no training profile at {path}")
     return json.loads(spark.read.json(path).first()["profile"])
@@ -185,11 +189,13 @@ def trained_run(spark: SparkSession, data_dir: str, refit: bool = False, reprepa
     Within one session the run is reused by later model queries over the same
     input; ``refit`` fits again on the same table, ``reprepare`` also cleans
     the raw uploads again, for a run entirely from scratch."""
-    key = (spark.sparkContext.applicationId, data_dir, workspace_path(spark, "models"))
+    root = model_root(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, root)
     if not (refit or reprepare) and key in _RUNS:
         return _RUNS[key]
     daily = _fresh_daily(spark, data_dir) if reprepare else checked_daily(spark, data_dir)
     run = fit_models(daily)
+    run.model_root = root
     save_models(spark, run)
     _RUNS[key] = run
     return run
@@ -203,4 +209,4 @@ def _fresh_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def frozen_models(spark: SparkSession, data_dir: str) -> tuple[ModelRun, dict[str, PipelineModel]]:
     """The training run and reloaded copies of its saved models."""
     run = trained_run(spark, data_dir)
-    return run, load_saved(spark)
+    return run, load_saved(spark, run.model_root)

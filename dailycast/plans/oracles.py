@@ -4,8 +4,9 @@ Each entry is a complete statement over the input tables, registered as views
 under their own names. Statements that need the checked daily table start
 from the CTE chain in ``daily_table.sql`` (ending in ``daily``; its
 intermediate CTEs ``dedup``, ``parsed``, ``flagged`` and ``series_rules`` are
-reused by the raw-data checks). Tree models and approximate sketches have no
-entry: they are tested against brute-force versions instead.
+reused by the raw-data checks). The model jobs use exact trees grown in SQL,
+one block of CTEs per level. Approximate sketches have no entry; they are
+tested against their error bounds instead.
 """
 
 from __future__ import annotations
@@ -615,6 +616,10 @@ LEAKAGE_GUARD_SQL = ("SELECT * FROM (VALUES ('day_of_week', TRUE), ('promo', TRU
 
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL, for every job plain SQL can state."""
+    return {**_data_oracle_queries(), **model_oracle_queries()}
+
+
+def _data_oracle_queries() -> dict[str, str]:
     return {
         "prepare_daily_splits": PREPARE_DAILY_SPLITS_SQL,
         "by_promo": BY_PROMO_SQL,
@@ -679,3 +684,182 @@ def oracle_queries() -> dict[str, str]:
         "schema_contract": SCHEMA_CONTRACT_SQL,
         "preprocessor_audit": PREPROCESSOR_AUDIT_SQL,
     }
+
+
+# ---------------------------------------------------------------------------
+# Exact regression trees, unrolled level by level in SQL
+# ---------------------------------------------------------------------------
+
+FEATURE_CTE = """
+, med AS (SELECT median(planned_ad_spend_pln) AS m, median(orders) AS target_median, list(DISTINCT day_of_week) AS days
+          FROM daily WHERE split = 'train' AND orders IS NOT NULL),
+  feat AS (
+    SELECT d.shop_id, d.line_code, d.date, d.split, d.orders, d.day_of_week, d.promo, d.planned_ad_spend_pln,
+           split = 'train' AND orders IS NOT NULL AS is_train,
+           coalesce(d.planned_ad_spend_pln, med.m) AS x0,
+""" + ",\n".join(
+    f"           CASE WHEN d.day_of_week = {k} AND list_contains(med.days, {k}) THEN 1.0 ELSE 0.0 END AS x{k + 1}"
+    for k in range(7)) + """,
+           CAST(d.promo AS DOUBLE) AS x8
+    FROM daily d, med)
+"""
+
+FEATURE_COUNT = 9
+
+
+def _pick(prefix: str) -> str:
+    return "CASE b.f " + " ".join(f"WHEN {i} THEN {prefix}x{i}" for i in range(FEATURE_COUNT)) + " END"
+
+
+def tree_ctes(name: str, depth: int) -> str:
+    """CTEs growing one exact tree of ``depth`` levels; the last CTE, ``{name}``, holds each row's forecast."""
+    xs = ", ".join(f"x{i}" for i in range(FEATURE_COUNT))
+    parts = [f", {name}_a0 AS (SELECT shop_id, line_code, date, is_train, orders AS y, {xs}, 1 AS node, TRUE AS active "
+             f"FROM feat)"]
+    for level in range(depth):
+        a, nxt = f"{name}_a{level}", f"{name}_a{level + 1}"
+        unpivot = " UNION ALL ".join(
+            f"SELECT node, {i} AS f, x{i} AS v, y FROM {a} WHERE is_train AND active" for i in range(FEATURE_COUNT))
+        parts.append(f"""
+, {name}_s{level} AS (SELECT node, f, v, COUNT(*) AS n, SUM(y) AS s FROM ({unpivot}) GROUP BY node, f, v),
+  {name}_c{level} AS (
+    SELECT node, f, v,
+           SUM(n) OVER (PARTITION BY node, f ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS nl,
+           SUM(s) OVER (PARTITION BY node, f ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sl,
+           SUM(n) OVER (PARTITION BY node, f) AS na, SUM(s) OVER (PARTITION BY node, f) AS sa,
+           lead(v) OVER (PARTITION BY node, f ORDER BY v) AS vn
+    FROM {name}_s{level}),
+  {name}_k{level} AS (
+    SELECT node, f, (v + vn) / 2 AS t, sl * sl / nl + (sa - sl) * (sa - sl) / (na - nl) AS score, na, sa
+    FROM {name}_c{level} WHERE vn IS NOT NULL),
+  {name}_b{level} AS (
+    SELECT node, f, t FROM (
+        SELECT *, row_number() OVER (PARTITION BY node ORDER BY score DESC, f, t) AS rn FROM {name}_k{level})
+    WHERE rn = 1 AND score > sa * sa / na),
+  {nxt} AS (
+    SELECT a.shop_id, a.line_code, a.date, a.is_train, a.y, {", ".join(f"a.x{i}" for i in range(FEATURE_COUNT))},
+           CASE WHEN b.node IS NULL THEN a.node ELSE 2 * a.node + CASE WHEN {_pick("a.")} > b.t THEN 1 ELSE 0 END END
+             AS node,
+           b.node IS NOT NULL AS active
+    FROM {a} a LEFT JOIN {name}_b{level} b ON a.node = b.node AND a.active)""")
+    last = f"{name}_a{depth}"
+    parts.append(f"""
+, {name}_leaf AS (SELECT node, AVG(y) AS value FROM {last} WHERE is_train GROUP BY node),
+  {name} AS (SELECT a.shop_id, a.line_code, a.date, l.value AS forecast FROM {last} a JOIN {name}_leaf l USING (node))""")
+    return "".join(parts)
+
+
+MODEL_CTES = FEATURE_CTE + tree_ctes("t3", 3) + tree_ctes("t5", 5) + """
+, scored AS (
+    SELECT f.shop_id, f.line_code, f.date, f.split, f.orders, f.day_of_week, f.promo, f.planned_ad_spend_pln,
+           med.target_median AS base_f, t3.forecast AS t3_f, t5.forecast AS t5_f
+    FROM feat f, med
+    JOIN t3 ON f.shop_id = t3.shop_id AND f.line_code = t3.line_code AND f.date = t3.date
+    JOIN t5 ON f.shop_id = t5.shop_id AND f.line_code = t5.line_code AND f.date = t5.date),
+  long AS (
+    SELECT shop_id, line_code, date, split, orders, 'baseline_median' AS model, base_f AS forecast FROM scored
+    UNION ALL SELECT shop_id, line_code, date, split, orders, 'tree_depth3', t3_f FROM scored
+    UNION ALL SELECT shop_id, line_code, date, split, orders, 'tree_depth5', t5_f FROM scored),
+  grid AS (SELECT * FROM (VALUES ('baseline_median'), ('tree_depth3'), ('tree_depth5')) m(model),
+                         (VALUES ('train'), ('validation'), ('test')) s(split)),
+  mae AS (
+    SELECT g.model, g.split, coalesce(x.n, 0) AS evaluated_days, x.mae FROM grid g LEFT JOIN (
+        SELECT model, split, COUNT(*) AS n, AVG(abs(orders - forecast)) AS mae FROM long WHERE orders IS NOT NULL
+        GROUP BY model, split) x USING (model, split))
+"""
+
+TREE_DEPTH3_SQL = with_daily(MODEL_CTES + "SELECT shop_id, line_code, date, split, t3_f AS forecast FROM scored")
+
+TREE_DEPTH5_SQL = with_daily(MODEL_CTES + "SELECT shop_id, line_code, date, split, t5_f AS forecast FROM scored")
+
+MAE_BY_SPLIT_SQL = with_daily(MODEL_CTES + "SELECT model, split, evaluated_days, mae FROM mae")
+
+TRAIN_AND_EVALUATE_MODELS_SQL = with_daily(
+    MODEL_CTES + "SELECT model, split, round(mae, 4) AS mae, evaluated_days FROM mae WHERE split <> 'test'")
+
+VALIDATION_PREDICTIONS_SQL = with_daily(MODEL_CTES + """
+SELECT shop_id, line_code, date, orders AS actual_orders, base_f AS predicted_orders_baseline,
+       round_even(t3_f, 2) AS predicted_orders_tree, round_even(abs(orders - base_f), 2) AS abs_error_baseline,
+       round_even(abs(orders - t3_f), 2) AS abs_error_tree
+FROM scored WHERE split = 'validation' AND orders IS NOT NULL
+""")
+
+WORST_ERRORS_SQL = with_daily(MODEL_CTES + """
+, r AS (SELECT *, round_even(abs(orders - t3_f), 2) AS abs_error_tree FROM scored
+        WHERE split = 'validation' AND orders IS NOT NULL),
+  k AS (SELECT *, row_number() OVER (PARTITION BY shop_id, line_code ORDER BY abs_error_tree DESC, date) AS rank FROM r)
+SELECT shop_id, line_code, rank, date, day_of_week, promo, planned_ad_spend_pln, orders AS actual_orders,
+       round_even(t3_f, 2) AS predicted_orders_tree, abs_error_tree
+FROM k WHERE rank <= 5
+""")
+
+TEST_PREDICTIONS_SQL = with_daily(MODEL_CTES + """
+SELECT shop_id, line_code, date, round_even(orders, 4) AS orders, round_even(base_f, 4) AS baseline_pred,
+       round_even(t3_f, 4) AS tree_pred, round_even(abs(orders - base_f), 4) AS baseline_abs_error,
+       round_even(abs(orders - t3_f), 4) AS tree_abs_error
+FROM scored WHERE split = 'test' AND orders IS NOT NULL
+""")
+
+BASELINE_IMPROVEMENT_SQL = with_daily(MODEL_CTES + """
+SELECT b.split, b.mae AS baseline_mae, t.mae AS tree_mae, b.mae - t.mae AS diff_mae,
+       CASE WHEN b.mae <> 0 THEN 100 * (b.mae - t.mae) / b.mae END AS pct_improvement
+FROM mae b JOIN mae t ON b.split = t.split AND b.model = 'baseline_median' AND t.model = 'tree_depth3'
+""")
+
+MODEL_COMPARISON_SQL = with_daily(MODEL_CTES + """
+, w AS (SELECT model, max(mae) FILTER (WHERE split = 'train') AS train_mae,
+               max(mae) FILTER (WHERE split = 'validation') AS validation_mae FROM mae GROUP BY model)
+SELECT model, train_mae, validation_mae, validation_mae - train_mae AS gap,
+       CASE WHEN model = 'tree_depth5'
+            THEN (SELECT validation_mae FROM w WHERE model = 'tree_depth3') - validation_mae END AS gain_over_depth3
+FROM w
+""")
+
+HOLDOUT_DEGRADATION_SQL = with_daily(MODEL_CTES + """
+, w AS (SELECT model, max(mae) FILTER (WHERE split = 'validation') AS validation_mae,
+               max(mae) FILTER (WHERE split = 'test') AS test_mae FROM mae
+        WHERE model IN ('baseline_median', 'tree_depth3') GROUP BY model)
+SELECT model, validation_mae, test_mae, test_mae - validation_mae AS rise,
+       CASE WHEN validation_mae <> 0 THEN 100 * (test_mae - validation_mae) / validation_mae END AS pct_rise
+FROM w
+""")
+
+MAE_BY_WEEKDAY_SQL = with_daily(MODEL_CTES + """
+, v AS (SELECT * FROM scored WHERE split = 'validation' AND orders IS NOT NULL)
+SELECT day_of_week, COUNT(*) AS days, AVG(abs(orders - base_f)) AS baseline_mae, AVG(abs(orders - t3_f)) AS tree_mae,
+       AVG(abs(orders - base_f)) - AVG(abs(orders - t3_f)) AS difference
+FROM v GROUP BY ROLLUP (day_of_week)
+""")
+
+MAE_BY_SERIES_SQL = with_daily(MODEL_CTES + """
+SELECT shop_id, line_code, model, COUNT(*) AS days, AVG(abs(orders - forecast)) AS mae, AVG(orders) AS mean_orders
+FROM long WHERE split = 'test' AND orders IS NOT NULL AND model IN ('baseline_median', 'tree_depth3')
+GROUP BY shop_id, line_code, model
+""")
+
+EVALUATE_TEST_SET_SQL = with_daily(MODEL_CTES + """
+, t AS (SELECT * FROM mae WHERE split = 'test' AND model IN ('baseline_median', 'tree_depth3')),
+  b AS (SELECT mae AS base FROM t WHERE model = 'baseline_median')
+SELECT model, split, round(mae, 4) AS mae, evaluated_days, base - mae AS diff_mae,
+       CASE WHEN base <> 0 THEN 100 * (base - mae) / base END AS pct_improvement
+FROM t, b
+""")
+
+
+def model_oracle_queries() -> dict[str, str]:
+    """Reference SQL for the jobs built on the baseline and the exact trees."""
+    return {
+        "tree_depth3": TREE_DEPTH3_SQL,
+        "tree_depth5": TREE_DEPTH5_SQL,
+        "mae_by_split": MAE_BY_SPLIT_SQL,
+        "train_and_evaluate_models": TRAIN_AND_EVALUATE_MODELS_SQL,
+        "validation_predictions": VALIDATION_PREDICTIONS_SQL,
+        "worst_errors": WORST_ERRORS_SQL,
+        "test_predictions": TEST_PREDICTIONS_SQL,
+        "baseline_improvement": BASELINE_IMPROVEMENT_SQL,
+        "model_comparison": MODEL_COMPARISON_SQL,
+        "holdout_degradation": HOLDOUT_DEGRADATION_SQL,
+        "mae_by_weekday": MAE_BY_WEEKDAY_SQL,
+        "mae_by_series": MAE_BY_SERIES_SQL,
+        "evaluate_test_set": EVALUATE_TEST_SET_SQL,
+    }
