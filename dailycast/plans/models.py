@@ -140,7 +140,7 @@ def load_saved(spark: SparkSession, root: str, names: tuple[str, ...] = SAVED_MO
 
 def load_profile(spark: SparkSession, root: str) -> dict:
     """What the training run learned (medians, budget range, categories), saved beside the models."""
-    from dailycast.ml.persistence import path_exists
+    from dailycast.sources.workspace import path_exists
     path = f"{root}/training_profile"
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no training profile at {path}")

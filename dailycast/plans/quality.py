@@ -16,11 +16,11 @@ from dailycast.operators import joins as J
 from dailycast.operators import quality as Q
 from dailycast.operators import splits as S
 from dailycast.operators.checks import DataCheckError, raise_if_any
-from dailycast.operators.cleaning import LenientCleaning, dedup_counts
+from dailycast.operators.cleaning import LenientCleaning, StrictCleaning, dedup_counts
 from dailycast.operators.contracts import schema_problems
 from dailycast.plans.daily import checked_daily, load_inputs, prepared_outputs, strict_cleaning
 from dailycast.sources.tables import read_calendar, read_uploads, write_table
-from dailycast.sources.workspace import workspace_path
+from dailycast.sources.workspace import ensure_checkpoint_dir, workspace_path
 from dailycast.spec import REQUIRED_UPLOAD_COLUMNS, SERIES_KEYS
 
 
@@ -232,10 +232,14 @@ def control_totals(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 
 def _pre_join(spark: SparkSession, data_dir: str):
+    """Cleaned rows before the calendar join, for series passing every rule but calendar coverage.
+
+    The guards run several actions over these rows, so they are materialised
+    once with a reliable checkpoint in the session's shared checkpoint folder."""
     inputs = load_inputs(spark, data_dir)
-    from dailycast.operators.cleaning import StrictCleaning
-    cleaning = StrictCleaning(inputs.uploads, inputs.calendar)
-    return cleaning.pre_join, inputs.calendar
+    ensure_checkpoint_dir(spark)
+    rows = StrictCleaning(inputs.uploads, inputs.calendar).pre_join.checkpoint()
+    return rows, inputs.calendar
 
 
 def calendar_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailycast.functions import is_fractional, parse_date, parse_number, promo_value
-from dailycast.ml.persistence import path_exists
+from dailycast.sources.workspace import path_exists
 from dailycast.spec import SERIES_KEYS
 
 DAY_COL = "day"

@@ -7,11 +7,10 @@ where bad values can be reported instead of failing the read.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dailycast.sources.workspace import path_exists
 from dailycast.spec import DATA_FIELDS, SERIES_KEYS
 
 
@@ -22,7 +21,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table; an absent table raises ``FileNotFoundError``."""
     path = table_path(data_dir, name)
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         raise FileNotFoundError(path)
     return spark.read.parquet(path)
 
@@ -65,7 +64,7 @@ def read_uploads_csv(spark: SparkSession, path: str) -> DataFrame:
     kept (it matters to the cleaning rules); an empty field is missing. A
     malformed file fails the read instead of silently dropping rows; an absent
     one raises ``FileNotFoundError``."""
-    if "://" not in path and not os.path.exists(path):
+    if not path_exists(spark, path):
         raise FileNotFoundError(path)
     raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("mode", "FAILFAST").csv(path)
     typed = raw
