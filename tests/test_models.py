@@ -4,7 +4,7 @@ import json
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from dailycast.ml.baseline import MedianBaseline
