@@ -86,7 +86,7 @@ flagged AS (
 ),
 series_rules AS (
     SELECT shop_id, line_code,
-           SUM(copies) AS raw_rows,
+           CAST(SUM(copies) AS BIGINT) AS raw_rows,
            COUNT(*) AS kept_rows,
            COUNT(*) FILTER (WHERE promo_v IS NULL) AS n_promo_domain,
            COUNT(*) FILTER (WHERE day IS NULL) AS n_date_format,

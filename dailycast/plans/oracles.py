@@ -128,7 +128,7 @@ TARGET_HISTOGRAM_SQL = with_daily("""
   bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 12)),
   f AS (SELECT bins.bin, coalesce(c.n, 0) AS rows FROM bins LEFT JOIN c USING (bin)),
   t AS (SELECT SUM(rows) AS total, MAX(rows) AS top FROM f)
-SELECT bin, 20.0 + 10 * bin AS bin_low, 30.0 + 10 * bin AS bin_high, rows,
+SELECT bin, CAST(20 + 10 * bin AS DOUBLE) AS bin_low, CAST(30 + 10 * bin AS DOUBLE) AS bin_high, rows,
        CASE WHEN total > 0 THEN rows / total END AS share,
        total > 0 AND bin = (SELECT MIN(bin) FROM f WHERE rows = (SELECT top FROM t)) AS is_modal
 FROM f, t
@@ -228,8 +228,8 @@ TEMPORAL_SPLIT_SQL = with_daily(
     "MAX(date) AS last_date FROM daily GROUP BY shop_id, line_code, split")
 
 DEDUP_EXACT_SQL = with_daily(
-    "SELECT shop_id, line_code, SUM(copies) AS raw_rows, COUNT(*) AS kept_rows, SUM(copies) - COUNT(*) AS "
-    "duplicates_removed FROM dedup GROUP BY shop_id, line_code")
+    "SELECT shop_id, line_code, CAST(SUM(copies) AS BIGINT) AS raw_rows, COUNT(*) AS kept_rows, "
+    "CAST(SUM(copies) - COUNT(*) AS BIGINT) AS duplicates_removed FROM dedup GROUP BY shop_id, line_code")
 
 QUARANTINED_SERIES_SQL = with_daily("""
 , r AS (SELECT *, CASE WHEN n_promo_domain > 0 THEN 'promo_domain' WHEN n_date_format > 0 THEN 'date_format'
@@ -255,7 +255,7 @@ CLEANING_STATS_SQL = with_daily("""
            COUNT(*) FILTER (WHERE o_num IS NULL OR o_num < 0 OR o_num <> floor(o_num)) AS missing_orders
     FROM flagged f JOIN kept_series k ON f.shop_id = k.shop_id AND f.line_code = k.line_code
     GROUP BY f.shop_id, f.line_code)
-SELECT c.shop_id, c.line_code, r.raw_rows, c.cleaned_rows, r.raw_rows - c.cleaned_rows AS duplicates_removed,
+SELECT c.shop_id, c.line_code, r.raw_rows, c.cleaned_rows, CAST(r.raw_rows - c.cleaned_rows AS BIGINT) AS duplicates_removed,
        yes_promo, negative_orders, fractional_orders, orders_invalid, missing_budget, missing_orders
 FROM c JOIN series_rules r ON c.shop_id = r.shop_id AND c.line_code = r.line_code
 """)
@@ -385,10 +385,10 @@ KEY_UNIQUENESS_SQL = with_daily(PRE_JOIN_CTES + """
 , fk AS (SELECT CAST(shop_id AS VARCHAR) || '|' || line_code || '|' || strftime(date, '%Y-%m-%d') AS key, COUNT(*) AS n
          FROM pre_join GROUP BY ALL),
   ck AS (SELECT strftime(cal_date, '%Y-%m-%d') AS key, COUNT(*) AS n FROM cal GROUP BY ALL)
-SELECT 'fact' AS side, SUM(n) AS rows, COUNT(*) AS distinct_keys, COUNT(*) FILTER (WHERE n > 1) AS repeated_keys,
+SELECT 'fact' AS side, CAST(SUM(n) AS BIGINT) AS rows, COUNT(*) AS distinct_keys, COUNT(*) FILTER (WHERE n > 1) AS repeated_keys,
        coalesce(list_slice(list_sort(list(key) FILTER (WHERE n > 1)), 1, 5), []) AS examples FROM fk
 UNION ALL
-SELECT 'calendar', SUM(n), COUNT(*), COUNT(*) FILTER (WHERE n > 1),
+SELECT 'calendar', CAST(SUM(n) AS BIGINT), COUNT(*), COUNT(*) FILTER (WHERE n > 1),
        coalesce(list_slice(list_sort(list(key) FILTER (WHERE n > 1)), 1, 5), []) FROM ck
 """)
 
@@ -436,7 +436,7 @@ FEATURE_MATRIX_SQL = with_daily("""
   seen AS (SELECT list(DISTINCT day_of_week) AS days FROM daily WHERE split = 'train' AND orders IS NOT NULL)
 SELECT shop_id, line_code, date, coalesce(planned_ad_spend_pln, m.med) AS budget_imputed,
 """ + ",\n".join(
-    f"       CASE WHEN day_of_week = {d} AND list_contains(seen.days, {d}) THEN 1.0 ELSE 0.0 END AS dow_{d}"
+    f"       CASE WHEN day_of_week = {d} AND list_contains(seen.days, {d}) THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END AS dow_{d}"
     for d in range(7)) + """,
        CAST(promo AS DOUBLE) AS promo
 FROM daily, m, seen
@@ -572,7 +572,7 @@ DEFECT_LISTING_SQL = with_daily("""
     UNION ALL SELECT shop_id, line_code, 'not_numeric', 'orders', copies FROM f WHERE o_txt IS NOT NULL
     UNION ALL SELECT shop_id, line_code, 'negative', 'orders', copies FROM f WHERE o_num < 0
     UNION ALL SELECT shop_id, line_code, 'fractional', 'orders', copies FROM f WHERE o_num <> floor(o_num))
-SELECT shop_id, line_code, kind, "column", SUM(n) AS rows FROM e
+SELECT shop_id, line_code, kind, "column", CAST(SUM(n) AS BIGINT) AS rows FROM e
 GROUP BY shop_id, line_code, kind, "column" HAVING SUM(n) > 0
 """)
 
@@ -698,7 +698,7 @@ FEATURE_CTE = """
            split = 'train' AND orders IS NOT NULL AS is_train,
            coalesce(d.planned_ad_spend_pln, med.m) AS x0,
 """ + ",\n".join(
-    f"           CASE WHEN d.day_of_week = {k} AND list_contains(med.days, {k}) THEN 1.0 ELSE 0.0 END AS x{k + 1}"
+    f"           CASE WHEN d.day_of_week = {k} AND list_contains(med.days, {k}) THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END AS x{k + 1}"
     for k in range(7)) + """,
            CAST(d.promo AS DOUBLE) AS x8
     FROM daily d, med)
