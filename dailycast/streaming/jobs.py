@@ -56,10 +56,19 @@ def current_state(stream: DataFrame, series_keys: tuple[str, ...] = SERIES_KEYS)
     return agg.select(*series_keys, "date", *[F.col(f"v.{c}").alias(c) for c in value_cols], "versions")
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def ingest_uploads(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str,
                    file_glob: str = "*.parquet", files_per_trigger: int | None = None,
-                   quarantine_path: str | None = None) -> None:
-    """Run the ingestion stream until every landed file is processed (restartable)."""
+                   quarantine_path: str | None = None, rocksdb_state: bool = False) -> None:
+    """Run the ingestion stream until every landed file is processed (restartable).
+
+    ``rocksdb_state`` keeps the per-key state in RocksDB instead of executor
+    memory, for state larger than memory; it is a session setting and must
+    not change between restarts of the same checkpoint."""
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     stream = upload_stream(spark, landing_dir, file_glob, files_per_trigger)
     quarantine = quarantine_path or table_path + "_quarantine"
 

@@ -82,3 +82,18 @@ def test_streaming_aggregate_plan_has_no_python(spark, tmp_path):
     stream = spark.readStream.schema(data.schema).parquet(str(tmp_path / "in"))
     plan = current_state(stream)._jdf.queryExecution().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_rocksdb_state_gives_the_same_table(spark, tmp_path):
+    data = uploads(spark, rows_with_arrivals())
+    data.coalesce(1).write.parquet(str(tmp_path / "in"))
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    try:
+        ingest_uploads(spark, str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "c"), rocksdb_state=True)
+    finally:
+        if before:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+        else:
+            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    got = {(r["shop_id"], str(r["date"])): (r["orders"], r["versions"]) for r in read_current(spark, str(tmp_path / "t")).collect()}
+    assert got[(1, "2024-01-01")] == (90.0, 3) and len(got) == 4
