@@ -15,7 +15,7 @@ Each level is one distributed pass over the training rows:
    The chosen split carries both children's counts and sums, so the next
    level needs no extra pass.
 
-Only the chosen splits (at most one per node) reach the driver. The fitted
+Only the chosen splits (at most one per node) reach the Spark driver. The fitted
 model is a nested CASE expression, so scoring is a projection inside
 whole-stage code generation.
 

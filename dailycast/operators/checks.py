@@ -2,7 +2,7 @@
 
 Every check has two forms: a DataFrame listing its violations, and a function
 that raises when that DataFrame has rows. Only a bounded sample of violations
-ever reaches the driver, for the error message.
+ever reaches the Spark driver, for the error message.
 """
 
 from __future__ import annotations

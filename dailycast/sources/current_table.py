@@ -89,7 +89,7 @@ def upsert(spark: SparkSession, table_path: str, updates: DataFrame, updates_win
     keys = [*series_keys, "date"]
     cols = [c for c in updates.columns if c not in PARTITION_COLS]
     staged_updates = with_partitions(updates.select(*cols), buckets, series_keys)
-    # The touched partitions are few (days in the batch times buckets), so they are listed on the driver
+    # The touched partitions are few (days in the batch times buckets), so they are listed on the Spark driver
     # and the read of the stored table is pruned to exactly those folders.
     touched = [(r[DAY_COL], r[BUCKET_COL]) for r in staged_updates.select(*PARTITION_COLS).distinct().collect()]
     if path_exists(spark, table_path):
