@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailycast.llm import bpe, lattice, licenses, neighbours, ngram_join, packing, passages, resampling, toxicity, url_templates
+from dailycast.sources.workspace import ensure_checkpoint_dir
 
 #: Hosts and paths that are always allowed or blocked.
 URL_RULES = (
@@ -55,18 +56,25 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.expr("crc32(cast(doc_id as string)) % 5 = 0")
     labels = _table(spark, data_dir, "labels").filter(~held_out).select("doc_id", "toxic")
-    scored = toxicity.score(docs, toxicity.fit(docs, docs.join(labels, "doc_id")))
+    scored = toxicity.score(docs, toxicity.fit(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
 def select_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with ``log_weight`` and ``selected``: as many as weigh no less than nearly all documents of good quality."""
-    good = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("wanted"))
-    marked = docs.join(good, "doc_id", "left")
-    weighed = resampling.weigh(marked, resampling.log_ratios(marked)).checkpoint()
-    least = weighed.filter("wanted").agg(F.percentile_approx("log_weight", LIGHT_SHARE, 10_000)).first()[0]
-    size = weighed.count() if least is None else weighed.filter(F.col("log_weight") >= least).count()
-    return resampling.resample(weighed.drop("wanted"), size)
+    """``docs`` with ``log_weight`` and ``selected``: as many as weigh no less than nearly all documents of good quality.
+
+    Without any such document, all are selected. Rows that tie with the last one drawn are selected too.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    good = labels.filter("quality = 1").select("doc_id").distinct()
+    ratios = resampling.log_ratios(docs, docs.select("doc_id", "text").join(good, "doc_id"))
+    weighed = resampling.weigh(docs, ratios).withColumn("draw_key", resampling.draw_key())
+    keys = weighed.select("doc_id", "log_weight", "draw_key").checkpoint()
+    least = keys.join(good, "doc_id").agg(F.percentile_approx("log_weight", LIGHT_SHARE, 10_000)).first()[0]
+    if least is None:
+        return weighed.withColumn("selected", F.lit(True)).drop("draw_key")
+    size = keys.filter(F.col("log_weight") >= least).count()
+    return weighed.withColumn("selected", F.col("draw_key") >= resampling.kth_largest(keys, "draw_key", size)).drop("draw_key")
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:

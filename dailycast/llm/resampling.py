@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -41,26 +41,28 @@ def ngram_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    raw, wanted = np.zeros(CELLS, np.int64), np.zeros(CELLS, np.int64)
+    total = np.zeros(CELLS, np.int64)
     for batch in batches:
         for chunk in chunks(batch, "text", 1 << 20):
-            cells, counts = ngram_cells(chunk.column("text"))
-            raw += np.bincount(cells, minlength=CELLS)
-            good = np.repeat(chunk.column("wanted").to_numpy(zero_copy_only=False), counts)
-            wanted += np.bincount(cells[good], minlength=CELLS)
-    used = np.flatnonzero(raw)
-    yield pa.record_batch([pa.array(used.astype(np.int32)), pa.array(raw[used]), pa.array(wanted[used])], ["cell", "raw", "wanted"])
-
-
-def log_ratios(docs: DataFrame) -> np.ndarray:
-    """Log ratio of each cell's share in the wanted texts to its share in all; ``docs`` has ``text`` and ``wanted``."""
-    rows = docs.select("text", F.coalesce("wanted", F.lit(False)).alias("wanted")).mapInArrow(_count, "cell int, raw long, wanted long")
-    raw, wanted = np.zeros(CELLS), np.zeros(CELLS)
-    for cell, r, w in rows.groupBy("cell").agg(F.sum("raw"), F.sum("wanted")).collect():
-        raw[cell], wanted[cell] = r, w
+            total += np.bincount(ngram_cells(chunk.column("text"))[0], minlength=CELLS)
+    used = np.flatnonzero(total)
+    yield pa.record_batch([pa.array(used.astype(np.int32)), pa.array(total[used])], ["cell", "n"])
+
+
+def ngram_counts(texts: DataFrame) -> np.ndarray:
+    """How often the n-grams of all texts fall into each cell."""
+    counts = np.zeros(CELLS)
+    for cell, n in texts.select("text").mapInArrow(_count, "cell int, n long").groupBy("cell").agg(F.sum("n")).collect():
+        counts[cell] = n
+    return counts
+
+
+def log_ratios(raw: DataFrame, wanted: DataFrame) -> np.ndarray:
+    """Log ratio of each cell's share in the ``wanted`` texts to its share in the ``raw`` ones."""
+    every, good = ngram_counts(raw), ngram_counts(wanted)
     # the corpus serves as the prior of the wanted model, worth one n-gram a cell
-    share = (raw + 1 / CELLS) / (raw.sum() + 1)
-    return np.log((wanted + CELLS * share) / (wanted.sum() + CELLS)) - np.log(share)
+    share = (every + 1 / CELLS) / (every.sum() + 1)
+    return np.log((good + CELLS * share) / (good.sum() + CELLS)) - np.log(share)
 
 
 def weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
@@ -94,17 +96,10 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float:
     return low
 
 
-def resample(docs: DataFrame, size: int, seed: int = 1) -> DataFrame:
-    """``docs`` with ``selected``: whether the row is among the ``size`` largest sums of ``log_weight`` and Gumbel noise.
+def draw_key(seed: int = 1) -> Column:
+    """``log_weight`` plus Gumbel noise, which depends on the seed and the document's ``doc_id`` and ``text`` alone.
 
-    The noise depends on the seed and the document's id and text, so a repeated run selects the same documents. Rows
-    that tie with the last one selected are selected too.
+    The rows with the k largest keys are a draw of k rows by their weights. A repeated run draws the same ones.
     """
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    keyed = docs.withColumn("_key", F.col("log_weight") - F.log(-F.log(uniform)))
-    if size <= 0:
-        return keyed.withColumn("selected", F.lit(False)).drop("_key")
-    total = keyed.count()
-    if size >= total:
-        return keyed.withColumn("selected", F.lit(True)).drop("_key")
-    return keyed.withColumn("selected", F.col("_key") >= kth_largest(keyed, "_key", size)).drop("_key")
+    return F.col("log_weight") - F.log(-F.log(uniform))

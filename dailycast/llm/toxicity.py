@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from dailycast.llm.text import buffer_of, chunks, fold_case, span_hashes, word_bounds
+from dailycast.sources.workspace import ensure_checkpoint_dir
 
 #: Letters that a sign can stand for.
 LOOK_ALIKES = {
@@ -159,17 +160,19 @@ def logistic_curve(x: np.ndarray, positive: np.ndarray, negative: np.ndarray) ->
     return float(beta[0]), float(beta[1])
 
 
-def fit(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_000, min_ratio: float = 4.0) -> ToxicityModel:
-    """Learn from ``labelled`` (text, toxic 0 or 1); the letter model counts all texts of ``docs``.
+def fit(docs: DataFrame, labels: DataFrame, texts: DataFrame | None = None, max_labelled: int = 20_000, min_ratio: float = 4.0) -> ToxicityModel:
+    """Learn from ``labels`` (doc_id, toxic 0 or 1) and the texts they belong to in ``docs`` (doc_id, text).
 
-    About ``max_labelled`` labelled rows are used, chosen by a hash of their text. A word counts if it is at least
-    ``min_ratio`` times as frequent in toxic texts as in others, and more so than chance explains for any word.
-    Equal texts count once.
+    The letter model counts the texts of ``texts``, by default all of ``docs``. About ``max_labelled`` labels are used, chosen
+    by a hash of their id. A word counts if it is at least ``min_ratio`` times as frequent in toxic texts as in others, and
+    more so than chance explains for any word. Equal texts count once.
     """
-    letters = letter_model(docs)
-    rows = labelled.filter("toxic is not null").select(F.col("toxic").cast("int").alias("toxic"), "text", F.xxhash64("text").alias("key")).cache()
-    share = min(1.0, max_labelled / max(1, rows.count()))
-    sample = rows.filter(F.pmod(F.col("key"), F.lit(1_000_003)) < F.lit(share * 1_000_003))
+    ensure_checkpoint_dir(docs.sparkSession)
+    letters = letter_model(docs if texts is None else texts)
+    labels = labels.filter("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    share = min(1.0, max_labelled / max(1, labels.count()))
+    chosen_labels = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.lit(share * 1_000_003))
+    sample = docs.select("doc_id", "text").join(chosen_labels, "doc_id").select("toxic", "text", F.xxhash64("text").alias("key"))
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = functools.lru_cache(1 << 16)(lambda span: restore(span, letters))
@@ -180,10 +183,10 @@ def fit(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_000, min_ra
                 pick = pa.array(both[0])
                 yield pa.record_batch([chunk.column("key").take(pick), chunk.column("toxic").take(pick), pa.array(both[1])], ["key", "toxic", "word"])
 
-    totals = sample.select("key", "toxic").distinct().agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
-    toxic, clean = (float(n or 0) for n in totals)
     p, n = F.col("p"), F.col("n")
     words_in = sample.mapInArrow(list_words, "key long, toxic int, word long").distinct().checkpoint()
+    totals = words_in.select("key", "toxic").distinct().agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+    toxic, clean = (float(n or 0) for n in totals)
     counts = words_in.groupBy("word").agg(F.sum("toxic").alias("p"), F.sum(1 - F.col("toxic")).alias("n"))
     weight = F.log((p + 0.5) / (toxic + 1.0)) - F.log((n + 0.5) / (clean + 1.0))
     # likelihood ratio of the word's own share of toxic texts against the general one
@@ -196,7 +199,6 @@ def fit(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_000, min_ra
     table = np.array(sums.groupBy("x").agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).collect(), float).reshape(-1, 3)
     silent = [0.0, toxic - table[:, 1].sum(), clean - table[:, 2].sum()]
     lexicon = chosen.collect()
-    rows.unpersist()
     words = np.array([r["word"] for r in lexicon], np.int64).view(np.uint64)
     order = np.argsort(words)
     return ToxicityModel(letters, words[order], np.array([r["weight"] for r in lexicon], float)[order], logistic_curve(*np.vstack([table, silent]).T))
