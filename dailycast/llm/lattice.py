@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dailycast.llm.links import components, deal_out, link_table, pairs_that_meet, whole_groups
 from dailycast.llm.text import mix
+from dailycast.sources.workspace import ensure_checkpoint_dir
 
 _PAIRS_OF_ONES = [v for v in itertools.product((-1.0, 0.0, 1.0), repeat=8) if sum(map(abs, v)) == 2]
 _EVEN_HALVES = [v for v in itertools.product((-0.5, 0.5), repeat=8) if sum(x < 0 for x in v) % 2 == 0]
@@ -149,10 +150,12 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93, tables: int = 8,
     the links near the threshold. A row that is repeated whole counts once, and different vectors of one id share their
     links; a null id links with nothing.
     """
+    ensure_checkpoint_dir(vectors.sparkSession)
     lattice = Lattice(tables, probes, scale)
     rows = vectors.select(F.col("vec_id").alias("node"), F.col("label").cast("long").alias("label"), F.col("embedding").alias("vector")).distinct()
+    kind = rows.schema["vector"].dataType.simpleString()
     hashed = rows.filter(F.col("node").isNotNull() & F.col("label").isNotNull() & usable("vector")).mapInArrow(
-        _hash(lattice), "cell long, node long, home boolean, table int, vector array<float>"
+        _hash(lattice), f"cell long, node long, home boolean, table int, vector {kind}"
     )
     dealt = deal_out(hashed, "cell", "node").repartition("meet").sortWithinPartitions("meet")
     found = dealt.mapInArrow(_compare(lattice, threshold), "node long, links long, root long").groupBy("node", "root").agg(F.sum("links").alias("links"))
