@@ -1,8 +1,7 @@
 """The calendar join and the guards that prove it safe.
 
 The calendar has one row per day, so its size is bounded by the date range,
-not by the volume of uploads. It is still broadcast only after its row count
-has been checked; above the limit the join falls back to a shuffle join.
+not by the volume of uploads. Spark chooses the join by the table's size.
 """
 
 from __future__ import annotations
@@ -14,18 +13,9 @@ from dailycast.functions import parse_date, strip_ws
 from dailycast.operators.checks import DataCheckError, raise_if_any
 from dailycast.spec import SERIES_KEYS
 
-# Largest calendar broadcast to every task (rows); about 27,000 years of days.
-CALENDAR_BROADCAST_ROWS = 10_000_000
-
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = CALENDAR_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def _int_text(col: str):
     text = strip_ws(f"CAST(`{col}` AS STRING)")
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
@@ -84,14 +74,14 @@ def _cal_side(calendar: DataFrame) -> DataFrame:
 
 def calendar_lookup(rows: DataFrame, calendar: DataFrame, date_col: str = "date") -> DataFrame:
     """Left join to a calendar with unique dates, adding ``in_calendar`` and ``cal_*`` attributes."""
-    side = checked_broadcast(_cal_side(calendar))
+    side = _cal_side(calendar)
     joined = rows.join(side, rows[date_col] == side["cal_date"], "left")
     return joined.withColumn("in_calendar", F.col("cal_date").isNotNull()).drop("cal_date")
 
 
 def left_join_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Plain left join on ``date`` (no uniqueness assumed), keeping ``cal_*`` attributes."""
-    side = checked_broadcast(_cal_side(calendar))
+    side = _cal_side(calendar)
     return rows.join(side, rows["date"] == side["cal_date"], "left")
 
 
@@ -126,7 +116,7 @@ def key_uniqueness(rows: DataFrame, calendar: DataFrame, series_keys: tuple[str,
 
 def calendar_coverage(rows: DataFrame, calendar: DataFrame, series_keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
     """Rows per (series, date) whose date has no calendar row."""
-    side = checked_broadcast(calendar.select("date").distinct())
+    side = calendar.select("date").distinct()
     missing = rows.join(side, "date", "left_anti")
     return missing.groupBy(*series_keys, "date").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -170,7 +160,7 @@ def verify_join_integrity(rows: DataFrame, calendar: DataFrame, series_keys: tup
         F.sum("orders").alias("orders_sum"),
     )
     cal = calendar.agg(F.count(F.lit(1)).alias("cal_rows"), F.count_distinct("date").alias("cal_keys"))
-    side = checked_broadcast(calendar.select("date").distinct())
+    side = calendar.select("date").distinct()
     uncovered = rows.join(side, "date", "left_anti").agg(F.count(F.lit(1)).alias("uncovered"))
     after = left_join_calendar(rows, calendar).agg(
         F.count(F.lit(1)).alias("rows_after"), F.sum("orders").alias("orders_sum_after")
@@ -234,6 +224,6 @@ def calendar_enrich(rows: DataFrame, calendar: DataFrame, series_keys: tuple[str
 
 def attach_weekday(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """The left join itself: ``day_of_week`` from the calendar, nothing else added."""
-    side = checked_broadcast(calendar.select(F.col("date").alias("cal_date"), F.col("day_of_week").alias("cal_dow")))
+    side = calendar.select(F.col("date").alias("cal_date"), F.col("day_of_week").alias("cal_dow"))
     joined = rows.drop("day_of_week").join(side, F.col("date") == F.col("cal_date"), "left")
     return joined.withColumn("day_of_week", F.col("cal_dow").cast("int")).drop("cal_date", "cal_dow")

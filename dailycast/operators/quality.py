@@ -19,7 +19,6 @@ from dailycast.functions import (
     promo_value,
 )
 from dailycast.operators.cleaning import deduplicate, num_col, txt_col, with_parsed_fields
-from dailycast.operators.joins import checked_broadcast
 from dailycast.spec import SERIES_KEYS
 
 
@@ -100,7 +99,7 @@ def defect_listing(uploads: DataFrame, calendar: DataFrame, series_keys: tuple[s
     Each distinct row contributes its flags times its copies; a duplicate is
     every copy beyond the first."""
     rows = with_parsed_fields(deduplicate(uploads, series_keys))
-    cal = checked_broadcast(calendar.select(F.col("date").alias("cal_date")).distinct())
+    cal = calendar.select(F.col("date").alias("cal_date")).distinct()
     rows = rows.join(cal, F.col("date") == F.col("cal_date"), "left")
     copies = F.col("copies")
 

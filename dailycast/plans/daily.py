@@ -147,7 +147,7 @@ class Prepared:
 _WRITTEN: dict[tuple, "Prepared"] = {}
 
 
-def _input_stamp(spark: SparkSession, data_dir: str) -> tuple:
+def input_stamp(spark: SparkSession, data_dir: str) -> tuple:
     """Size and modification time of the uploads and calendar tables, to notice changed input."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -178,4 +178,4 @@ def prepared_outputs(spark: SparkSession, data_dir: str) -> "Prepared":
 
 
 def _cache_key(spark: SparkSession, data_dir: str) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir, workspace_path(spark, "daily"), _input_stamp(spark, data_dir))
+    return (spark.sparkContext.applicationId, data_dir, workspace_path(spark, "daily"), input_stamp(spark, data_dir))

@@ -12,7 +12,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailycast.ml.features import FEATURE_COLUMNS, leakage_report, validate_features
+from dailycast.ml.features import FEATURE_COLUMNS, validate_features
 from dailycast.ml.baseline import per_series_baseline, series_medians
 from dailycast.operators import evaluation as E
 from dailycast.operators import scoring as SC
@@ -26,14 +26,6 @@ from dailycast.spec import DEFAULT_FEATURES, MODEL_FEATURE_NAMES, SERIES_KEYS
 KEYS = list(SERIES_KEYS)
 
 
-def leakage_guard(spark: SparkSession, data_dir: str, features: tuple[str, ...] = DEFAULT_FEATURES,
-                  strict: bool = False) -> DataFrame:
-    """Each requested feature and whether it may be used; checked before any data is read."""
-    if strict:
-        validate_features(features)
-    return spark.createDataFrame(leakage_report(features), "feature string, allowed boolean")
-
-
 def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled training rows with the features and target; never visits or revenue."""
     run = M.trained_run(spark, data_dir)
@@ -175,8 +167,8 @@ def train_and_evaluate_models(spark: SparkSession, data_dir: str, data_version:
         ).withColumn("recorded_at", F.current_timestamp())
         E.write_ledger(ledger.select(*E.LEDGER_COLUMNS), workspace_path(spark, "metrics_ledger"))
         reports = workspace_path(spark, "reports")
-        write_csv_report(E.validation_predictions(wide), f"{reports}/validation_predictions")
-        write_csv_report(E.worst_errors(wide), f"{reports}/validation_errors")
+        write_csv_report(E.validation_predictions(wide), f"{reports}/validation_predictions", single_file=False)
+        write_csv_report(E.worst_errors(wide), f"{reports}/validation_errors", single_file=False)
     finally:
         wide.unpersist()
     return spark.createDataFrame([(r[0], r[1], r[2], r[3]) for r in rows],
@@ -227,10 +219,12 @@ def frozen_median_check(spark: SparkSession, data_dir: str, strict: bool = True)
                                  "saved_median double, loaded_median double, passed boolean")
 
 
-def validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per labelled validation day: actual, both forecasts and both errors."""
+def validation_predictions(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Per labelled validation day: actual, both forecasts and both errors; written as a headed CSV."""
     _, wide = _wide(spark, data_dir)
-    return E.validation_predictions(wide)
+    out = E.validation_predictions(wide)
+    write_csv_report(out, output_path or workspace_path(spark, "reports", "validation_predictions"), single_file=False)
+    return out
 
 
 def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +237,7 @@ def test_predictions(spark: SparkSession, data_dir: str, output_path: str | None
     """Frozen-model forecasts and errors for every labelled test day; written as a headed CSV."""
     _, wide = _wide(spark, data_dir)
     out = E.test_predictions(wide.filter(F.col("split") == "test"))
-    write_csv_report(out, output_path or workspace_path(spark, "reports", "test_predictions"))
+    write_csv_report(out, output_path or workspace_path(spark, "reports", "test_predictions"), single_file=False)
     return out
 
 
@@ -264,7 +258,7 @@ def evaluate_test_set(spark: SparkSession, data_dir: str, require_complete_targe
             raise DataCheckError("test rows without a target")
     t0 = time.perf_counter()
     wide = M.score_wide(test, loaded, M.SAVED_MODELS)
-    write_csv_report(E.test_predictions(wide), workspace_path(spark, "reports", "test_predictions"))
+    write_csv_report(E.test_predictions(wide), workspace_path(spark, "reports", "test_predictions"), single_file=False)
     mae = {r["model"]: r for r in E.mae_table(M.to_long(wide, M.SAVED_MODELS), M.SAVED_MODELS, ("test",)).collect()}
     seconds = time.perf_counter() - t0
     base = mae["baseline_median"]["mae"]

@@ -23,8 +23,8 @@ from dailycast.ml.features import FEATURE_COLUMNS, MedianImputer, MedianImputerM
 from dailycast.ml.persistence import load_model, save_model
 from dailycast.ml.tree import ExactTreeModel, ExactTreeRegressor, predict_expr
 from dailycast.operators.checks import DataCheckError
-from dailycast.plans.daily import checked_daily
-from dailycast.sources.workspace import workspace_path
+from dailycast.plans.daily import checked_daily, input_stamp
+from dailycast.sources.workspace import path_exists, workspace_path
 from dailycast.spec import DEFAULT_FEATURES, SERIES_KEYS
 
 TREE_DEPTHS: dict[str, int] = {"tree_depth3": 3, "tree_depth5": 5}
@@ -116,19 +116,20 @@ def baseline_of(model: PipelineModel) -> MedianBaselineModel:
 
 
 def model_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the models trained on ``data_dir``; models of different inputs never overwrite each other."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    """Folder of the models trained on the present input; models of other inputs or versions stay as they are."""
+    version = f"{data_dir.rstrip('/')} {input_stamp(spark, data_dir)}"
+    tag = hashlib.sha1(version.encode("utf-8")).hexdigest()[:16]
     return workspace_path(spark, "models", tag)
 
 
-def save_models(spark: SparkSession, run: ModelRun, names: tuple[str, ...] = SAVED_MODELS) -> dict[str, str]:
+def save_models(spark: SparkSession, run: ModelRun, names: tuple[str, ...] = ALL_MODELS) -> dict[str, str]:
     """Save the chosen models and the training profile they were fitted with, replacing older copies."""
     paths = {}
     for name in names:
         path = f"{run.model_root}/{name}"
         save_model(run.models[name], path)
         paths[name] = path
-    profile = spark.createDataFrame([(json.dumps(run.profile),)], "profile string")
+    profile = spark.createDataFrame([(json.dumps({**run.profile, "fit_seconds": run.fit_seconds}),)], "profile string")
     profile.coalesce(1).write.mode("overwrite").json(f"{run.model_root}/training_profile")
     return paths
 
@@ -140,7 +141,6 @@ def load_saved(spark: SparkSession, root: str, names: tuple[str, ...] = SAVED_MO
 
 def load_profile(spark: SparkSession, root: str) -> dict:
     """What the training run learned (medians, budget range, categories), saved beside the models."""
-    from dailycast.sources.workspace import path_exists
     path = f"{root}/training_profile"
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no training profile at {path}")
@@ -184,15 +184,19 @@ _RUNS: dict[tuple, ModelRun] = {}
 
 
 def trained_run(spark: SparkSession, data_dir: str, refit: bool = False, reprepare: bool = False) -> ModelRun:
-    """Fit all models on the checked daily table and save the frozen ones.
+    """The training run for the present input: the saved one if there is any, else a new one, which is saved.
 
-    Within one session the run is reused by later model queries over the same
-    input; ``refit`` fits again on the same table, ``reprepare`` also cleans
-    the raw uploads again, for a run entirely from scratch."""
+    A later application thus scores with the models that an earlier one trained. ``refit`` fits again on the same table,
+    ``reprepare`` also cleans the raw uploads again, for a run entirely from scratch."""
     root = model_root(spark, data_dir)
     key = (spark.sparkContext.applicationId, data_dir, root)
     if not (refit or reprepare) and key in _RUNS:
         return _RUNS[key]
+    if not (refit or reprepare) and path_exists(spark, f"{root}/training_profile"):
+        profile = load_profile(spark, root)
+        seconds = profile.pop("fit_seconds")
+        _RUNS[key] = ModelRun(checked_daily(spark, data_dir), load_saved(spark, root, ALL_MODELS), seconds, profile, root)
+        return _RUNS[key]
     daily = _fresh_daily(spark, data_dir) if reprepare else checked_daily(spark, data_dir)
     run = fit_models(daily)
     run.model_root = root
@@ -204,9 +208,3 @@ def trained_run(spark: SparkSession, data_dir: str, refit: bool = False, reprepa
 def _fresh_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     from dailycast.plans.daily import prepare_daily_splits
     return prepare_daily_splits(spark, data_dir)
-
-
-def frozen_models(spark: SparkSession, data_dir: str) -> tuple[ModelRun, dict[str, PipelineModel]]:
-    """The training run and reloaded copies of its saved models."""
-    run = trained_run(spark, data_dir)
-    return run, load_saved(spark, run.model_root)

@@ -610,9 +610,6 @@ SELECT median(planned_ad_spend_pln) AS learned_median, median(planned_ad_spend_p
 FROM t
 """)
 
-LEAKAGE_GUARD_SQL = ("SELECT * FROM (VALUES ('day_of_week', TRUE), ('promo', TRUE), ('planned_ad_spend_pln', TRUE)) "
-                     "v(feature, allowed)")
-
 
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL, for every job plain SQL can state."""
@@ -677,7 +674,6 @@ def _data_oracle_queries() -> dict[str, str]:
         "request_flags": REQUEST_FLAGS_SQL,
         "before_after": BEFORE_AFTER_SQL,
         "stream_daily_uploads": STREAM_DAILY_UPLOADS_SQL,
-        "leakage_guard": LEAKAGE_GUARD_SQL,
         "clean_daily_lenient": CLEAN_DAILY_LENIENT_SQL,
         "defect_listing": DEFECT_LISTING_SQL,
         "row_expectations": ROW_EXPECTATIONS_SQL,

@@ -104,11 +104,13 @@ def merge_uploads_batch(spark: SparkSession, table_path: str, batch: DataFrame,
                         quarantine_path: str | None = None) -> DataFrame:
     """Merge a batch of raw uploads into the current table; the newer arrival wins per key. Idempotent.
 
-    Rows whose date does not parse are written to the quarantine folder
-    instead. Returns the merged table."""
-    parsed = parse_upload_rows(uploads_as_text(batch))
-    bad = parsed.filter(F.col("date").isNull())
-    bad.write.mode("overwrite").parquet(quarantine_path or table_path + "_quarantine")
+    Rows whose date does not parse are written as they came to a folder of
+    their own for each merge, ``merge=...`` in the quarantine folder. Returns
+    the merged table."""
+    raw = uploads_as_text(batch)
+    parsed = parse_upload_rows(raw)
+    bad = raw.filter(parse_date("date").isNull())
+    bad.write.parquet(f"{quarantine_path or table_path + '_quarantine'}/merge={uuid.uuid4().hex}")
     latest = latest_per_key(parsed.filter(F.col("date").isNotNull()))
     upsert(spark, table_path, latest, updates_win=False)
     return read_current(spark, table_path).select(*CURRENT_COLUMNS)

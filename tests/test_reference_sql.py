@@ -67,7 +67,6 @@ JOBS = {
     "baseline_median": FC.baseline_median,
     "baseline_median_by_series": FC.baseline_median_by_series,
     "request_flags": FC.request_flags,
-    "leakage_guard": FC.leakage_guard,
     "stream_daily_uploads": ST.stream_daily_uploads,
     "clean_daily_lenient": Q.clean_daily_lenient,
     "defect_listing": Q.defect_listing,
