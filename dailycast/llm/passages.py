@@ -24,7 +24,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from dailycast.llm.text import buffer_of, chunks, mix, sequence_hashes, sequence_mask, span_hashes, word_bounds
 
@@ -130,7 +130,7 @@ def _pack(length: int, buckets: int, crowded: frozenset[int]):
     crowded_cells = np.isin(np.arange(CELLS), list(crowded))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=1).compress
+        squeeze = zstandard.ZstdCompressor(level=3).compress
         known = [np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)]
         for chunk, data, starts, ends, windows in _chunk_windows(batches, length):
             ids, keys = (chunk.column(c).to_numpy(zero_copy_only=False) for c in ("order", "key"))
@@ -223,12 +223,20 @@ def repeated_spans(docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET
     )
 
 
+def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, as all of them are shuffled to meet their spans."""
+    squeeze = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        packed = [squeeze((text or "").encode()) for text in batch.column("text").to_pylist()]
+        yield pa.record_batch([batch.column(c) for c in ("row", "order", "key")] + [pa.array(packed, pa.binary())], ["row", "order", "key", "packed"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the words of their spans, joined by single spaces."""
     for batch in batches:
         totals, removed, kept = [], [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-            words = (text.as_py() or "").encode().split()
+        for text, spans in zip(batch.column("packed"), batch.column("spans"), strict=True):
+            words = zstandard.decompress(text.as_py()).split()
             gone = 0
             if spans.is_valid:
                 keep = np.ones(len(words), bool)
@@ -255,6 +263,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, bucket_bytes: in
     keyed = docs.select(row, F.coalesce("doc_id", F.lit(_LAST_ID)).alias("order"), F.xxhash64("text").alias("key"), "text")
     spans = repeated_spans(keyed.select("order", "key", "text"), window, bucket_bytes)
     by_text = spans.groupBy("order", "key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    joined = keyed.join(by_text, ["order", "key"], "left").select("row", "text", "spans")
+    packed = keyed.mapInArrow(_squeeze, StructType([*keyed.schema.fields[:3], StructField("packed", BinaryType())]))
+    joined = packed.join(by_text, ["order", "key"], "left").select("row", "packed", "spans")
     result = StructType([keyed.schema["row"], StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())])
     return joined.mapInArrow(_cut, result).select("row.*", *new)
