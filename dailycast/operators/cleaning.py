@@ -52,14 +52,14 @@ def canonical_columns(series_keys: tuple[str, ...] = SERIES_KEYS) -> list[str]:
     return cols
 
 
-def canonicalize(uploads: DataFrame, series_keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
+def canonicalize(uploads: DataFrame, series_keys: tuple[str, ...] = SERIES_KEYS, keep: tuple[str, ...] = ()) -> DataFrame:
     """The row in the form used for equality.
 
     Date and promo compare as raw text; the four numeric fields compare by
     value when they parse as numbers and as raw text otherwise; NULL, blank and
     'nan' in any case are all the same missing value. Each numeric field is
     stripped once and tested once; the two projections stay separate because
-    the tests are used twice."""
+    the tests are used twice. ``keep`` (of date and promo) stays as raw text too."""
     stripped = uploads.select(
         *[F.col(k) for k in series_keys], "date", "promo",
         *[c for f in NUMERIC_FIELDS for c in (F.col(f), strip_ws(f).alias(f"{f}__s"))],
@@ -68,13 +68,14 @@ def canonicalize(uploads: DataFrame, series_keys: tuple[str, ...] = SERIES_KEYS)
         *[F.col(k) for k in series_keys],
         missing_or("date").alias("date_key"),
         missing_or("promo").alias("promo_key"),
+        *keep,
         *[c for f in NUMERIC_FIELDS for c in (
             F.col(f), F.col(f"{f}__s"),
             F.expr(missing_stripped_sql(f"{f}__s")).alias(f"{f}__m"),
             F.coalesce(F.expr(number_stripped_sql(f"{f}__s")), F.lit(False)).alias(f"{f}__n"),
         )],
     )
-    cols: list[Column] = [F.col(k) for k in series_keys] + [F.col("date_key"), F.col("promo_key")]
+    cols: list[Column] = [F.col(k) for k in (*series_keys, "date_key", "promo_key", *keep)]
     for f in NUMERIC_FIELDS:
         missing, number = F.col(f"{f}__m"), F.col(f"{f}__n")
         cols.append(F.when(~missing & number, F.col(f"{f}__s").cast("double")).alias(num_col(f)))

@@ -37,7 +37,7 @@ def calendar_problems(raw: DataFrame) -> DataFrame:
         F.col("date").cast("string").alias("raw_date"),
         parse_date("CAST(`date` AS STRING)").alias("date"),
         _int_text("day_of_week").alias("dow"),
-        _int_text("is_weekend").alias("weekend"),
+        (_int_text("is_weekend") if "is_weekend" in raw.columns else F.lit(0)).alias("weekend"),
     )
     return typed.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -49,7 +49,9 @@ def calendar_problems(raw: DataFrame) -> DataFrame:
 
 
 def validate_calendar(raw: DataFrame) -> DataFrame:
-    """The typed calendar; raises if a date repeats or does not parse, or an attribute is not an integer."""
+    """The typed calendar; raises if a date repeats or does not parse, or an attribute is not an integer.
+
+    ``is_weekend`` is optional: cleaning needs only the weekday."""
     p = calendar_problems(raw).first()
     problems = []
     repeated = p["rows"] - p["bad_dates"] - p["distinct_dates"]

@@ -18,7 +18,14 @@ from dailycast.functions import (
     parse_number,
     promo_value,
 )
-from dailycast.operators.cleaning import deduplicate, num_col, txt_col, with_parsed_fields
+from dailycast.operators.cleaning import (
+    canonical_columns,
+    canonicalize,
+    deduplicate,
+    num_col,
+    txt_col,
+    with_parsed_fields,
+)
 from dailycast.spec import SERIES_KEYS
 
 
@@ -38,12 +45,13 @@ def promo_normalize(uploads: DataFrame) -> DataFrame:
 
 
 def promo_domain_check(uploads: DataFrame, series_keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
-    """Normalised promo tokens outside 0, 1 and yes, per series, after deduplication."""
-    distinct = deduplicate(uploads, series_keys)
-    token = normalize_token("promo_key")
-    bad = distinct.filter(promo_value("promo_key").isNull()).select(*series_keys, token.alias("token"),
-                                                                   F.lit(1).alias("copies"))
-    return _weighted(bad, [*series_keys, "token"])
+    """Normalised promo tokens outside 0, 1 and yes, per series, after deduplication.
+
+    Blank text and 'nan' are tokens of their own beside NULL; of equal rows that
+    write a missing promo differently, the smallest text counts."""
+    bad = canonicalize(uploads, series_keys, keep=("promo",)).filter(promo_value("promo").isNull())
+    distinct = bad.groupBy(*canonical_columns(series_keys)).agg(F.min(normalize_token("promo")).alias("token"))
+    return distinct.groupBy(*series_keys, "token").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def date_parse_check(uploads: DataFrame, series_keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:

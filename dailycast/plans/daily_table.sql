@@ -22,6 +22,7 @@ canon AS (
     SELECT shop_id, line_code,
            CASE WHEN d_raw IS NULL OR lower(d_s) IN ('', 'nan') THEN NULL ELSE d_raw END AS dk,
            CASE WHEN p_raw IS NULL OR lower(p_s) IN ('', 'nan') THEN NULL ELSE p_raw END AS pk,
+           lower(p_s) AS p_text,
            CASE WHEN b_raw IS NULL OR lower(b_s) IN ('', 'nan') THEN NULL
                 WHEN regexp_full_match(b_s, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN NULL
                 ELSE b_raw END AS b_txt,
@@ -50,7 +51,7 @@ canon AS (
 ),
 dedup AS (
     SELECT shop_id, line_code, dk, pk, b_txt, b_num, o_txt, o_num, v_txt, v_num, r_txt, r_num,
-           COUNT(*) AS copies
+           COUNT(*) AS copies, MIN(p_text) AS promo_text
     FROM canon
     GROUP BY ALL
 ),

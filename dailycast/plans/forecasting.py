@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailycast.ml.features import FEATURE_COLUMNS, validate_features
@@ -20,7 +20,7 @@ from dailycast.operators.checks import DataCheckError
 from dailycast.plans import models as M
 from dailycast.plans.daily import checked_daily
 from dailycast.sources.tables import read_table, write_csv_report
-from dailycast.sources.workspace import workspace_path
+from dailycast.sources.workspace import path_exists, workspace_path
 from dailycast.spec import DEFAULT_FEATURES, MODEL_FEATURE_NAMES, SERIES_KEYS
 
 KEYS = list(SERIES_KEYS)
@@ -59,19 +59,31 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*KEYS, "date", "budget_imputed", *FEATURE_COLUMNS[1:-1], F.col("promo").cast("double"))
 
 
-def preprocessor_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Learned median, weekday categories, shape and feature names, against an independent median."""
+def median_by_rank(rows: DataFrame, column: str) -> float | None:
+    """Exact median found by counting rows per value and taking the middle ranks; None without values.
+
+    The running count covers one row per distinct value, not the rows themselves."""
+    counts = rows.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    upto = counts.select("value", F.sum("n").over(Window.orderBy("value")).alias("upto"), F.sum("n").over(Window.partitionBy()).alias("total"))
+    middle = upto.agg(F.min(F.when(F.col("upto") * 2 >= F.col("total"), F.col("value"))).alias("lower"),
+                      F.min(F.when(F.col("upto") * 2 > F.col("total"), F.col("value"))).alias("upper")).first()
+    return None if middle["lower"] is None else (middle["lower"] + middle["upper"]) / 2
+
+
+def preprocessor_audit(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
+    """Learned median, weekday categories, shape and feature names, against a median found by counting.
+
+    Raises when the two medians differ, unless ``strict`` is off."""
     run = M.trained_run(spark, data_dir)
     learned = M.imputer_of(run.models["tree_depth3"]).getMedian()
     categories = M.weekday_model_of(run.models["tree_depth3"]).getCategories()
     train = M.training_rows(run.daily)
-    row = train.agg(F.count(F.lit(1)).alias("n"),
-                    F.expr("percentile(planned_ad_spend_pln, 0.5)").alias("independent")).first()
-    match = learned == row["independent"]
+    independent = median_by_rank(train, "planned_ad_spend_pln")
+    match = learned == independent
     if strict and not match:
-        raise DataCheckError(f"learned median {learned} differs from independent median {row['independent']}")
+        raise DataCheckError(f"learned median {learned} differs from independent median {independent}")
     return spark.createDataFrame(
-        [(float(learned), row["independent"], match, categories, int(row["n"]), len(MODEL_FEATURE_NAMES),
+        [(float(learned), independent, match, categories, train.count(), len(MODEL_FEATURE_NAMES),
           list(MODEL_FEATURE_NAMES))],
         "learned_median double, independent_median double, medians_match boolean, categories array<int>, "
         "n_rows bigint, n_features int, feature_names array<string>",
@@ -241,6 +253,17 @@ def test_predictions(spark: SparkSession, data_dir: str, output_path: str | None
     return out
 
 
+def _seed_ledger(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Start the stored ledger from the given one where none is stored yet; a stored one stays as it is."""
+    if path_exists(spark, path):
+        return
+    try:
+        given = read_table(spark, data_dir, "metrics_ledger")
+    except FileNotFoundError:
+        return
+    E.write_ledger(E.upsert_test_rows(given, given.limit(0)), path)
+
+
 def evaluate_test_set(spark: SparkSession, data_dir: str, require_complete_targets: bool = False,
                       data_version: str = "current") -> DataFrame:
     """Score the test split with the frozen models, compare them and replace the ledger's test rows."""
@@ -279,7 +302,9 @@ def evaluate_test_set(spark: SparkSession, data_dir: str, require_complete_targe
         F.lit(seconds).alias("predict_time_seconds"),
         F.current_timestamp().alias("recorded_at"),
     )
-    E.replace_ledger_partition(new_ledger_rows, workspace_path(spark, "metrics_ledger"))
+    ledger_path = workspace_path(spark, "metrics_ledger")
+    _seed_ledger(spark, data_dir, ledger_path)
+    E.replace_ledger_partition(new_ledger_rows, ledger_path)
     return result
 
 
@@ -313,21 +338,17 @@ def mae_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_upsert(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Replace every test row of the metrics ledger with the new test results; other rows stay.
 
-    The stored ledger is seeded from the given ledger table, then only its
-    ``split=test`` partition is overwritten, so running twice changes nothing."""
-    path = output_path or workspace_path(spark, "ledger_upsert")
-    try:
-        given = read_table(spark, data_dir, "metrics_ledger")
-    except FileNotFoundError:
-        given = None
+    The stored ledger is seeded from the given ledger table when there is none,
+    then only its ``split=test`` partition is overwritten, so running twice
+    changes nothing and rows added since stay."""
+    path = output_path or f"{M.model_root(spark, data_dir)}/ledger"
     result = evaluate_test_set(spark, data_dir)
     new_rows = E.upsert_test_rows(None, result.select("model", "split", "mae", "evaluated_days").withColumns({
         "parameters": F.when(F.col("model") == "baseline_median", F.lit(M.PARAMETERS["baseline_median"]))
         .otherwise(F.lit(M.PARAMETERS["tree_depth3"])),
         "recorded_at": F.current_timestamp(),
     }))
-    if given is not None:
-        E.write_ledger(E.upsert_test_rows(given, new_rows.limit(0)), path)
+    _seed_ledger(spark, data_dir, path)
     E.replace_ledger_partition(new_rows, path)
     out = spark.read.parquet(path)
     return out.select(*E.LEDGER_COLUMNS)
@@ -368,10 +389,12 @@ def reproducibility_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests(requests: DataFrame, model, median: float, training_max: float) -> DataFrame:
-    """Validate and score requests with a frozen pipeline; works on batch and streaming frames alike."""
-    for c in ("orders", "visits", "revenue_pln"):
-        if c in requests.columns:
-            requests = requests.drop(c)
+    """Validate and score requests with a frozen pipeline; works on batch and streaming frames alike.
+
+    Raises when requests carry values known only after the day ends."""
+    known_later = [c for c in ("orders", "visits", "revenue_pln") if c in requests.columns]
+    if known_later:
+        raise DataCheckError(f"forecast requests must not have columns {known_later}")
     validate_features(DEFAULT_FEATURES)
     checked = SC.request_checks(requests)
     inputs = SC.model_inputs(checked, median)

@@ -305,8 +305,8 @@ FROM parsed WHERE day IS NOT NULL GROUP BY shop_id, line_code, day HAVING COUNT(
 """)
 
 PROMO_DOMAIN_CHECK_SQL = with_daily("""
-SELECT shop_id, line_code, ptok AS token, COUNT(*) AS rows FROM parsed WHERE promo_v IS NULL
-GROUP BY shop_id, line_code, ptok
+SELECT shop_id, line_code, promo_text AS token, COUNT(*) AS rows FROM parsed WHERE promo_v IS NULL
+GROUP BY shop_id, line_code, promo_text
 """)
 
 TARGET_INVALID_FLAG_SQL = with_daily("""

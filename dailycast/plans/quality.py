@@ -17,11 +17,11 @@ from dailycast.operators import quality as Q
 from dailycast.operators import splits as S
 from dailycast.operators.checks import DataCheckError, raise_if_any
 from dailycast.operators.cleaning import LenientCleaning, StrictCleaning, dedup_counts
-from dailycast.operators.contracts import schema_problems
+from dailycast.operators.contracts import require_schema, schema_problems
 from dailycast.plans.daily import checked_daily, load_inputs, prepared_outputs, strict_cleaning
 from dailycast.sources.tables import read_calendar, read_uploads, write_table
 from dailycast.sources.workspace import ensure_checkpoint_dir, workspace_path
-from dailycast.spec import REQUIRED_UPLOAD_COLUMNS, SERIES_KEYS
+from dailycast.spec import REQUIRED_CALENDAR_COLUMNS, REQUIRED_UPLOAD_COLUMNS, SERIES_KEYS
 
 
 def _maybe_raise(df: DataFrame, strict: bool, what: str, fmt, order_by=None) -> DataFrame:
@@ -154,9 +154,9 @@ def schema_contract(spark: SparkSession, data_dir: str, strict: bool = False) ->
     """Empty inputs and missing or forbidden columns, before and after the calendar join."""
     uploads = read_uploads(spark, data_dir)
     calendar = read_calendar(spark, data_dir)
-    complete = all(c in uploads.columns for c in REQUIRED_UPLOAD_COLUMNS)
-    joined = checked_daily(spark, data_dir) if complete else None
-    out = schema_problems(spark, uploads, calendar, joined)
+    out = schema_problems(spark, uploads, calendar)
+    if out.isEmpty():  # only sound inputs can be joined
+        out = schema_problems(spark, uploads, calendar, checked_daily(spark, data_dir))
     return _maybe_raise(out, strict, "schema contract", lambda r: f"{r['stage']} {r['problem']} {r['column']}")
 
 
@@ -204,7 +204,8 @@ def load_daily_fact(spark: SparkSession, data_dir: str, output_path: str | None
 def load_calendar(spark: SparkSession, data_dir: str, output_path: str | None = None,
                   view: str = CALENDAR_VIEW) -> DataFrame:
     """Load the calendar as a typed table with unique dates and integer attributes; register a view."""
-    typed = J.validate_calendar(read_calendar(spark, data_dir))
+    raw = require_schema(read_calendar(spark, data_dir), "calendar", (*REQUIRED_CALENDAR_COLUMNS, "is_weekend"))
+    typed = J.validate_calendar(raw)
     out = output_path or workspace_path(spark, "calendar")
     written = write_table(typed, out)
     written.createOrReplaceTempView(view)
@@ -235,11 +236,15 @@ def _pre_join(spark: SparkSession, data_dir: str):
     """Cleaned rows before the calendar join, for series passing every rule but calendar coverage.
 
     The guards run several actions over these rows, so they are materialised
-    once with a reliable checkpoint in the session's shared checkpoint folder."""
-    inputs = load_inputs(spark, data_dir)
+    once with a reliable checkpoint in the session's shared checkpoint folder.
+    The calendar beside them is typed but not validated: finding its repeated
+    dates is the guards' own task."""
+    uploads = require_schema(read_uploads(spark, data_dir), "input", REQUIRED_UPLOAD_COLUMNS)
+    raw_calendar = require_schema(read_calendar(spark, data_dir), "calendar", REQUIRED_CALENDAR_COLUMNS)
+    calendar = J.type_calendar(raw_calendar)
     ensure_checkpoint_dir(spark)
-    rows = StrictCleaning(inputs.uploads, inputs.calendar).pre_join.checkpoint()
-    return rows, inputs.calendar
+    rows = StrictCleaning(uploads, calendar.dropDuplicates(["date"])).pre_join.checkpoint()
+    return rows, calendar
 
 
 def calendar_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,8 +256,7 @@ def calendar_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_uniqueness(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Rows, distinct keys and repeated keys on both sides of the calendar join."""
     rows, cal = _pre_join(spark, data_dir)
-    raw_cal = J.type_calendar(read_calendar(spark, data_dir))
-    out = J.key_uniqueness(rows, raw_cal)
+    out = J.key_uniqueness(rows, cal)
     if strict:
         raise_if_any(out.filter(F.col("repeated_keys") > 0),
                      lambda rs: "repeated join keys: " + "; ".join(f"{r['side']} {list(r['examples'])}" for r in rs))

@@ -1,18 +1,23 @@
 """A "current" daily table that keeps the latest arrival per series-day, updated in place.
 
-The table is Parquet, partitioned by day and by a hash bucket of the series.
-An update touches only the (day, bucket) partitions its rows fall in: it reads
+The table is Parquet, partitioned by month and by a hash bucket of the series.
+An update touches only the (month, bucket) partitions its rows fall in: it reads
 those partitions, resolves the winner per key, stages the result and replaces
 just those partitions with a dynamic partition overwrite, one file per
-partition. A daily batch mostly inserts new days; a late row or correction
-rewrites only its own day and bucket. Replaying the same update gives the same
-table, which makes it safe as the sink of a restarted stream.
+partition. Buckets spread a busy month over many tasks and files. Replaying the
+same update gives the same table, which makes it safe as the sink of a restarted
+stream.
+
+A write that fails while partitions are being replaced leaves its staged rows in
+place, and the next update finishes that replacement first, so no stored row is
+lost. One writer at a time may update a table.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +25,10 @@ from dailycast.functions import is_fractional, parse_date, parse_number, promo_v
 from dailycast.sources.workspace import path_exists
 from dailycast.spec import SERIES_KEYS
 
-DAY_COL = "day"
+MONTH_COL = "month"
 BUCKET_COL = "bucket"
-PARTITION_COLS = (DAY_COL, BUCKET_COL)
+PARTITION_COLS = (MONTH_COL, BUCKET_COL)
+BUCKETS = 16
 CURRENT_COLUMNS = (
     "shop_id", "line_code", "date", "promo", "planned_ad_spend_pln", "orders", "visits", "revenue_pln",
     "orders_invalid", "received_at", "source_file",
@@ -62,36 +68,73 @@ def latest_per_key(rows: DataFrame, extra: tuple[str, ...] = (), series_keys: tu
     return agg.select(*series_keys, "date", *[F.col(f"v.{c}").alias(c) for c in value_cols])
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this module created in the same call."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)
+
+
+def _replace_partitions(spark: SparkSession, table_path: str, staging: str) -> None:
+    """Put the staged rows in place of the partitions they belong to."""
+    (spark.read.parquet(staging).repartition(*PARTITION_COLS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLS).parquet(table_path))
+
+
+def _finish_replacements(spark: SparkSession, table_path: str) -> None:
+    """Repeat replacements that an earlier update staged whole but did not finish.
 
+    Their folders belong to another run, so they are marked as done and left."""
+    root = f"{table_path}_staging"
+    if not path_exists(spark, root):
+        return
+    fs, hroot = _file_system(spark, root)
+    for status in fs.listStatus(hroot):
+        staging = f"{root}/{status.getPath().getName()}"
+        if status.isDirectory() and path_exists(spark, f"{staging}/_SUCCESS") and not path_exists(spark, f"{staging}.done"):
+            _replace_partitions(spark, table_path, staging)
+            fs.createNewFile(_file_system(spark, f"{staging}.done")[1])
 
-def with_partitions(df: DataFrame, buckets: int = 1, series_keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
-    """Add the storage partition columns: the day as text and a hash bucket of the series."""
+
+def with_partitions(df: DataFrame, buckets: int = BUCKETS, series_keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
+    """Add the storage partition columns: the month as text and a hash bucket of the series."""
     return df.withColumns({
-        DAY_COL: F.date_format("date", "yyyy-MM-dd"),
+        MONTH_COL: F.date_format("date", "yyyy_MM"),
         BUCKET_COL: F.pmod(F.xxhash64(*series_keys), F.lit(buckets)).cast("int"),
     })
 
 
 def upsert(spark: SparkSession, table_path: str, updates: DataFrame, updates_win: bool = False,
-           buckets: int = 1, series_keys: tuple[str, ...] = SERIES_KEYS) -> None:
+           buckets: int = BUCKETS, series_keys: tuple[str, ...] = SERIES_KEYS) -> None:
     """Merge ``updates`` (one row per key) into the table at ``table_path``.
 
     With ``updates_win`` an update always replaces the stored row (the caller
     already holds the full current value, as a streaming aggregate does);
-    otherwise the later arrival of the two wins. ``buckets`` splits each day
-    by series so a correction rewrites a fraction of its day; it must stay the
-    same for the life of a table."""
+    otherwise the later arrival of the two wins. ``buckets`` splits each month
+    by series so a correction rewrites a fraction of its month; it must stay the
+    same for the life of a table. The updates are computed once."""
+    _finish_replacements(spark, table_path)
     keys = [*series_keys, "date"]
     cols = [c for c in updates.columns if c not in PARTITION_COLS]
-    staged_updates = with_partitions(updates.select(*cols), buckets, series_keys)
-    # The touched partitions are few (days in the batch times buckets), so they are listed on the Spark driver
+    computed = with_partitions(updates.select(*cols), buckets, series_keys).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        staging = _stage(spark, table_path, computed, cols, keys, updates_win)
+    finally:
+        computed.unpersist()
+    _replace_partitions(spark, table_path, staging)
+    _delete_own(spark, staging)
+
+
+def _stage(spark: SparkSession, table_path: str, staged_updates: DataFrame, cols: list[str], keys: list[str],
+           updates_win: bool) -> str:
+    """Write the new content of every partition that the updates touch to a folder of its own; returns the folder."""
+    # The touched partitions are few (months in the batch times buckets), so they are listed on the Spark driver
     # and the read of the stored table is pruned to exactly those folders.
-    touched = [(r[DAY_COL], r[BUCKET_COL]) for r in staged_updates.select(*PARTITION_COLS).distinct().collect()]
+    touched = [(r[MONTH_COL], r[BUCKET_COL]) for r in staged_updates.select(*PARTITION_COLS).distinct().collect()]
     if path_exists(spark, table_path):
         stored_schema = spark.read.parquet(table_path).schema
         extra = [f for f in stored_schema.fields if f.name not in cols and f.name not in PARTITION_COLS]
@@ -99,10 +142,10 @@ def upsert(spark: SparkSession, table_path: str, updates: DataFrame, updates_win
             # Columns the stored table keeps but the update does not carry (a stream's version count, say).
             staged_updates = staged_updates.withColumns({f.name: F.lit(None).cast(f.dataType) for f in extra})
             cols = cols + [f.name for f in extra]
-        days = sorted({d for d, _ in touched})
-        pairs = [F.struct(F.lit(d).alias(DAY_COL), F.lit(b).alias(BUCKET_COL)) for d, b in touched]
-        stored = spark.read.parquet(table_path).filter(F.col(DAY_COL).isin(days))
-        existing = stored.filter(F.struct(F.col(DAY_COL), F.col(BUCKET_COL)).isin(*pairs))
+        months = sorted({m for m, _ in touched})
+        pairs = [F.struct(F.lit(m).alias(MONTH_COL), F.lit(b).alias(BUCKET_COL)) for m, b in touched]
+        stored = spark.read.parquet(table_path).filter(F.col(MONTH_COL).isin(months))
+        existing = stored.filter(F.struct(F.col(MONTH_COL), F.col(BUCKET_COL)).isin(*pairs))
         existing = existing.select(*cols, *PARTITION_COLS)
         both = existing.withColumn("_new", F.lit(0)).unionByName(
             staged_updates.select(*cols, *PARTITION_COLS).withColumn("_new", F.lit(1)))
@@ -113,13 +156,8 @@ def upsert(spark: SparkSession, table_path: str, updates: DataFrame, updates_win
     else:
         result = staged_updates.select(*cols, *PARTITION_COLS)
     staging = f"{table_path}_staging/{uuid.uuid4().hex}"
-    result.write.mode("overwrite").parquet(staging)
-    try:
-        staged = spark.read.parquet(staging)
-        (staged.repartition(*PARTITION_COLS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITION_COLS).parquet(table_path))
-    finally:
-        _delete_own(spark, staging)
+    result.write.parquet(staging)
+    return staging
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:

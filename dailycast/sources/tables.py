@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailycast.sources.workspace import path_exists
-from dailycast.spec import DATA_FIELDS, SERIES_KEYS
+from dailycast.sources.workspace import is_folder, path_exists
+from dailycast.spec import DATA_FIELDS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,6 +26,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def landing_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file-name pattern by which a stream finds a table's files: one file, or a folder of part files."""
+    path = table_path(data_dir, name)
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    if is_folder(spark, path):
+        return path, "*.parquet"
+    return data_dir, f"{name}.parquet"
+
+
 def uploads_as_text(df: DataFrame) -> DataFrame:
     """Daily uploads with every data field as text; other columns kept as they are."""
     cols = []
@@ -93,7 +103,3 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def series_cols(series_keys: tuple[str, ...] = SERIES_KEYS) -> list:
-    return [F.col(k) for k in series_keys]

@@ -4,7 +4,7 @@
 aggregate per (series, date) keeps the latest arrival and the number of
 versions in the checkpointed state store; every micro-batch emits only the
 keys it changed (update mode), and ``foreachBatch`` merges them into the
-current table, partitioned by day and series bucket. Late rows are never dropped, so there is no
+current table, partitioned by month and series bucket. Late rows are never dropped, so there is no
 watermark: the state is one small row per series-day. A stop and restart
 resumes from the checkpoint with no row lost or counted twice.
 
@@ -29,7 +29,7 @@ from dailycast.sources.current_table import (
     read_current,
     upsert,
 )
-from dailycast.sources.tables import read_table, uploads_as_text
+from dailycast.sources.tables import landing_files, uploads_as_text
 from dailycast.sources.workspace import workspace_path
 from dailycast.spec import SERIES_KEYS
 
@@ -96,7 +96,8 @@ def ingest_uploads(spark: SparkSession, landing_dir: str, table_path: str, check
 def stream_daily_uploads(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Ingest the uploads table as a stream into a current daily table; latest arrival per series-day wins."""
     base = run_dir or workspace_path(spark, "streams", "daily_uploads", uuid.uuid4().hex)
-    ingest_uploads(spark, data_dir, f"{base}/current", f"{base}/checkpoint", file_glob="daily_uploads.parquet")
+    landing, files = landing_files(spark, data_dir, "daily_uploads")
+    ingest_uploads(spark, landing, f"{base}/current", f"{base}/checkpoint", file_glob=files)
     return read_current(spark, f"{base}/current").select(*CURRENT_COLUMNS, "versions")
 
 
@@ -143,11 +144,6 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str, run_dir: str | N
     from dailycast.plans.forecasting import frozen_request_model
     model, median, training_max = frozen_request_model(spark, data_dir)
     base = run_dir or workspace_path(spark, "streams", "forecast_requests", uuid.uuid4().hex)
-    score_request_stream(spark, data_dir, f"{base}/scored", f"{base}/checkpoint", model, median, training_max,
-                         file_glob="forecast_requests.parquet")
+    landing, files = landing_files(spark, data_dir, "forecast_requests")
+    score_request_stream(spark, landing, f"{base}/scored", f"{base}/checkpoint", model, median, training_max, file_glob=files)
     return spark.read.parquet(f"{base}/scored")
-
-
-def stream_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads table as a batch, for comparing a stream's result with a one-shot run."""
-    return uploads_as_text(read_table(spark, data_dir, "daily_uploads"))

@@ -9,6 +9,7 @@ from dailycast.operators.checks import DataCheckError, raise_if_any
 from dailycast.operators.cleaning import LenientCleaning, StrictCleaning, dedup_counts
 from dailycast.operators.contracts import require_schema
 from dailycast.operators.joins import calendar_enrich, type_calendar, validate_calendar
+from dailycast.plans import quality
 from dailycast.spec import REQUIRED_UPLOAD_COLUMNS
 from tests.helpers import calendar, three_days, uploads
 
@@ -210,3 +211,33 @@ def test_cleaning_twice_changes_nothing(spark, cal):
     a = sorted(first.drop("orders_invalid").collect(), key=key)
     b = sorted(second.drop("orders_invalid").collect(), key=key)
     assert a == b
+
+
+def _write_inputs(tmp_path, rows, cal) -> str:
+    rows.write.parquet(str(tmp_path / "daily_uploads.parquet"))
+    cal.write.parquet(str(tmp_path / "calendar_days.parquet"))
+    return str(tmp_path)
+
+
+def test_missing_promo_texts_are_reported_as_written(spark):
+    rows = [(1, "A", "2024-01-01", p, "10", str(i)) for i, p in enumerate([None, "", " nan ", "No", "yes"])]
+    got = Q.promo_domain_check(uploads(spark, rows)).collect()
+    assert {(r["token"], r["rows"]) for r in got} == {(None, 1), ("", 1), ("nan", 1), ("no", 1)}
+
+
+def test_repeated_calendar_dates_are_listed(spark, workspace, tmp_path):
+    cal = calendar(spark, START, 60, repeat=(dt.date(2024, 1, 2),))
+    data_dir = _write_inputs(tmp_path, uploads(spark, three_days()), cal)
+    sides = {r["side"]: r for r in quality.key_uniqueness(spark, data_dir).collect()}
+    assert (sides["calendar"]["repeated_keys"], list(sides["calendar"]["examples"])) == (1, ["2024-01-02"])
+    assert (sides["fact"]["rows"], sides["fact"]["repeated_keys"]) == (3, 0)
+
+
+def test_schema_problems_are_listed_not_raised(spark, workspace, tmp_path):
+    data_dir = _write_inputs(tmp_path, uploads(spark, three_days()).limit(0), calendar(spark, START, 60).drop("is_weekend"))
+    assert [tuple(r) for r in quality.schema_contract(spark, data_dir).collect()] == [("input", "empty", None)]
+
+
+def test_cleaning_needs_no_weekend_column(spark, workspace, tmp_path):
+    data_dir = _write_inputs(tmp_path, uploads(spark, three_days()), calendar(spark, START, 60).drop("is_weekend"))
+    assert quality.schema_contract(spark, data_dir).collect() == []

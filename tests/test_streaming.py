@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from dailycast.sources import current_table
 from dailycast.sources.current_table import latest_per_key, parse_upload_rows, read_current
-from dailycast.streaming.jobs import current_state, ingest_uploads, merge_uploads_batch
+from dailycast.streaming.jobs import current_state, ingest_uploads, merge_uploads_batch, stream_daily_uploads
 from tests.helpers import uploads
 
 T0 = dt.datetime(2024, 1, 2, 6, 0)
@@ -97,3 +99,31 @@ def test_rocksdb_state_gives_the_same_table(spark, tmp_path):
             spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     got = {(r["shop_id"], str(r["date"])): (r["orders"], r["versions"]) for r in read_current(spark, str(tmp_path / "t")).collect()}
     assert got[(1, "2024-01-01")] == (90.0, 3) and len(got) == 4
+
+
+def test_no_stored_row_is_lost_when_replacing_partitions_fails(spark, tmp_path, monkeypatch):
+    data = uploads(spark, rows_with_arrivals())
+    table = str(tmp_path / "current")
+    before = {(r["shop_id"], r["date"]) for r in merge_uploads_batch(spark, table, data).collect()}
+
+    def lose_partitions(spark, table_path, staging):
+        """Stored partitions are gone, and the new files have not arrived: what a write leaves that stops halfway."""
+        monkeypatch.setattr(current_table, "_replace_partitions", replace)
+        rest = spark.read.parquet(staging).filter(F.col("shop_id") == 2)
+        rest.write.mode("overwrite").partitionBy("month", "bucket").parquet(table_path)
+        raise OSError("stopped")
+
+    replace = current_table._replace_partitions
+    monkeypatch.setattr(current_table, "_replace_partitions", lose_partitions)
+    with pytest.raises(OSError):
+        merge_uploads_batch(spark, table, data)
+    later = uploads(spark, [(3, "C", "2024-01-09", "0", "10", "5")])
+    after = {(r["shop_id"], r["date"]) for r in merge_uploads_batch(spark, table, later).collect()}
+    assert after == before | {(3, dt.date(2024, 1, 9))}
+
+
+def test_a_table_of_part_files_streams_like_one_file(spark, workspace, tmp_path):
+    data = uploads(spark, rows_with_arrivals())
+    data.repartition(3).write.parquet(str(tmp_path / "in" / "daily_uploads.parquet"))
+    got = stream_daily_uploads(spark, str(tmp_path / "in"), str(tmp_path / "run"))
+    assert got.count() == 4
