@@ -6,7 +6,7 @@ Plan shape (strict cleaner):
 2. Deduplicate with one ``groupBy`` over the canonical row. The partial
    aggregate collapses repeated copies before the shuffle, so a file loaded
    many times costs one row per map task, not one per copy.
-3. Look up each day in the calendar (broadcast only after its size is checked).
+3. Look up each day in the calendar; Spark chooses the join by its size.
 4. Count rows per series-day with a window partitioned by (series, date), so a
    series holding a third of all rows still spreads over many tasks.
 5. One aggregate per series yields every rule's violation count, the
