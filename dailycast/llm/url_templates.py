@@ -1,9 +1,9 @@
 """URL filter: fixed rules first, then path templates that turned out bad.
 
 Each host has a tree of path segments. A segment that only few of its siblings' urls share is variable (an id, a date, a
-title) and becomes the wildcard ``*``. A branch whose share of bad pages cannot be told from that of its host is merged
-with the host's other such branches. What is left are templates, each with the labelled pages below it. A template is
-rejected if the smoothed share of bad ones among them is high; its unlabelled pages are then rejected with it.
+title) and becomes the wildcard ``*``. A node at any level whose share of bad pages cannot be told from that of the pages
+beside it is merged with them. What is left are groups of templates, each with its labelled pages. A group is rejected if
+the smoothed share of bad ones among them is high; its unlabelled pages are then rejected with it.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def mentions(url: str, words: Sequence[str]) -> Column:
 
 
 def path_templates(pages: DataFrame, min_share: float = 0.02) -> DataFrame:
-    """``pages`` (host, path, bad) with ``branch`` and ``template``: the path's first segment and all of it, generalised.
+    """``pages`` (host, path, bad) with ``template``, the generalised path.
 
     A segment is kept if at least ``min_share`` of the urls with the same template before it have it, and at least two.
     """
@@ -57,28 +57,33 @@ def path_templates(pages: DataFrame, min_share: float = 0.02) -> DataFrame:
         fixed = sizes.filter("_n > 1").join(total, ["host", "template"]).filter(F.col("_n") >= min_share * F.col("_all")).select("host", "template", "_next", F.lit(True).alias("_fixed"))
         segment = F.when(F.col("_next").isNull(), "").when(F.col("_fixed"), F.concat(F.lit("/"), "_next")).otherwise("/*")
         rows = rows.join(fixed, ["host", "template", "_next"], "left").withColumn("template", F.concat("template", segment)).drop("_fixed")
-        if depth == 0:
-            rows = rows.withColumn("branch", F.col("template"))
     return rows.drop("_segments", "_next")
 
 
 def purity(templates: DataFrame, weight: float = 1.0, difference: float = 3.0) -> DataFrame:
-    """The smoothed share of bad pages, ``purity``, for each ``host``, ``branch`` and ``template``.
+    """The smoothed share of bad pages, ``purity``, for each ``host`` and ``template``.
 
-    A branch is judged with its host's others unless its share of bad pages lies more than ``difference`` standard errors
-    from theirs. ``weight`` is how many pages of average quality each template is given for a start.
+    From the deepest level up, a node of the template tree joins its parent unless its share of bad pages lies more than
+    ``difference`` standard errors from that of the parent's other pages; then it is judged alone. ``weight`` is how many
+    pages of average quality each node is given for a start.
     """
-    counts = templates.groupBy("host", "branch", "template").agg(F.count("bad").alias("n"), F.sum(F.col("bad").cast("int")).alias("bad")).fillna(0, ["bad"])
-    branch, host = Window.partitionBy("host", "branch"), Window.partitionBy("host")
-    n, bad = F.sum("n").over(branch), F.sum("bad").over(branch)
-    all_n, all_bad = F.sum("n").over(host), F.sum("bad").over(host)
-    pooled = (all_bad + 0.5) / (all_n + 1)
-    apart = F.abs(bad - n * pooled) > difference * F.sqrt(n * pooled * (1 - pooled))
-    merged = counts.withColumn("group", F.when(apart, F.concat("branch", F.lit(" "), "template")).otherwise("*"))
+    counts = templates.groupBy("host", "template").agg(F.count("bad").cast("double").alias("n"), F.count_if("bad").cast("double").alias("bad"))
+    nodes = counts.withColumn("node", F.col("template"))
+    depth = F.size(F.split("node", "/")) - 1
+    for level in range(nodes.agg(F.max(depth)).first()[0] or 0, 0, -1):
+        above = F.when(depth == level, F.regexp_replace("node", "/[^/]*$", "")).otherwise(F.col("node"))
+        nodes = nodes.withColumn("above", above)
+        around, own = Window.partitionBy("host", "above"), Window.partitionBy("host", "above", "node")
+        nodes = nodes.withColumns({"all_n": F.sum("n").over(around), "all_bad": F.sum("bad").over(around), "own_n": F.sum("n").over(own), "own_bad": F.sum("bad").over(own)})
+        pooled = (F.col("all_bad") + 0.5) / (F.col("all_n") + 1)
+        # difference of the two shares and its standard error, both times the pages of either side
+        error = F.sqrt(pooled * (1 - pooled) * F.col("own_n") * (F.col("all_n") - F.col("own_n")) * F.col("all_n"))
+        apart = F.abs(F.col("own_bad") * F.col("all_n") - F.col("all_bad") * F.col("own_n")) > difference * error
+        nodes = nodes.select("host", "template", "n", "bad", F.when(apart, F.col("node")).otherwise(F.col("above")).alias("node"))
     average = counts.agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1)).alias("average"))
-    group = Window.partitionBy("host", "group")
+    group = Window.partitionBy("host", "node")
     share = (F.sum("bad").over(group) + weight * F.col("average")) / (F.sum("n").over(group) + weight)
-    return merged.crossJoin(F.broadcast(average)).select("host", "branch", "template", share.alias("purity"))
+    return nodes.crossJoin(F.broadcast(average)).select("host", "template", share.alias("purity"))
 
 
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], threshold: float = 0.5) -> DataFrame:
@@ -92,5 +97,5 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], threshold: float =
     templates = path_templates(parsed)
     rule, says = longest_rule("host", "path", rules)
     own = F.when(F.col("purity") >= threshold, "block").otherwise("allow")
-    judged = templates.join(purity(templates), ["host", "branch", "template"], "left")
+    judged = templates.join(purity(templates), ["host", "template"], "left")
     return judged.select("page_id", "host", "path", rule.alias("rule"), F.coalesce(says, own).alias("verdict"), "template", "purity")

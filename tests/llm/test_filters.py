@@ -72,6 +72,17 @@ def test_urls_follow_rules_then_templates(spark):
     assert {got[100 + i].verdict for i in range(20)} == {"block"} and got[101].template == "/win/*"
 
 
+def verdicts(spark, sections) -> dict:
+    """Verdicts of each section's pages, for a made-up host with ``sections`` of so many pages, bad or not."""
+    rows = [(i, f"http://host.net{section}/{section.count('/')}{i}", bad) for section, (n, bad) in sections.items() for i in range(n)]
+    judged = url_templates.judge(spark.createDataFrame(rows, "page_id long, url string, bad boolean"), []).collect()
+    return {section: {r.verdict for r in judged if r.path.startswith(f"{section}/")} for section in sections}
+
+
+def test_bad_section_below_a_shared_segment_is_blocked(spark):
+    assert verdicts(spark, {"/en/news": (900, False), "/en/casino": (100, True)}) == {"/en/news": {"allow"}, "/en/casino": {"block"}}
+
+
 def test_licence_lines_are_found(spark, data_dirs):
     docs = spark.read.parquet(os.path.join(data_dirs["sf0.01"], "documents.parquet")).select("doc_id", "text")
     found = {(r.doc_id, r.family) for r in licenses.find_licenses(docs).filter("confirmed").collect()}
