@@ -1,7 +1,7 @@
 """URL filter: fixed rules first, then path templates that turned out bad.
 
-Each host has a tree of path segments. A segment that only few of its siblings' urls share is variable (an id, a date, a
-title) and becomes the wildcard ``*``. A node at any level whose share of bad pages cannot be told from that of the pages
+Each host has a tree of path segments. A segment on few pages that looks like an id, a date or one of many names is
+variable and becomes the wildcard ``*``. A node at any level whose share of bad pages cannot be told from that of the pages
 beside it is merged with them. What is left are groups of templates, each with its labelled pages. A group is rejected if
 the smoothed share of bad ones among them is high; its unlabelled pages are then rejected with it.
 """
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 #: Segments of a path that make up its template; deeper ones are left out.
 DEPTH = 3
+#: Labelled pages that tell a bad section from an even mix: all of ten are bad by chance once in a thousand times.
+ENOUGH = 10
+#: More segments than this side by side, each on a few pages, are names of things rather than sections.
+MANY = 50
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -43,18 +47,21 @@ def mentions(url: str, words: Sequence[str]) -> Column:
     return F.arrays_overlap(F.split(F.lower(url), "[^a-z0-9]+"), F.array(*map(F.lit, words)))
 
 
-def path_templates(pages: DataFrame, min_share: float = 0.02) -> DataFrame:
+def path_templates(pages: DataFrame) -> DataFrame:
     """``pages`` (host, path, bad) with ``template``, the generalised path.
 
-    A segment is kept if at least ``min_share`` of the urls with the same template before it have it, and at least two.
+    A segment is kept if ``ENOUGH`` labelled pages with the same template before it have it. With fewer it is kept if it is
+    on several pages, has no digit, and is one of at most ``MANY`` such segments there; else it is an id, a date or a name.
     """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     rows = pages.withColumns({"_segments": segments, "template": F.lit("")})
     for depth in range(DEPTH):
         rows = rows.withColumn("_next", F.get("_segments", F.lit(depth)))
-        sizes = rows.filter("_next is not null").groupBy("host", "template", "_next").agg(F.count("*").alias("_n"))
-        total = sizes.groupBy("host", "template").agg(F.sum("_n").alias("_all"))
-        fixed = sizes.filter("_n > 1").join(total, ["host", "template"]).filter(F.col("_n") >= min_share * F.col("_all")).select("host", "template", "_next", F.lit(True).alias("_fixed"))
+        sizes = rows.filter("_next is not null").groupBy("host", "template", "_next").agg(F.count("*").alias("_n"), F.count("bad").alias("_labelled"))
+        few = (F.col("_n") > 1) & (F.col("_labelled") < ENOUGH) & ~F.rlike("_next", F.lit("[0-9]"))
+        crowded = sizes.filter(few).groupBy("host", "template").count().filter(F.col("count") > MANY).select("host", "template")
+        named = sizes.filter(few).join(crowded, ["host", "template"], "left_anti")
+        fixed = sizes.filter(F.col("_labelled") >= ENOUGH).union(named).select("host", "template", "_next", F.lit(True).alias("_fixed"))
         segment = F.when(F.col("_next").isNull(), "").when(F.col("_fixed"), F.concat(F.lit("/"), "_next")).otherwise("/*")
         rows = rows.join(fixed, ["host", "template", "_next"], "left").withColumn("template", F.concat("template", segment)).drop("_fixed")
     return rows.drop("_segments", "_next")

@@ -83,6 +83,12 @@ def test_bad_section_below_a_shared_segment_is_blocked(spark):
     assert verdicts(spark, {"/en/news": (900, False), "/en/casino": (100, True)}) == {"/en/news": {"allow"}, "/en/casino": {"block"}}
 
 
+def test_bad_section_among_many_is_blocked(spark):
+    letters = "abcdefgh"
+    sections = {f"/{a}{b}": (15, a + b == "cd") for a in letters for b in letters}
+    assert verdicts(spark, sections) == {s: {"block" if s == "/cd" else "allow"} for s in sections}
+
+
 def test_licence_lines_are_found(spark, data_dirs):
     docs = spark.read.parquet(os.path.join(data_dirs["sf0.01"], "documents.parquet")).select("doc_id", "text")
     found = {(r.doc_id, r.family) for r in licenses.find_licenses(docs).filter("confirmed").collect()}
