@@ -8,13 +8,14 @@ the smoothed share of bad ones among them is high; its unlabelled pages are then
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Segments of a path that make up its template; deeper ones are left out.
-DEPTH = 3
+from dailycast.sources.workspace import ensure_checkpoint_dir
+
 #: Labelled pages that tell a bad section from an even mix: all of ten are bad by chance once in a thousand times.
 ENOUGH = 10
 #: More segments than this side by side, each on a few pages, are names of things rather than sections.
@@ -52,19 +53,26 @@ def path_templates(pages: DataFrame) -> DataFrame:
 
     A segment is kept if ``ENOUGH`` labelled pages with the same template before it have it. With fewer it is kept if it is
     on several pages, has no digit, and is one of at most ``MANY`` such segments there; else it is an id, a date or a name.
+    Templates end at the level that fewer than ``ENOUGH`` labelled pages of any host reach.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    rows = pages.withColumns({"_segments": segments, "template": F.lit("")})
-    for depth in range(DEPTH):
-        rows = rows.withColumn("_next", F.get("_segments", F.lit(depth)))
-        sizes = rows.filter("_next is not null").groupBy("host", "template", "_next").agg(F.count("*").alias("_n"), F.count("bad").alias("_labelled"))
+    lengths = pages.filter("bad is not null").groupBy("host", F.size(segments).alias("length")).count()
+    reached = lengths.withColumn("n", F.sum("count").over(Window.partitionBy("host").orderBy(F.desc("length"))))
+    levels = reached.filter(F.col("n") >= ENOUGH).agg(F.max("length")).first()[0] or 0
+    ended, rows = [], pages.withColumn("template", F.lit(""))
+    for depth in range(levels):
+        rows = rows.withColumn("_next", F.get(segments, F.lit(depth)))
+        ended.append(rows.filter("_next is null").drop("_next"))
+        rows = rows.filter("_next is not null")
+        sizes = rows.groupBy("host", "template", "_next").agg(F.count("*").alias("_n"), F.count("bad").alias("_labelled"))
         few = (F.col("_n") > 1) & (F.col("_labelled") < ENOUGH) & ~F.rlike("_next", F.lit("[0-9]"))
         crowded = sizes.filter(few).groupBy("host", "template").count().filter(F.col("count") > MANY).select("host", "template")
         named = sizes.filter(few).join(crowded, ["host", "template"], "left_anti")
         fixed = sizes.filter(F.col("_labelled") >= ENOUGH).union(named).select("host", "template", "_next", F.lit(True).alias("_fixed"))
-        segment = F.when(F.col("_next").isNull(), "").when(F.col("_fixed"), F.concat(F.lit("/"), "_next")).otherwise("/*")
-        rows = rows.join(fixed, ["host", "template", "_next"], "left").withColumn("template", F.concat("template", segment)).drop("_fixed")
-    return rows.drop("_segments", "_next")
+        segment = F.when(F.col("_fixed"), F.concat(F.lit("/"), "_next")).otherwise("/*")
+        rows = rows.join(fixed, ["host", "template", "_next"], "left").withColumn("template", F.concat("template", segment)).drop("_fixed", "_next").checkpoint()
+    return functools.reduce(DataFrame.unionByName, ended, rows)
 
 
 def purity(templates: DataFrame, weight: float = 1.0, difference: float = 3.0) -> DataFrame:

@@ -89,6 +89,11 @@ def test_bad_section_among_many_is_blocked(spark):
     assert verdicts(spark, sections) == {s: {"block" if s == "/cd" else "allow"} for s in sections}
 
 
+def test_bad_section_deep_in_a_path_is_blocked(spark):
+    got = verdicts(spark, {"/en/shop/items/all/books": (60, False), "/en/shop/items/all/casino": (40, True)})
+    assert got == {"/en/shop/items/all/books": {"allow"}, "/en/shop/items/all/casino": {"block"}}
+
+
 def test_licence_lines_are_found(spark, data_dirs):
     docs = spark.read.parquet(os.path.join(data_dirs["sf0.01"], "documents.parquet")).select("doc_id", "text")
     found = {(r.doc_id, r.family) for r in licenses.find_licenses(docs).filter("confirmed").collect()}
