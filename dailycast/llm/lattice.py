@@ -84,7 +84,7 @@ def usable(vector: str) -> F.Column:
 def _hash(lattice: Lattice):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for size, rows in _by_length(batch):
+            for size, rows in by_length(batch):
                 unit = unit_vectors(rows.column("vector"))
                 nodes, labels = rows.column("node").to_numpy(), rows.column("label").to_numpy()
                 salt = mix(labels.astype(np.uint64) * np.uint64(31) + np.uint64(size)).astype(np.int64)
@@ -100,7 +100,7 @@ def _hash(lattice: Lattice):
     return run
 
 
-def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+def by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
     lengths = batch.column("vector").value_lengths().to_numpy(zero_copy_only=False)
     for size in np.unique(lengths).tolist():
         yield size, batch.filter(pa.array(lengths == size))
@@ -109,7 +109,7 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
 def _compare(lattice: Lattice, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "meet"):
-            for _, rows in _by_length(group.combine_chunks().to_batches()[0]):
+            for _, rows in by_length(group.combine_chunks().to_batches()[0]):
                 unit = unit_vectors(rows.column("vector"))
                 nodes, meet, side, home, table = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("node", "meet", "side", "home", "table"))
                 every = [lattice.cells(unit, t) for t in range(int(table.max()))]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dailycast.llm.lattice import usable
+from dailycast.llm.lattice import by_length, usable
 from dailycast.llm.links import whole_groups
 
 #: Vectors and queries that are compared as a block.
@@ -130,32 +130,31 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, max_
     ``vectors`` and ``queries`` have ``vec_id`` and ``embedding``. Each query gets the ``k`` nearest vectors found, without
     those of its own id; ties go to the smaller id. The partitions are learned from about ``max_sample`` vectors; every
     vector is placed and searched. Vectors that are null, of zero length, or hold null or non-finite components take no
-    part; nor do null ids, or vectors whose length differs from that of the smallest id.
+    part; nor do null ids. Vectors of each length are searched on their own.
     """
     ready = vectors.filter(F.col("vec_id").isNotNull() & usable("embedding")).select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
-    total, width = ready.agg(F.count("*"), F.min_by(F.size("vector"), "vec_id")).first()
-    width = width or 0
-    ready = ready.filter(F.size("vector") == width)
-    share = min(1.0, max_sample / max(1, total))
+    share = min(1.0, max_sample / max(1, ready.count()))
     sample = ready.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) < F.lit(share * 1_000_003))
-    sampled = np.array([r[0] for r in sample.select("vector").collect()], np.float64).reshape(-1, width)
-    parts = max(1, min(max_parts, len(sampled) // 256))
-    found = learn_partitions(sampled, parts, k, recall)
+    sampled: dict[int, list] = {}
+    for (vector,) in sample.select("vector").collect():
+        sampled.setdefault(len(vector), []).append(vector)
+    found = {width: learn_partitions(np.array(rows, np.float64), max(1, min(max_parts, len(rows) // 256)), k, recall) for width, rows in sampled.items()}
 
-    def route(visits: int):
+    def route(asks: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                if batch.num_rows:
-                    cells = found.ranked(_matrix(batch.column("vector")))[:, :visits]
-                    row = pa.array(np.repeat(np.arange(batch.num_rows), cells.shape[1]))
-                    yield pa.record_batch([pa.array(cells.ravel().astype(np.int32)), *(c.take(row) for c in batch.columns)], ["cell", "vec_id", "vector"])
+                for width, rows in by_length(batch):
+                    # vectors of a length that the sample lacks are few, and make up one part
+                    cells = found[width].ranked(_matrix(rows.column("vector")))[:, : found[width].visits if asks else 1] if width in found else np.zeros((rows.num_rows, 1), np.int64)
+                    row = pa.array(np.repeat(np.arange(rows.num_rows), cells.shape[1]))
+                    yield pa.record_batch([pa.array(cells.ravel() + width * max_parts), *(rows.column(c).take(row) for c in ("vec_id", "vector"))], ["cell", "vec_id", "vector"])
 
         return run
 
-    schema = "cell int, vec_id long, vector array<double>"
+    schema = "cell long, vec_id long, vector array<double>"
     wanted = queries.filter(F.col("vec_id").isNotNull() & usable("embedding")).select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
-    asked = wanted.filter(F.size("vector") == width).dropDuplicates(["vec_id"]).mapInArrow(route(found.visits), schema)
-    placed = ready.mapInArrow(route(1), schema)
+    asked = wanted.dropDuplicates(["vec_id"]).mapInArrow(route(True), schema)
+    placed = ready.mapInArrow(route(False), schema)
     # a part of any size is searched in blocks of vectors and of queries
     blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("v")).join(
         asked.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("q")), "cell")

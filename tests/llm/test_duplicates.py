@@ -107,3 +107,13 @@ def test_learned_partitions_find_nine_of_ten_neighbours(spark):
         distance = ((x - x[q]) ** 2).sum(axis=1)
         hits += len({r.vec_id for r in got if r.query_id == q} & set(np.argsort(distance)[1:11].tolist()))
     assert hits >= 0.9 * 400
+
+
+def test_vectors_of_each_length_are_searched_on_their_own(spark):
+    x = np.random.default_rng(9).normal(size=(60, 8))
+    rows = [(i, v.tolist()[: 8 if i > 2 else 5], 0) for i, v in enumerate(x)]  # the first three are cut short for the test
+    vectors = _vectors(spark, rows)
+    got = nearest_neighbours(vectors, vectors.filter("vec_id in (0, 30)")).collect()
+    distance = ((x[3:] - x[30]) ** 2).sum(axis=1)
+    assert {r.vec_id for r in got if r.query_id == 0} == {1, 2}
+    assert {r.vec_id for r in got if r.query_id == 30} == set((np.argsort(distance)[1:11] + 3).tolist())
