@@ -42,11 +42,11 @@ _LETTERS[0x80:] = _OTHER
 _NO_WORD = np.array([not (chr(b).isalnum() and b < 0x80 or b >= 0x80) for b in range(256)])
 
 _DISGUISED = re.compile(
-    rb"(?<![^\s])[a-z0-9@$!](?:[ .*_-][a-z0-9@$!]){2,}(?![^\s.,])"  # single characters with gaps
+    rb"(?<![^\s\"'(\[])(?<![a-z]')[a-z0-9@$!](?:[ .*_-][a-z0-9@$!]){2,}(?![a-z0-9@$\x80-\xff])"  # single characters with gaps
     rb"|[a-z][0-9@$!|+(]+[a-z]"  # signs between letters
-    rb"|(?<![^\s])[0-9@$]+[a-z]"  # signs before a letter
-    rb"|[a-z][0-9@$]{1,2}(?![^\s.,])"  # one or two signs after a letter
-    rb"|([a-z])\1\1"  # a letter three times
+    rb"|(?<![^\s\"'(\[])[0-9@$]+[a-z]"  # signs before a letter
+    rb"|[a-z][0-9@$]{1,2}(?![^\s.,;:?!\"')\]])"  # one or two signs after a letter
+    rb"|([a-z])\1"  # a letter written again
 )
 _WHITE = re.compile(rb"\s")
 
@@ -100,7 +100,10 @@ def restore(span: str, model: np.ndarray) -> str:
 
 
 def disguised(text: bytes) -> list[str]:
-    """Spans of a lower-case text that look like disguised words."""
+    """Spans of a lower-case text that look like disguised words.
+
+    Where a sign at the edge can be a letter or punctuation, as in ``1d10t!``, the span is there with and without it.
+    """
     out, done = [], 0
     for match in _DISGUISED.finditer(text):
         start, end = match.span()
@@ -110,7 +113,9 @@ def disguised(text: bytes) -> list[str]:
             start -= 1
         edge = _WHITE.search(text, end)
         done = edge.start() if edge else len(text)
-        out.append(text[start:done].decode("utf-8", "replace").strip(".,;:?\"'"))
+        span = text[start:done].decode("utf-8", "replace").strip(".,;:?\"'")
+        bare = span.strip(".,;:?\"'!()[]|+ ")
+        out += [span] if bare == span else [span, bare]
     return out
 
 

@@ -17,6 +17,8 @@ def test_disguised_words_are_restored():
     for text, word in (("1d10t", "idiot"), ("i d i o t", "idiot"), ("i.d.i.o.t", "idiot"), ("idiooooot", "idiot"), ("$cum", "scum")):
         spans = toxicity.disguised(f"so {text} it is".encode())
         assert [toxicity.restore(s, model) for s in spans] == [word]
+    for text, word in (("idiiot", "idiot"), ("i d i o t!", "idiot"), ("i d i o t?", "idiot"), ('"i d i o t"', "idiot"), ("1d10t!", "idiot"), ("($cum)", "scum")):
+        assert word in [toxicity.restore(s, model) for s in toxicity.disguised(f"so {text} it is".encode())]
     assert toxicity.disguised(b"plain words, ended*** here$$$ and 2024") == []
 
 
