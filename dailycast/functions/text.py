@@ -14,11 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal text: optional sign, digits with an optional fraction or a leading
-# point, optional exponent. Applied after outer white space is stripped.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# point, optional exponent. Applied after outer white space is stripped. The
+# end is \z, as $ also matches before a final line separator such as U+2028.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Four-digit year, one- or two-digit month and day, '-' separated, nothing else.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 DATE_FORMAT = "yyyy-M-d"
 
 # White space stripped from both ends of a value: space, tab, newline, vertical tab, form feed, carriage return.
@@ -67,7 +68,7 @@ def is_non_numeric_text_sql(col: str, tokens: tuple[str, ...] = MISSING_TOKENS)
 
 
 def parse_number_sql(col: str, tokens: tuple[str, ...] = MISSING_TOKENS) -> str:
-    return f"CASE WHEN {is_number_text_sql(col, tokens)} THEN CAST({strip_ws_sql(col)} AS DOUBLE) END"
+    return f"CASE WHEN {is_number_text_sql(col, tokens)} THEN TRY_CAST({strip_ws_sql(col)} AS DOUBLE) END"
 
 
 def parse_date_sql(col: str) -> str:

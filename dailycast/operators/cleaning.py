@@ -78,7 +78,7 @@ def canonicalize(uploads: DataFrame, series_keys: tuple[str, ...] = SERIES_KEYS,
     cols: list[Column] = [F.col(k) for k in (*series_keys, "date_key", "promo_key", *keep)]
     for f in NUMERIC_FIELDS:
         missing, number = F.col(f"{f}__m"), F.col(f"{f}__n")
-        cols.append(F.when(~missing & number, F.col(f"{f}__s").cast("double")).alias(num_col(f)))
+        cols.append(F.when(~missing & number, F.col(f"{f}__s").try_cast("double")).alias(num_col(f)))
         cols.append(F.when(~missing & ~number, F.col(f)).alias(txt_col(f)))
     return tested.select(*cols)
 
@@ -249,7 +249,7 @@ def dedup_counts(uploads: DataFrame, series_keys: tuple[str, ...] = SERIES_KEYS)
 # Lenient cleaner
 # ---------------------------------------------------------------------------
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 @dataclass

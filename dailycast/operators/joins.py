@@ -13,7 +13,7 @@ from dailycast.functions import parse_date, strip_ws
 from dailycast.operators.checks import DataCheckError, raise_if_any
 from dailycast.spec import SERIES_KEYS
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _int_text(col: str):

@@ -86,7 +86,8 @@ def test_minus_zero_budget_is_not_negative(spark, cal):
 
 
 @pytest.mark.parametrize("column,text", [("planned_ad_spend_pln", "brak"), ("planned_ad_spend_pln", "1 200,50"),
-                                         ("orders", "1d"), ("orders", "twelve"), ("orders", "NULL")])
+                                         ("orders", "1d"), ("orders", "twelve"), ("orders", "NULL"),
+                                         ("orders", "12\u2028"), ("planned_ad_spend_pln", "12\x85")])
 def test_text_in_numeric_columns_is_named(spark, cal, column, text):
     rows = three_days(middle_budget=text) if column == "planned_ad_spend_pln" else three_days(middle_orders=text)
     out = Q.numeric_text_check(uploads(spark, rows)).collect()

@@ -10,6 +10,8 @@ from dailycast.operators import reports as R
 from dailycast.operators import scoring as SC
 from dailycast.operators.checks import DataCheckError
 from dailycast.operators.splits import audit_split_ranges
+from dailycast.sources.current_table import parse_upload_rows
+from tests.helpers import uploads
 
 DAILY = ("shop_id bigint, line_code string, date date, promo int, planned_ad_spend_pln double, orders double, "
          "day_of_week int, split string, orders_invalid int")
@@ -137,3 +139,12 @@ def test_request_checks_reject_in_order(spark):
     assert flags[6]["imputed"] and not flags[6]["rejected"]
     assert flags[1]["extrapolated"] and not flags[8]["extrapolated"] and flags[8]["budget"] == 0.0
     assert flags[4]["unparsable"] and flags[5]["rejected"]
+
+
+@pytest.mark.parametrize("separator", ["\u2028", "\x85"])
+def test_a_number_before_a_line_separator_is_text(spark, separator):
+    rows = [(1, "2026-01-05", "1", f"12{separator}"), (2, "2026-01-05", "1", "12\n")]
+    df = spark.createDataFrame(rows, "request_id bigint, date string, promo string, planned_ad_spend_pln string")
+    assert {r["request_id"]: r["reason"] for r in SC.request_checks(df).collect()} == {1: "bad_budget", 2: None}
+    parsed = parse_upload_rows(uploads(spark, [(1, "A", "2024-01-01", "0", f"12{separator}", f"7{separator}")])).first()
+    assert parsed["orders"] is None and parsed["planned_ad_spend_pln"] is None
