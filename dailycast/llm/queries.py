@@ -60,21 +60,27 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
-def select_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def select_quality(docs: DataFrame, labels: DataFrame, max_wanted: int = 20_000) -> DataFrame:
     """``docs`` with ``log_weight`` and ``selected``: as many as weigh no less than nearly all documents of good quality.
 
-    Without any such document, all are selected. Rows that tie with the last one drawn are selected too.
+    About ``max_wanted`` of the labels (doc_id, quality) with quality 1 tell what is wanted, chosen by a hash of their id. If no
+    document has such a label, all are selected. Rows that tie with the last one drawn are selected too. Null and empty texts
+    weigh 0. Repeated rows share one fate. Columns that ``docs`` has under the two names are replaced; all others stay.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    good = labels.filter("quality = 1").select("doc_id").distinct()
-    ratios = resampling.log_ratios(docs, docs.select("doc_id", "text").join(good, "doc_id"))
-    weighed = resampling.weigh(docs, ratios).withColumn("draw_key", resampling.draw_key())
-    keys = weighed.select("doc_id", "log_weight", "draw_key").checkpoint()
-    least = keys.join(good, "doc_id").agg(F.percentile_approx("log_weight", LIGHT_SHARE, 10_000)).first()[0]
+    good = labels.filter("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    share = min(1.0, max_wanted / max(1, good.count()))
+    chosen = good.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.lit(share * 1_000_003)).withColumn("wanted", F.lit(True))
+    # the hash bounds the chosen labels, so each executor gets them and no text is shuffled
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    ratios = resampling.log_ratios(marked)
+    keys = resampling.weigh(marked, ratios).select("wanted", "log_weight", resampling.draw_key().alias("key")).checkpoint()
+    least = keys.filter("wanted").agg(F.percentile_approx("log_weight", LIGHT_SHARE, 10_000)).first()[0]
+    weighed = resampling.weigh(docs, ratios)
     if least is None:
-        return weighed.withColumn("selected", F.lit(True)).drop("draw_key")
+        return weighed.withColumn("selected", F.lit(True))
     size = keys.filter(F.col("log_weight") >= least).count()
-    return weighed.withColumn("selected", F.col("draw_key") >= resampling.kth_largest(keys, "draw_key", size)).drop("draw_key")
+    return weighed.withColumn("selected", resampling.draw_key() >= resampling.kth_largest(keys, "key", size))
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,25 +41,28 @@ def ngram_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(CELLS, np.int64)
+    total = np.zeros((2, CELLS), np.int64)
     for batch in batches:
         for chunk in chunks(batch, "text", 1 << 20):
-            total += np.bincount(ngram_cells(chunk.column("text"))[0], minlength=CELLS)
-    used = np.flatnonzero(total)
-    yield pa.record_batch([pa.array(used.astype(np.int32)), pa.array(total[used])], ["cell", "n"])
+            cells, counts = ngram_cells(chunk.column("text"))
+            good = np.repeat(chunk.column("wanted").fill_null(False).to_numpy(zero_copy_only=False), counts)
+            total += [np.bincount(cells, minlength=CELLS), np.bincount(cells[good], minlength=CELLS)]
+    used = np.flatnonzero(total[0])
+    yield pa.record_batch([pa.array(used.astype(np.int32)), *(pa.array(n[used]) for n in total)], ["cell", "n", "good"])
 
 
 def ngram_counts(texts: DataFrame) -> np.ndarray:
-    """How often the n-grams of all texts fall into each cell."""
-    counts = np.zeros(CELLS)
-    for cell, n in texts.select("text").mapInArrow(_count, "cell int, n long").groupBy("cell").agg(F.sum("n")).collect():
-        counts[cell] = n
+    """How often n-grams fall into each cell: those of all texts, and those of the texts marked ``wanted``."""
+    found = texts.select("text", "wanted").mapInArrow(_count, "cell int, n long, good long")
+    counts = np.zeros((2, CELLS))
+    for cell, n, good in found.groupBy("cell").agg(F.sum("n"), F.sum("good")).collect():
+        counts[:, cell] = n, good
     return counts
 
 
-def log_ratios(raw: DataFrame, wanted: DataFrame) -> np.ndarray:
-    """Log ratio of each cell's share in the ``wanted`` texts to its share in the ``raw`` ones."""
-    every, good = ngram_counts(raw), ngram_counts(wanted)
+def log_ratios(texts: DataFrame) -> np.ndarray:
+    """Log ratio of each cell's share in the texts marked ``wanted`` to its share in all texts, from one pass over them."""
+    every, good = ngram_counts(texts)
     # the corpus serves as the prior of the wanted model, worth one n-gram a cell
     share = (every + 1 / CELLS) / (every.sum() + 1)
     return np.log((good + CELLS * share) / (good.sum() + CELLS)) - np.log(share)

@@ -74,29 +74,37 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(backed)
 
 
-def restore(span: str, model: np.ndarray) -> str:
-    """The most likely word behind a disguised one."""
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    previous = ""
-    runs = [len(run) for run in (list(same) for _, same in itertools.groupby(span)) for _ in run]
-    for sign, run in zip(span, runs, strict=True):
-        new: dict[tuple[int, int], tuple[float, str]] = {}
-
-        def offer(state: tuple[int, int], cost: float, word: str) -> None:
-            if state not in new or cost < new[state][0]:
-                new[state] = (cost, word)
+def restore(span: str, model: np.ndarray | list) -> str:
+    """The most likely word behind a disguised one, by a letter model (nested lists are read fastest).
 
+    Each state keeps its letters as a chain of links to the letter before, so time and memory grow with the length alone.
+    """
+    best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
+    previous = ""
+    for sign, same in itertools.groupby(span):
+        run = len(list(same))
         readings = [(sign, 0.0)] if sign.isalpha() else [(x, SIGN_COST) for x in LOOK_ALIKES.get(sign, "")]
-        for (a, b), (cost, word) in best.items():
-            for letter, extra in readings:
-                code = ord(letter) - 96 if "a" <= letter <= "z" else _OTHER
-                offer((b, code), cost + extra - model[a, b, code], word + letter)
-            if not readings:
-                offer((a, b), cost + GAP_COST, word)
-            elif sign == previous:
-                offer((a, b), cost + (REPEAT_COST if run > 2 else DOUBLE_COST), word)
-        best, previous = new, sign if readings else previous
-    return min(((cost - model[a, b, 0], word) for (a, b), (cost, word) in best.items()))[1]
+        coded = [(x, ord(x) - 96 if "a" <= x <= "z" else _OTHER, extra) for x, extra in readings]
+        dropped = REPEAT_COST if run > 2 else DOUBLE_COST
+        for _ in range(run):
+            new: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (cost, word) in best.items():
+                for letter, code, extra in coded:
+                    total = cost + extra - model[a][b][code]
+                    if (b, code) not in new or total < new[b, code][0]:
+                        new[b, code] = (total, (letter, word))
+                if coded and sign != previous:
+                    continue
+                total = cost + (dropped if coded else GAP_COST)
+                if (a, b) not in new or total < new[a, b][0]:
+                    new[a, b] = (total, word)
+            best, previous = new, sign if coded else previous
+    link = min(((cost - model[a][b][0], i, word) for i, ((a, b), (cost, word)) in enumerate(best.items())))[2]
+    letters = []
+    while link is not None:
+        letter, link = link
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def disguised(text: bytes) -> list[str]:
@@ -170,17 +178,20 @@ def fit(docs: DataFrame, labels: DataFrame, texts: DataFrame | None = None, max_
 
     The letter model counts the texts of ``texts``, by default all of ``docs``. About ``max_labelled`` labels are used, chosen
     by a hash of their id. A word counts if it is at least ``min_ratio`` times as frequent in toxic texts as in others, and
-    more so than chance explains for any word. Equal texts count once.
+    more so than chance explains for any word. Equal texts count once. The words that count are gathered whole; the labelled
+    texts bound their number.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     letters = letter_model(docs if texts is None else texts)
     labels = labels.filter("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, max_labelled / max(1, labels.count()))
     chosen_labels = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.lit(share * 1_000_003))
-    sample = docs.select("doc_id", "text").join(chosen_labels, "doc_id").select("toxic", "text", F.xxhash64("text").alias("key"))
+    # the hash bounds the chosen labels, so each executor gets them and no text is shuffled
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen_labels.distinct()), "doc_id").select("toxic", "text", F.xxhash64("text").alias("key"))
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = functools.lru_cache(1 << 16)(lambda span: restore(span, letters))
+        table = letters.tolist()
+        known = functools.lru_cache(1 << 16)(lambda span: restore(span, table))
         for batch in batches:
             for chunk in chunks(batch, "text"):
                 words, text = words_of(chunk.column("text"), letters, known)
@@ -199,7 +210,7 @@ def fit(docs: DataFrame, labels: DataFrame, texts: DataFrame | None = None, max_
     evidence = p * F.log(F.greatest(p, F.lit(1e-9)) / ((p + n) * base)) + n * F.log(F.greatest(n, F.lit(1e-9)) / ((p + n) * (1 - base)))
     strong = counts.filter("p >= 3").withColumns({"weight": weight, "evidence": evidence})
     distinct = math.log(max(2, 20 * (toxic + clean)))
-    chosen = strong.filter((F.col("weight") >= math.log(min_ratio)) & (F.col("evidence") >= distinct)).orderBy(F.desc("evidence"), "word").limit(10_000).select("word", "weight").checkpoint()
+    chosen = strong.filter((F.col("weight") >= math.log(min_ratio)) & (F.col("evidence") >= distinct)).select("word", "weight").checkpoint()
     sums = words_in.join(chosen, "word").groupBy("key", "toxic").agg(F.round(F.sum("weight"), 1).alias("x"))
     table = np.array(sums.groupBy("x").agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).collect(), float).reshape(-1, 3)
     silent = [0.0, toxic - table[:, 1].sum(), clean - table[:, 2].sum()]
@@ -216,7 +227,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = functools.lru_cache(1 << 16)(lambda span: restore(span, model.letters))
+        table = model.letters.tolist()
+        known = functools.lru_cache(1 << 16)(lambda span: restore(span, table))
         for batch in batches:
             for chunk in chunks(batch, "text"):
                 words, text = words_of(chunk.column("text"), model.letters, known)

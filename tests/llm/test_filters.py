@@ -1,5 +1,7 @@
 import os
 import random
+import time
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -38,6 +40,13 @@ def test_scoring_takes_odd_texts(spark):
     assert toxicity.score(docs.limit(0), model).count() == 0
 
 
+def test_long_unspaced_texts_are_restored_in_time():
+    model = np.full((28, 28, 28), np.log(0.02)).tolist()
+    started = time.perf_counter()
+    assert len(toxicity.restore("ab1" * 350_000, model)) == 1_050_000
+    assert time.perf_counter() - started < 30
+
+
 def test_kth_largest_equals_sorting(spark):
     rng = random.Random(9)
     values = [rng.choice([0.0, 1.5, rng.gauss(0, 100)]) for _ in range(25_000)]
@@ -62,6 +71,28 @@ def test_quality_draw_keeps_good_and_drops_bad_texts(spark):
     assert queries.select_quality(docs.limit(0), labels).count() == 0
 
 
+def test_weights_equal_a_plain_count(spark):
+    texts = {1: "the river was calm", 2: "the river was wide", 3: "xx yy zz xx yy", 4: None, 5: "", 6: "abc", 7: "łódź łódź"}
+    wanted = {1, 7}
+
+    def cells(text: str | None) -> list[int]:
+        raw = (text or "").encode()
+        return [(int.from_bytes(raw[i : i + 4], "little") * 0x9E3779B1 % 2**32) >> 17 for i in range(len(raw) - 3)]
+
+    every = Counter(c for text in texts.values() for c in cells(text))
+    good = Counter(c for i in wanted for c in cells(texts[i]))
+    n, m, size = every.total(), good.total(), resampling.CELLS
+    share = {c: (every[c] + 1 / size) / (n + 1) for c in every}
+    ratio = {c: np.log((good[c] + size * share[c]) / (m + size) / share[c]) for c in every}
+
+    docs = spark.createDataFrame([(i, t, True, "kept") for i, t in texts.items()], "doc_id long, text string, selected boolean, draw_key string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (7, 1), (3, 0), (2, None), (None, 1)], "doc_id long, quality int")
+    got = {r.doc_id: r for r in queries.select_quality(docs, labels).collect()}
+    assert len(got) == len(texts) and {r.draw_key for r in got.values()} == {"kept"}
+    for i, text in texts.items():
+        assert abs(got[i].log_weight - sum(ratio[c] for c in cells(text))) < 1e-9
+
+
 def test_urls_follow_rules_then_templates(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/"), ("allow", "com/fr/")]
     urls = ["http://A.Example.ORG/es/1?x", "https://b.org/x", "http://c.com/fr/1", "http://corg/fr/2", "no url", None, "http://d.org", "http://d.net?u=http://e.org/"]
