@@ -13,15 +13,13 @@ import pyarrow as pa
 
 #: Text handled at a time, in bytes; working memory is a small multiple of it.
 CHUNK_BYTES = 4 << 20
-#: Text hashed at a time, in bytes, so that the arrays of one step stay in the processor's cache.
-HASH_BYTES = 1 << 16
+#: Spans hashed at a time, so that the arrays of one step stay in the processor's cache.
+HASHED_SPANS = 1 << 13
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -77,28 +75,34 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes; spans are in order and do not overlap."""
+    """A 64-bit hash of each span of the data.
+
+    Every eight bytes of a span are mixed with their place in it before they are added up, so that no pattern of letters makes
+    different spans cancel out.
+    """
+    begin, size = starts * data.itemsize, (ends - starts) * data.itemsize
+    padded = np.zeros(data.nbytes + 8, np.uint8)
+    padded[: data.nbytes] = np.ascontiguousarray(data).view(np.uint8)
+    eights = np.ndarray(data.nbytes + 1, "<u8", padded, strides=(1,))
+
+    def blocks(at: np.ndarray, left: np.ndarray, place: np.ndarray) -> np.ndarray:
+        unused = np.uint64(8) * np.maximum(0, 8 - left).astype(np.uint64)
+        return mix((eights[at] << unused) + (place.astype(np.uint64) + np.uint64(1)) * _STEP)
+
     out = np.empty(len(starts), np.uint64)
-    at = 0
-    while at < len(starts):
-        base = int(starts[at])
-        stop = max(at + 1, int(np.searchsorted(ends, base + HASH_BYTES, "right")))
-        piece = data[base : int(ends[stop - 1])]
-        while len(_powers[0]) < len(piece) + 1:
-            size = max(len(piece) + 1, HASH_BYTES + 1)
-            for k, factor in enumerate((_BASE, _BASE_INVERSE)):
-                steps = np.full(size, factor)
-                steps[0] = 1
-                _powers[k] = np.cumprod(steps)
-        codes = piece.astype(np.uint64)
-        codes += np.uint64(1)
-        codes *= _powers[0][: len(piece)]
-        sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(codes, out=sums[1:])
-        a, b = starts[at:stop] - base, ends[at:stop] - base
-        out[at:stop] = (sums[b] - sums[a]) * _powers[1][a]
-        at = stop
-    return mix(out)
+    for a in range(0, len(starts), HASHED_SPANS):
+        b = a + HASHED_SPANS
+        out[a:b] = blocks(begin[a:b], np.maximum(size[a:b], 1), np.zeros(1))
+    long = np.flatnonzero(size > 8)
+    if len(long):
+        more = (size[long] - 1) >> 3
+        place = ragged(np.ones(len(long), np.int64), more)
+        of = np.repeat(long, more)
+        out[long] += np.add.reduceat(blocks(begin[of] + 8 * place, size[of] - 8 * place, place), np.cumsum(more) - more)
+    out += size.astype(np.uint64) * _STEP
+    for a in range(0, len(out), HASHED_SPANS):
+        out[a : a + HASHED_SPANS] = mix(out[a : a + HASHED_SPANS])
+    return out
 
 
 def sequence_hashes(words: np.ndarray, length: int, seed: int = 0) -> np.ndarray:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from dailycast.llm import bpe, packing
+from dailycast.llm import bpe, packing, passages
 from dailycast.llm.text import buffer_of, sequence_hashes, sequence_mask, span_hashes, word_bounds
 
 
@@ -56,6 +56,23 @@ def test_long_unsplit_texts_are_joined_exactly(coder, library):
         assert ids[bounds[i] : bounds[i + 1]].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def opposite_words() -> tuple[str, str]:
+    """The Thue-Morse word of 4,096 letters and its complement, which polynomial hashes modulo a power of two confuse."""
+    word, swap = "a", str.maketrans("ab", "ba")
+    while len(word) < 4096:
+        word += word.translate(swap)
+    return word, word.translate(swap)
+
+
+def test_words_that_confuse_polynomial_hashes_differ(coder, library, spark):
+    words = opposite_words()
+    ids, bounds = coder.encode(list(words))
+    for i, word in enumerate(words):
+        assert ids[bounds[i] : bounds[i + 1]].tolist() == library.encode(word, add_special_tokens=False).ids
+    docs = spark.createDataFrame([(i, " ".join(["the"] * 3 + [word] + ["end"] * 3)) for i, word in enumerate(words)], "doc_id long, text string")
+    assert [r.n_removed for r in passages.remove_repeated_passages(docs, window=5).collect()] == [0, 0]
+
+
 def test_encode_and_decode_as_tables(spark):
     docs = spark.createDataFrame([(1, "Hello there"), (1, "Hello there"), (None, ""), (2, None)], "doc_id long, text string")
     coded = bpe.encode(docs)
