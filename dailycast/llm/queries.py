@@ -5,10 +5,10 @@ Every query takes ``(spark, data_dir)`` and covers all rows and whole texts of i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailycast.llm import bpe, lattice, licenses, neighbours, ngram_join, packing, passages, resampling, toxicity, url_templates
+from dailycast.llm import bpe, lattice, licenses, merkle, neighbours, ngram_join, packing, passages, resampling, toxicity, url_templates
 from dailycast.sources.workspace import ensure_checkpoint_dir
 
 #: Hosts and paths that are always allowed or blocked.
@@ -114,3 +114,22 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def audited_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all documents, and whether each still proves to belong to it when a seventh of them was altered.
+
+    Altered documents are those whose id has a checksum that 7 divides: their ``n_chars`` is one more than in the manifest.
+    """
+    docs = _table(spark, data_dir, "documents")
+
+    def digest(n_chars: Column) -> Column:
+        return merkle.digest_of(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    original = digest(F.col("n_chars"))
+    leaves = docs.select("doc_id", "lang", original.alias("leaf"), F.when(altered, digest(F.col("n_chars") + 1)).alias("altered"))
+    proven = merkle.manifest(leaves, group="lang", order="doc_id", digest="leaf")
+    folded = merkle.fold(F.coalesce("altered", "leaf"), F.col("proof"))
+    result = proven.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return result.withColumn("verified", F.col("folded_root") == F.col("root"))
