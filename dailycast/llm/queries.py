@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailycast.llm import bpe, lattice, licenses, merkle, neighbours, ngram_join, packing, passages, resampling, toxicity, url_templates
+from dailycast.llm import bpe, contamination, lattice, licenses, merkle, neighbours, ngram_join, packing, passages, resampling, toxicity, url_templates
 from dailycast.sources.workspace import ensure_checkpoint_dir
 
 #: Hosts and paths that are always allowed or blocked.
@@ -133,3 +133,10 @@ def audited_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = merkle.fold(F.coalesce("altered", "leaf"), F.col("proof"))
     result = proven.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), folded.alias("folded_root"))
     return result.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in passages of the benchmark, and a digest of the benchmark items they come from."""
+    found = contamination.find_test_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    items = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items, (F.col("n_hit") > 0).alias("contaminated"))
