@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailycast.llm import bpe, contamination, lattice, licenses, merkle, neighbours, ngram_join, packing, passages, resampling, toxicity, url_templates
+from dailycast.llm import bpe, centroids, contamination, lattice, licenses, merkle, neighbours, ngram_join, packing, passages, resampling, toxicity, url_templates
 from dailycast.sources.workspace import ensure_checkpoint_dir
 
 #: Hosts and paths that are always allowed or blocked.
@@ -140,3 +140,11 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = contamination.find_test_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     items = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each vector after five rounds around 40 centroids, with its distance and a digest of the centroid."""
+    vectors = _table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = centroids.cluster(vectors, k=40, dimensions=64, rounds=5, scale=256.0, seed=2)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
