@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from dailycast.llm.text import chunks, ragged, span_hashes
+from dailycast.llm.text import chunks, lean, ragged, span_hashes
 
 #: Characters in the parts of a long piece that are encoded in parallel.
 LEAF = 4096
@@ -224,7 +224,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, decoded: bool = False)
                     columns["decoded"] = pa.array(own.decode(ids, bounds), pa.string())
                 yield pa.record_batch(columns)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>" + ", decoded string" * decoded)
+    return docs.select("doc_id", "text").mapInArrow(lean(run), "doc_id long, ids array<int>" + ", decoded string" * decoded)
 
 
 def decode(tokens: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -238,4 +238,4 @@ def decode(tokens: DataFrame, tokenizer: str | None = None) -> DataFrame:
             bounds = np.append(0, np.cumsum([len(x) for x in rows])).astype(np.int64)
             yield pa.record_batch([batch.column("doc_id"), pa.array(own.decode(np.concatenate([*rows, np.zeros(0, np.int64)]), bounds), pa.string())], ["doc_id", "text"])
 
-    return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+    return tokens.select("doc_id", "ids").mapInArrow(lean(run), "doc_id long, text string")

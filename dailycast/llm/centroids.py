@@ -23,6 +23,7 @@ from pyspark import RDD, Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dailycast.llm.text import lean
 from dailycast.sources.workspace import ensure_checkpoint_dir
 
 #: Dimensions in a slice, and entries in one table of distances (vectors times centroids).
@@ -97,7 +98,7 @@ def cluster(vectors: DataFrame, k: int, dimensions: int, rounds: int, scale: flo
         return spark.createDataFrame([], columns + ", cluster_inertia long, inertia long, centroid array<long>")
 
     shards, rows = -(-dimensions // SLICE), max(1, ENTRIES // len(centroids))
-    packed = kept.mapInArrow(_slices(dimensions, scale, rows), f"block long, shard int, ids array<{kind}>, cells binary").checkpoint()
+    packed = kept.mapInArrow(lean(_slices(dimensions, scale, rows)), f"block long, shard int, ids array<{kind}>, cells binary").checkpoint()
     size = packed.agg(F.sum(F.length("cells"))).first()[0]
     parts = max(-(-int(spark.conf.get("spark.sql.shuffle.partitions")) // shards), -(-size // (shards * PARTITION_BYTES)))
 
@@ -146,7 +147,7 @@ def cluster(vectors: DataFrame, k: int, dimensions: int, rounds: int, scale: flo
         middles = moved(spark.sparkContext.broadcast(middles))
     chosen = nearest(spark.sparkContext.broadcast(middles)).map(lambda x: (x[0], bytearray(x[1][0].tobytes()), bytearray(x[1][1].tobytes())))
     blocks = spark.createDataFrame(chosen, "block long, cluster binary, distance binary").join(packed.filter("shard = 0").select("block", "ids"), "block")
-    found = blocks.mapInArrow(_unpack, columns).checkpoint()
+    found = blocks.mapInArrow(lean(_unpack), columns).checkpoint()
     inertia = {r.cluster: r.inertia for r in found.groupBy("cluster").agg(F.try_sum("distance").alias("inertia")).collect()}
     final = np.concatenate(middles, axis=1).tolist()
     total = None if None in inertia.values() else sum(inertia.values())

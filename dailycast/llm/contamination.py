@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dailycast.llm.text import buffer_of, chunks, mix, ragged, span_hashes, word_bounds
+from dailycast.llm.text import buffer_of, chunks, lean, mix, ragged, span_hashes, word_bounds
 
 #: Text of test items that workers hold at a time, in bytes.
 BLOCK_BYTES = 8 << 20
@@ -192,7 +192,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, window: int = 10, block_b
 
         keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
         kind = keyed.schema["doc_id"].dataType.simpleString()
-        return keyed.mapInArrow(run, f"doc_id {kind}, key long, n_words long, spans array<struct<start:long,stop:long>>, items array<string>")
+        return keyed.mapInArrow(lean(run), f"doc_id {kind}, key long, n_words long, spans array<struct<start:long,stop:long>>, items array<string>")
 
     found = search(0)
     if blocks > 1:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailycast.llm.links import components, deal_out, link_table, pairs_that_meet, whole_groups
-from dailycast.llm.text import mix
+from dailycast.llm.text import lean, mix
 from dailycast.sources.workspace import ensure_checkpoint_dir
 
 _PAIRS_OF_ONES = [v for v in itertools.product((-1.0, 0.0, 1.0), repeat=8) if sum(map(abs, v)) == 2]
@@ -155,10 +155,10 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93, tables: int = 8,
     rows = vectors.select(F.col("vec_id").alias("node"), F.col("label").cast("long").alias("label"), F.col("embedding").alias("vector")).distinct()
     kind = rows.schema["vector"].dataType.simpleString()
     hashed = rows.filter(F.col("node").isNotNull() & F.col("label").isNotNull() & usable("vector")).mapInArrow(
-        _hash(lattice), f"cell long, node long, home boolean, table int, vector {kind}"
+        lean(_hash(lattice)), f"cell long, node long, home boolean, table int, vector {kind}"
     )
     dealt = deal_out(hashed, "cell", "node").repartition("meet").sortWithinPartitions("meet")
-    found = dealt.mapInArrow(_compare(lattice, threshold), "node long, links long, root long").groupBy("node", "root").agg(F.sum("links").alias("links"))
+    found = dealt.mapInArrow(lean(_compare(lattice, threshold)), "node long, links long, root long").groupBy("node", "root").agg(F.sum("links").alias("links"))
     found = found.checkpoint()
     counts = found.groupBy("node").agg(F.sum("links").alias("n_links"))
     joined = vectors.select("vec_id").join(counts.join(components(found.select(F.col("node").alias("a"), F.col("root").alias("b"))), "node", "left"), F.col("vec_id") == F.col("node"), "left")

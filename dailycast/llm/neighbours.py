@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dailycast.llm.lattice import by_length, usable
 from dailycast.llm.links import whole_groups
+from dailycast.llm.text import lean
 
 #: Vectors and queries that are compared as a block.
 BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 2_048
@@ -153,8 +154,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, max_
 
     schema = "cell long, vec_id long, vector array<double>"
     wanted = queries.filter(F.col("vec_id").isNotNull() & usable("embedding")).select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
-    asked = wanted.dropDuplicates(["vec_id"]).mapInArrow(route(True), schema)
-    placed = ready.mapInArrow(route(False), schema)
+    asked = wanted.dropDuplicates(["vec_id"]).mapInArrow(lean(route(True)), schema)
+    placed = ready.mapInArrow(lean(route(False)), schema)
     # a part of any size is searched in blocks of vectors and of queries
     blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("v")).join(
         asked.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("q")), "cell")
@@ -181,6 +182,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, max_
                 yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["query_id", "vec_id", "score"])
 
     meeting = dealt(placed, "v", "q", False).union(dealt(asked, "q", "v", True))
-    near = meeting.repartition("meet").sortWithinPartitions("meet").mapInArrow(search, "query_id long, vec_id long, score double").distinct()
+    near = meeting.repartition("meet").sortWithinPartitions("meet").mapInArrow(lean(search), "query_id long, vec_id long, score double").distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return near.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

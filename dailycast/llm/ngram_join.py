@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailycast.llm.links import components, deal_out, link_table, pairs_that_meet, whole_groups
-from dailycast.llm.text import buffer_of, chunks, mix, sequence_hashes, span_hashes, word_bounds
+from dailycast.llm.text import buffer_of, chunks, lean, mix, sequence_hashes, span_hashes, word_bounds
 from dailycast.sources.workspace import ensure_checkpoint_dir
 
 BANDS, BAND_VALUES = 28, 4
@@ -183,20 +183,20 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, toleran
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.xxhash64("text").alias("node"), "text")
-    signed = texts.mapInArrow(_sign(n), "doc_id long, node long, bands binary, checked binary").checkpoint()
+    signed = texts.mapInArrow(lean(_sign(n)), "doc_id long, node long, bands binary, checked binary").checkpoint()
     members = signed.select("doc_id", "node", F.col("bands").isNotNull().alias("has_words"))
     nodes = signed.filter("bands is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max("bands").alias("bands"), F.max("checked").alias("checked")
     )
-    dealt = deal_out(nodes.select("node", "bands").mapInArrow(_buckets, "bucket long, band int, node long"), "bucket", "node")
+    dealt = deal_out(nodes.select("node", "bands").mapInArrow(lean(_buckets), "bucket long, band int, node long"), "bucket", "node")
     candidates = dealt.join(nodes.select("node", "bands", "checked"), "node").select("meet", "side", "band", "node", "bands", "checked")
-    pairs = candidates.repartition("meet").sortWithinPartitions("meet").mapInArrow(_prune(threshold, tolerance), "meet long, node long, partners array<long>").checkpoint()
+    pairs = candidates.repartition("meet").sortWithinPartitions("meet").mapInArrow(lean(_prune(threshold, tolerance)), "meet long, node long, partners array<long>").checkpoint()
 
     wanted = pairs.select("node").distinct().join(nodes.select("node", "copies"), "node")
     found = texts.join(wanted, "node").dropDuplicates(["node"]).select("node", "copies", "text")
     links = (
         pairs.join(found, "node").repartition("meet").sortWithinPartitions("meet")
-        .mapInArrow(_verify(n, threshold), "node long, links long, root long")
+        .mapInArrow(lean(_verify(n, threshold)), "node long, links long, root long")
         .groupBy("node", "root").agg(F.sum("links").alias("links")).checkpoint()
     )
     grouped = nodes.select("node", "first_id", "copies").join(components(links.select(F.col("node").alias("a"), F.col("root").alias("b"))), "node", "left")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailycast.llm.bpe import coder, tokenizer_file
-from dailycast.llm.text import chunks
+from dailycast.llm.text import chunks, lean
 from dailycast.sources.workspace import ensure_checkpoint_dir
 
 #: Parts in which the documents of one length are ranked, as many may share a length.
@@ -124,7 +124,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 2048, end:
     32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Sequence ids run from 0 without gaps.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select("doc_id", "text").mapInArrow(_tokenise(tokenizer_file(tokenizer), window, end), "doc_id long, tokens long, sums array<long>")
+    rows = docs.select("doc_id", "text").mapInArrow(lean(_tokenise(tokenizer_file(tokenizer), window, end)), "doc_id long, tokens long, sums array<long>")
     rows = rows.withColumns({
         "rest": (F.col("tokens") % window).cast("int"),
         "full": F.floor(F.col("tokens") / window),
@@ -173,4 +173,4 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 2048, end:
 
     same = Window.partitionBy("rest", "part").orderBy("doc_id", "tokens", "sums").rowsBetween(Window.unboundedPreceding, 0)
     ranked = rows.withColumns({"rank": F.count("*").over(same), "fulls": F.sum("full").over(same)})
-    return ranked.mapInArrow(place, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+    return ranked.mapInArrow(lean(place), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")

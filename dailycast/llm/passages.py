@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from dailycast.llm.text import buffer_of, chunks, mix, sequence_hashes, sequence_mask, span_hashes, word_bounds
+from dailycast.llm.text import buffer_of, chunks, lean, mix, sequence_hashes, sequence_mask, span_hashes, word_bounds
 
 #: Words in the sequences among which a window's minimiser is chosen.
 MINIMISER_WORDS = 4
@@ -208,18 +208,18 @@ def repeated_spans(docs: DataFrame, window: int = 20, bucket_bytes: int = BUCKET
 
     ``docs`` has ``order`` (sorts the documents), ``key`` (tells apart documents with equal ids) and ``text``.
     """
-    cells = docs.mapInArrow(_measure(window), "cell int, bytes long").groupBy("cell").agg(F.sum("bytes").alias("bytes")).cache()
+    cells = docs.mapInArrow(lean(_measure(window)), "cell int, bytes long").groupBy("cell").agg(F.sum("bytes").alias("bytes")).cache()
     total = cells.agg(F.sum("bytes")).first()[0] or 0
     crowded = frozenset(r["cell"] for r in cells.filter(F.col("bytes") > max(bucket_bytes, 4 * total // CELLS)).select("cell").collect())
     cells.unpersist()
     buckets = max(1, total // bucket_bytes)
     spark = docs.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), buckets // 8)
-    packed = docs.mapInArrow(_pack(window, buckets, crowded), "bucket int, places binary, words binary")
+    packed = docs.mapInArrow(lean(_pack(window, buckets, crowded)), "bucket int, places binary, words binary")
     return (
         packed.repartition(partitions, "bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(_find(window), "order long, key long, start long, length long")
+        .mapInArrow(lean(_find(window)), "order long, key long, start long, length long")
     )
 
 
@@ -263,7 +263,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, bucket_bytes: in
     keyed = docs.select(row, F.coalesce("doc_id", F.lit(_LAST_ID)).alias("order"), F.xxhash64("text").alias("key"), "text")
     spans = repeated_spans(keyed.select("order", "key", "text"), window, bucket_bytes)
     by_text = spans.groupBy("order", "key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    packed = keyed.mapInArrow(_squeeze, StructType([*keyed.schema.fields[:3], StructField("packed", BinaryType())]))
+    packed = keyed.mapInArrow(lean(_squeeze), StructType([*keyed.schema.fields[:3], StructField("packed", BinaryType())]))
     joined = packed.join(by_text, ["order", "key"], "left").select("row", "packed", "spans")
     result = StructType([keyed.schema["row"], StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())])
-    return joined.mapInArrow(_cut, result).select("row.*", *new)
+    return joined.mapInArrow(lean(_cut), result).select("row.*", *new)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from dailycast.llm.text import buffer_of, chunks
+from dailycast.llm.text import buffer_of, chunks, lean
 
 #: Bytes in an n-gram, and the cells they are hashed to.
 NGRAM, CELLS = 4, 1 << 15
@@ -53,7 +53,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def ngram_counts(texts: DataFrame) -> np.ndarray:
     """How often n-grams fall into each cell: those of all texts, and those of the texts marked ``wanted``."""
-    found = texts.select("text", "wanted").mapInArrow(_count, "cell int, n long, good long")
+    found = texts.select("text", "wanted").mapInArrow(lean(_count), "cell int, n long, good long")
     counts = np.zeros((2, CELLS))
     for cell, n, good in found.groupBy("cell").agg(F.sum("n"), F.sum("good")).collect():
         counts[:, cell] = n, good
@@ -80,7 +80,7 @@ def weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
                 yield pa.record_batch([*chunk.columns, pa.array(sums[ends] - sums[ends - counts])], [*chunk.schema.names, "log_weight"])
 
     docs = docs.drop("log_weight")
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField("log_weight", DoubleType())]))
+    return docs.mapInArrow(lean(run), StructType([*docs.schema, StructField("log_weight", DoubleType())]))
 
 
 def kth_largest(values: DataFrame, column: str, k: int) -> float:

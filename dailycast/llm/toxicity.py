@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from dailycast.llm.text import buffer_of, chunks, fold_case, span_hashes, word_bounds
+from dailycast.llm.text import buffer_of, chunks, fold_case, lean, span_hashes, word_bounds
 from dailycast.sources.workspace import ensure_checkpoint_dir
 
 #: Letters that a sign can stand for.
@@ -65,7 +65,7 @@ def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def letter_model(docs: DataFrame) -> np.ndarray:
     """Log probability of a letter after two others, from the texts of all documents; index 0 is a word's edge."""
     counts = np.full(28**3, 0.05)
-    for code, n in docs.select("text").mapInArrow(_count_letters, "code int, n long").groupBy("code").agg(F.sum("n")).collect():
+    for code, n in docs.select("text").mapInArrow(lean(_count_letters), "code int, n long").groupBy("code").agg(F.sum("n")).collect():
         counts[code] += n
     counts = counts.reshape(28, 28, 28)
     single = counts.sum(axis=0) + 0.5
@@ -200,7 +200,7 @@ def fit(docs: DataFrame, labels: DataFrame, texts: DataFrame | None = None, max_
                 yield pa.record_batch([chunk.column("key").take(pick), chunk.column("toxic").take(pick), pa.array(both[1])], ["key", "toxic", "word"])
 
     p, n = F.col("p"), F.col("n")
-    words_in = sample.mapInArrow(list_words, "key long, toxic int, word long").distinct().checkpoint()
+    words_in = sample.mapInArrow(lean(list_words), "key long, toxic int, word long").distinct().checkpoint()
     totals = words_in.select("key", "toxic").distinct().agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     toxic, clean = (float(n or 0) for n in totals)
     counts = words_in.groupBy("word").agg(F.sum("toxic").alias("p"), F.sum(1 - F.col("toxic")).alias("n"))
@@ -239,4 +239,4 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 yield pa.record_batch([*chunk.columns, pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))], [*chunk.schema.names, "toxicity"])
 
     docs = docs.drop("toxicity")
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField("toxicity", DoubleType())]))
+    return docs.mapInArrow(lean(run), StructType([*docs.schema, StructField("toxicity", DoubleType())]))
