@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailycast.operators.checks import DataCheckError
+from dailycast.operators.ordered import exact_median
 from dailycast.spec import FORBIDDEN_FEATURES, MODEL_FEATURE_NAMES, WEEKDAY_INDICATORS
 
 FEATURE_COLUMNS: tuple[str, ...] = ("budget_imputed",) + WEEKDAY_INDICATORS + ("promo",)
@@ -95,15 +96,13 @@ class MedianImputer(Estimator, _HasInOut, DefaultParamsReadable, DefaultParamsWr
         return MedianImputerModel(self.getInputCol(), self.getOutputCol(), value, self.getOrDefault(self.flagCol))
 
 
-def learned_median(df: DataFrame, col: str, relative_error: float = 0.0):
-    c = F.col(col).cast("double")
-    if relative_error and relative_error > 0:
-        accuracy = max(1, int(round(1.0 / relative_error)))
-        agg = F.percentile_approx(c, 0.5, accuracy)
-    else:
-        agg = F.median(c)
-    row = df.agg(agg.alias("m")).first()
-    return None if row["m"] is None else float(row["m"])
+def learned_median(df: DataFrame, col: str, relative_error: float = 0.0) -> float | None:
+    """The median of the non-NULL values; with ``relative_error`` an approximate one from a single pass."""
+    if not relative_error:
+        return exact_median(df, col)
+    accuracy = max(1, int(round(1.0 / relative_error)))
+    found = df.agg(F.percentile_approx(F.col(col).cast("double"), 0.5, accuracy)).first()[0]
+    return None if found is None else float(found)
 
 
 class WeekdayIndicatorsModel(Model, _HasInOut, DefaultParamsReadable, DefaultParamsWritable):

@@ -1,13 +1,14 @@
-"""Exact greedy regression tree (squared error), trained level by level on Spark.
+"""Exact greedy regression trees (squared error), trained level by level on Spark, any number of them at once.
 
-Each level is one distributed pass over the training rows:
+Each level is one distributed pass over the training rows, for all trees together:
 
-1. Route every row to its current node with a CASE expression built from the
+1. Route every row to its current node in each tree with a CASE expression built from the
    splits chosen so far (no join, no lineage growth across levels).
-2. Aggregate count and target sum per (node, feature, value); the partial
+2. Aggregate count and target sum per (tree, node, feature, value); the partial
    aggregate collapses rows map-side, so only distinct values are shuffled.
-3. Running sums over each (node, feature)'s distinct values, in value order,
-   give the left/right statistics of every candidate threshold. A threshold is
+3. Running sums over the distinct values, in value order, give the left/right
+   statistics of every candidate threshold. They are taken within ranges of values, to which
+   the totals of earlier ranges are added, so no task holds all values of a feature. A threshold is
    the midpoint between consecutive distinct values *within the node*.
 4. ``max_by`` per node picks the best split: highest
    ``sum_left²/n_left + sum_right²/n_right``, ties to the lower feature index
@@ -15,27 +16,25 @@ Each level is one distributed pass over the training rows:
    The chosen split carries both children's counts and sums, so the next
    level needs no extra pass.
 
-Only the chosen splits (at most one per node) reach the Spark driver. The fitted
+Only the chosen splits (at most one per node) reach the Spark driver. A fitted
 model is a nested CASE expression, so scoring is a projection inside
 whole-stage code generation.
-
-The window in step 3 holds one (node, feature)'s distinct values; that is
-bounded by the feature's value domain (for a budget in cents, the number of
-distinct amounts), not by the number of rows.
 """
 
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailycast.ml.features import FEATURE_COLUMNS
+from dailycast.operators.ordered import range_sql, running_sums, value_cuts
 
 
 class _TreeParams(Params):
@@ -73,75 +72,96 @@ def predict_expr(nodes: dict[int, dict], features: list[str], node: int = 1) ->
         predict_expr(nodes, features, 2 * node + 1))
 
 
-def best_splits(train: DataFrame, nodes: dict[int, dict], frontier: list[int], features: list[str],
-                label: str) -> dict[int, dict]:
-    """One pass for a level: per frontier node its (n, s) and the best split with both children's (n, s).
+@dataclass(frozen=True)
+class Growth:
+    """What one tree is grown from: its feature columns, and the boolean column that marks its training rows (None: all)."""
+
+    features: tuple[str, ...]
+    rows: str | None = None
+
+
+def best_splits(train: DataFrame, trees: list[Growth], grown: list[dict[int, dict]], frontiers: list[list[int]],
+                label: str) -> dict[tuple[int, int], dict]:
+    """One pass for a level: per (tree, frontier node) its (n, s) and the best split with both children's (n, s).
 
-    Nodes without any candidate threshold (every feature constant) get no split."""
-    y = F.col(label).cast("double")
-    values = F.array(*[F.struct(F.lit(i).alias("f"), F.col(c).cast("double").alias("v")) for i, c in enumerate(features)])
-    routed = train.select(route(nodes, features).alias("node"), y.alias("y"), values.alias("fv"))
-    routed = routed.filter(F.col("node").isin(frontier))
-    per_value = routed.select("node", "y", F.inline("fv")).groupBy("node", "f", "v").agg(
+    Nodes without any candidate threshold (every feature constant) get no split. ``train`` has a column ``range_<feature>``
+    for each feature, which numbers the ranges of its values."""
+    entries = []
+    for t, (tree, nodes, frontier) in enumerate(zip(trees, grown, frontiers)):
+        if not frontier:
+            continue
+        features = list(tree.features)
+        values = F.array(*[F.struct(F.lit(i).alias("f"), F.col(f"range_{c}").alias("range"), F.col(c).cast("double").alias("v"))
+                           for i, c in enumerate(features)])
+        node = route(nodes, features) if tree.rows is None else F.when(F.col(tree.rows), route(nodes, features))
+        entries.append(F.struct(F.lit(t).alias("tree"), node.alias("node"), values.alias("fv")))
+    open_nodes = F.lit(False)
+    for t, frontier in enumerate(frontiers):
+        if frontier:
+            open_nodes |= (F.col("tree") == t) & F.col("node").isin(frontier)
+    routed = train.select(F.col(label).cast("double").alias("y"), F.inline(F.array(*entries))).filter(open_nodes)
+    per_value = routed.select("tree", "node", "y", F.inline("fv")).groupBy("tree", "node", "f", "range", "v").agg(
         F.count(F.lit(1)).alias("n"), F.sum("y").alias("s"))
-    ordered = Window.partitionBy("node", "f").orderBy("v")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("node", "f")
-    cand = per_value.select(
-        "node", "f", "v",
-        F.sum("n").over(running).alias("n_left"),
-        F.sum("s").over(running).alias("s_left"),
-        F.sum("n").over(whole).alias("n_all"),
-        F.sum("s").over(whole).alias("s_all"),
-        F.lead("v").over(ordered).alias("v_next"),
-    )
-    n_right = F.col("n_all") - F.col("n_left")
-    s_right = F.col("s_all") - F.col("s_left")
-    score = F.col("s_left") * F.col("s_left") / F.col("n_left") + s_right * s_right / n_right
+    cand = running_sums(per_value, ["tree", "node", "f"], "v", ["n", "s"])
+    n_right = F.col("n_all") - F.col("n_upto")
+    s_right = F.col("s_all") - F.col("s_upto")
+    score = F.col("s_upto") * F.col("s_upto") / F.col("n_upto") + s_right * s_right / n_right
+    threshold = (F.col("v") + F.col("next_value")) / 2
     split = F.struct(
-        F.col("f"), ((F.col("v") + F.col("v_next")) / 2).alias("threshold"), score.alias("score"),
-        F.col("n_left"), F.col("s_left"), n_right.alias("n_right"), s_right.alias("s_right"),
+        F.col("f"), threshold.alias("threshold"), score.alias("score"),
+        F.col("n_upto").alias("n_left"), F.col("s_upto").alias("s_left"), n_right.alias("n_right"), s_right.alias("s_right"),
     )
-    has_next = F.col("v_next").isNotNull()
-    order = F.when(has_next, F.struct(score, -F.col("f"), -(F.col("v") + F.col("v_next")) / 2))
-    best = cand.groupBy("node").agg(
+    has_next = F.col("next_value").isNotNull()
+    order = F.when(has_next, F.struct(score, -F.col("f"), -threshold))
+    best = cand.groupBy("tree", "node").agg(
         F.first("n_all").alias("n"), F.first("s_all").alias("s"), F.max_by(F.when(has_next, split), order).alias("b"))
-    out = {}
-    for r in best.collect():
-        out[int(r["node"])] = {"n": int(r["n"]), "s": float(r["s"]), "best": r["b"]}
-    return out
+    return {(int(r["tree"]), int(r["node"])): {"n": int(r["n"]), "s": float(r["s"]), "best": r["b"]} for r in best.collect()}
 
 
-def grow_tree(train: DataFrame, features: list[str], label: str, max_depth: int) -> dict[int, dict]:
-    """Grow the tree; returns ``{node_id: {"value", "n"[, "feature", "threshold"]}}`` with heap numbering.
+def grow_trees(train: DataFrame, trees: list[Growth], label: str, max_depth: int) -> list[dict[int, dict]]:
+    """Grow all trees, level by level; each is ``{node_id: {"value", "n"[, "feature", "threshold"]}}`` with heap numbering.
 
     A node's count and target sum come from its parent's chosen split, so each
-    level costs exactly one distributed pass."""
-    nodes: dict[int, dict] = {}
-    root = train.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("double")).alias("s")).first()
-    if not root["n"]:
-        return nodes
-    nodes[1] = {"value": float(root["s"]) / int(root["n"]), "n": int(root["n"])}
-    frontier = [1]
-    for _depth in range(max_depth):
-        if not frontier:
-            break
-        found = best_splits(train, nodes, frontier, features, label)
-        next_frontier = []
-        for node in frontier:
-            info = found.get(node)
-            pick = None if info is None else info["best"]
-            if pick is None:
-                continue
-            n, s = info["n"], info["s"]
-            if pick["score"] > s * s / n:
-                nodes[node].update({"feature": int(pick["f"]), "threshold": float(pick["threshold"])})
-                left, right = 2 * node, 2 * node + 1
-                nodes[left] = {"value": float(pick["s_left"]) / int(pick["n_left"]), "n": int(pick["n_left"])}
-                nodes[right] = {"value": float(pick["s_right"]) / int(pick["n_right"]), "n": int(pick["n_right"])}
-                next_frontier += [left, right]
-        frontier = next_frontier
-    return nodes
+    level costs exactly one distributed pass. A tree without training rows has no nodes."""
+    columns = sorted({c for tree in trees for c in tree.features})
+    cuts = value_cuts(train, columns)
+    train = train.withColumns({f"range_{c}": F.expr(range_sql(c, cuts[c])) for c in columns}).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        y = F.col(label).cast("double")
+        own = [y if tree.rows is None else F.when(F.col(tree.rows), y) for tree in trees]
+        root = train.agg(*[f(v).alias(f"{k}{t}") for t, v in enumerate(own) for k, f in (("n", F.count), ("s", F.sum))]).first()
+        grown = [{1: {"value": root[f"s{t}"] / root[f"n{t}"], "n": int(root[f"n{t}"])}} if root[f"n{t}"] else {} for t in range(len(trees))]
+        frontiers = [list(nodes) for nodes in grown]
+        for _depth in range(max_depth):
+            if not any(frontiers):
+                break
+            found = best_splits(train, trees, grown, frontiers, label)
+            frontiers = [_split_nodes(nodes, frontier, {node: found.get((t, node)) for node in frontier})
+                         for t, (nodes, frontier) in enumerate(zip(grown, frontiers))]
+    finally:
+        train.unpersist()
+    return grown
+
+
+def _split_nodes(nodes: dict[int, dict], frontier: list[int], found: dict[int, dict | None]) -> list[int]:
+    """Add the chosen splits of a level to the tree; returns the new nodes."""
+    added = []
+    for node in frontier:
+        info = found[node]
+        pick = None if info is None else info["best"]
+        if pick is None or not pick["score"] > info["s"] * info["s"] / info["n"]:
+            continue
+        nodes[node].update({"feature": int(pick["f"]), "threshold": float(pick["threshold"])})
+        for child, side in ((2 * node, "left"), (2 * node + 1, "right")):
+            n = int(pick[f"n_{side}"])
+            nodes[child] = {"value": float(pick[f"s_{side}"]) / n, "n": n}
+            added.append(child)
+    return added
+
+
+def grow_tree(train: DataFrame, features: list[str], label: str, max_depth: int) -> dict[int, dict]:
+    """One tree over all rows, as ``grow_trees`` grows it."""
+    return grow_trees(train, [Growth(tuple(features))], label, max_depth)[0]
 
 
 def truncate(nodes: dict[int, dict], depth: int) -> dict[int, dict]:
@@ -203,11 +223,7 @@ class ExactTreeRegressor(Estimator, _TreeParams, DefaultParamsReadable, DefaultP
         features = self.getFeatures()
         label = self.getOrDefault(self.labelCol)
         train = dataset.select(*features, label).filter(F.col(label).isNotNull())
-        train = train.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            nodes = grow_tree(train, features, label, self.getOrDefault(self.maxDepth))
-        finally:
-            train.unpersist()
+        nodes = grow_tree(train, features, label, self.getOrDefault(self.maxDepth))
         return ExactTreeModel(
             featuresCols=json.dumps(features),
             labelCol=label,

@@ -60,14 +60,18 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_by_rank(rows: DataFrame, column: str) -> float | None:
-    """Exact median found by counting rows per value and taking the middle ranks; None without values.
-
-    The running count covers one row per distinct value, not the rows themselves."""
-    counts = rows.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    upto = counts.select("value", F.sum("n").over(Window.orderBy("value")).alias("upto"), F.sum("n").over(Window.partitionBy()).alias("total"))
-    middle = upto.agg(F.min(F.when(F.col("upto") * 2 >= F.col("total"), F.col("value"))).alias("lower"),
-                      F.min(F.when(F.col("upto") * 2 > F.col("total"), F.col("value"))).alias("upper")).first()
-    return None if middle["lower"] is None else (middle["lower"] + middle["upper"]) / 2
+    """Exact median found by ranks: a sketch brackets the middle, and only values inside the bracket are ranked; None without values."""
+    value = F.col(column)
+    sketch = rows.agg(F.count(value).alias("total"), F.percentile_approx(value, [0.499, 0.501], 10_000).alias("ends")).first()
+    if not sketch["total"]:
+        return None
+    low, high = sketch["ends"]
+    below = rows.filter(value < low).count()
+    inside = rows.filter(value.between(low, high)).groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    upto = inside.select("value", (F.sum("n").over(Window.orderBy("value")) + below).alias("upto"))
+    middle = upto.agg(F.min(F.when(F.col("upto") * 2 >= sketch["total"], F.col("value"))).alias("lower"),
+                      F.min(F.when(F.col("upto") * 2 > sketch["total"], F.col("value"))).alias("upper")).first()
+    return (middle["lower"] + middle["upper"]) / 2
 
 
 def preprocessor_audit(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:

@@ -85,13 +85,12 @@ def fit_models(daily: DataFrame, features: tuple[str, ...] = DEFAULT_FEATURES,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("planned_ad_spend_pln").isNull()).alias("null_budgets"),
         F.max("planned_ad_spend_pln").alias("budget_max"),
-        F.median("orders").alias("target_median"),
     ).first()
     profile = {
         "rows": int(stats["rows"]),
         "null_budgets": int(stats["null_budgets"]),
         "budget_max": float(stats["budget_max"]) if stats["budget_max"] is not None else float("inf"),
-        "target_median": float(stats["target_median"]),
+        "target_median": baseline_of(baseline).getMedian(),
         "budget_median": float(imputer_of(models["tree_depth3"] if "tree_depth3" in models else prep).getMedian()),
         "categories": weekday_model_of(prep).getCategories(),
     }
