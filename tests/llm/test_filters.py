@@ -133,3 +133,17 @@ def test_licence_lines_are_found(spark, data_dirs):
     lines = {"Released under the MIT License": "MIT", "Licensed under the Apache License": "Apache-2.0", "CC BY-NC": "CC-BY-NC-4.0", "GNU General Public License, version 3": "GPL-3.0", "All rights reserved": "Proprietary"}
     want = {(r.doc_id, family) for line, family in lines.items() for r in docs.filter(F.col("text").contains(line)).collect()}
     assert found == want and len(want) > 10
+
+
+def test_wrapped_notices_are_confirmed_and_unlisted_licences_unknown(spark, data_dirs):
+    docs = spark.read.parquet(os.path.join(data_dirs["sf0.01"], "documents.parquet")).select("doc_id", "text")
+    mit = "Copyright (c) 2020 A. Nobody\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, modify and merge it."
+    gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n\nMore text."
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"
+    unlisted = ["Licensed under the Eclipse Public License, Version 2.0.", "Licensed under CC BY-ND 4.0.", "Released under the Acme Studio License.", "Licensed under the Mulan Permissive Software License, Version 2."]
+    odd = [None, "", " \n\n ", "no sentence end " * 20_000, "Released under the MIT License."]
+    added = [mit, gpl, bsd, *unlisted, *odd, odd[-1]]
+    more = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(added)], docs.schema)
+    found = [(r.doc_id, r.family) for r in licenses.find_licenses(docs.union(more)).filter("confirmed AND doc_id < 0").collect()]
+    assert sorted(found, reverse=True) == [(-1, "MIT"), (-2, "GPL-3.0"), (-3, "BSD"), (-12, "MIT"), (-13, "MIT")]
+    assert licenses.find_licenses(docs.limit(0)).count() == 0
