@@ -32,6 +32,8 @@ from dailycast.llm.text import buffer_of, chunks, lean, mix, sequence_hashes, se
 MINIMISER_WORDS = 4
 #: Packed text that a bucket should hold, in bytes.
 BUCKET_BYTES = 8 << 20
+#: Text whose windows a task holds at a time, in bytes; their hashes take many times as much.
+TEXT_BYTES = 2 << 20
 #: Hash cells in which the text drawn by minimisers is measured.
 CELLS = 1 << 16
 #: Windows known to repeat that a task remembers, to hold back later copies.
@@ -103,7 +105,7 @@ def _spans(order: np.ndarray, key: np.ndarray, start: np.ndarray, length: int) -
 
 def _chunk_windows(batches: Iterator[pa.RecordBatch], length: int):
     for batch in batches:
-        for chunk in chunks(batch, "text"):
+        for chunk in chunks(batch, "text", TEXT_BYTES):
             data, offsets = buffer_of(chunk.column("text"))
             starts, ends, first_word = word_bounds(data, offsets)
             yield chunk, data, starts, ends, _Windows(data, starts, ends, first_word, length)
