@@ -121,6 +121,22 @@ SELECT shop_id, line_code, group_sum, total_sum,
 FROM r JOIN d USING (shop_id, line_code)
 """)
 
+DEMAND_GROWTH_SQL = with_daily("""
+, pairs AS (
+    SELECT strftime(d.date, '%Y-%m') AS month, d.shop_id, s.country_code, s.category, d.orders, b.orders AS before
+    FROM daily d JOIN daily b ON b.shop_id = d.shop_id AND b.line_code = d.line_code AND b.date + 364 = d.date
+    LEFT JOIN shops s ON s.shop_id = d.shop_id
+    WHERE d.orders IS NOT NULL AND b.orders IS NOT NULL),
+  named AS (
+    SELECT month, 'all' AS level, CAST(NULL AS VARCHAR) AS name, orders, before FROM pairs
+    UNION ALL SELECT month, 'country', country_code, orders, before FROM pairs
+    UNION ALL SELECT month, 'category', category, orders, before FROM pairs
+    UNION ALL SELECT month, 'shop', CAST(shop_id AS VARCHAR), orders, before FROM pairs)
+SELECT month, level, name, COUNT(*) AS compared_days, CAST(SUM(orders) AS DOUBLE) AS orders,
+       CAST(SUM(before) AS DOUBLE) AS orders_year_before,
+       CASE WHEN SUM(before) <> 0 THEN 100.0 * (SUM(orders) - SUM(before)) / SUM(before) END AS growth_pct
+FROM named GROUP BY month, level, name""")
+
 TARGET_HISTOGRAM_SQL = with_daily("""
 , b AS (SELECT CASE WHEN orders >= 30 AND orders < 140 THEN CAST(floor((orders - 30) / 10) AS INTEGER) + 1
                     WHEN orders = 140 THEN 11 END AS bin FROM daily WHERE orders IS NOT NULL),
@@ -630,6 +646,7 @@ def _data_oracle_queries() -> dict[str, str]:
         "promo_months_having": PROMO_MONTHS_HAVING_SQL,
         "group_uplift": GROUP_UPLIFT_SQL,
         "weighted_mean_check": WEIGHTED_MEAN_CHECK_SQL,
+        "demand_growth": DEMAND_GROWTH_SQL,
         "target_histogram": TARGET_HISTOGRAM_SQL,
         "series_date_gaps": SERIES_DATE_GAPS_SQL,
         "daily_series": DAILY_SERIES_SQL,

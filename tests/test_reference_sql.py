@@ -4,6 +4,7 @@ import pytest
 
 from dailycast.plans import daily as D
 from dailycast.plans import forecasting as FC
+from dailycast.plans import planning as P
 from dailycast.plans import quality as Q
 from dailycast.plans import reports as R
 from dailycast.operators.checks import DataCheckError
@@ -24,6 +25,7 @@ JOBS = {
     "promo_months_having": R.promo_months_having,
     "group_uplift": R.group_uplift,
     "weighted_mean_check": R.weighted_mean_check,
+    "demand_growth": P.demand_growth,
     "target_histogram": R.target_histogram,
     "series_date_gaps": R.series_date_gaps,
     "daily_series": R.daily_series,
