@@ -67,16 +67,22 @@ CSV_OPTIONS = {
 }
 
 
-def read_uploads_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_uploads_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read headed UTF-8 CSV uploads with every data field as text, columns bound by name.
 
     Quoted fields may hold commas, quotes and line breaks; outer white space is
     kept (it matters to the cleaning rules); an empty field is missing. A
     malformed file fails the read instead of silently dropping rows; an absent
-    one raises ``FileNotFoundError``."""
+    one raises ``FileNotFoundError``. In a folder of files, one whose columns
+    stand in another order fails the read too.
+
+    Each file is read by one task, as a line break may belong to a quoted field.
+    With ``line_breaks=False`` no field may hold one; large files are then read
+    in splits, and a file that breaks the promise fails the read."""
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("mode", "FAILFAST").csv(path)
+    options = {**CSV_OPTIONS, "multiLine": line_breaks, "inferSchema": False, "enforceSchema": False, "mode": "FAILFAST"}
+    raw = spark.read.options(**options).csv(path)
     typed = raw
     if "shop_id" in raw.columns:
         typed = typed.withColumn("shop_id", F.col("shop_id").try_cast("bigint"))
