@@ -1,13 +1,12 @@
 """Rule checks and quality reports over the raw uploads.
 
 Checks that count raw rows "repeats included" work on the deduplicated rows
-weighted by their ``copies``, so repeated files are aggregated map-side
-instead of shuffled copy by copy.
+weighted by their ``copies``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailycast.functions import (
@@ -62,9 +61,8 @@ def date_parse_check(uploads: DataFrame, series_keys: tuple[str, ...] = SERIES_K
 
 def date_conflicts(uploads: DataFrame, series_keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
     """Series days with more than one distinct row once exact duplicates are removed."""
-    distinct = deduplicate(uploads, series_keys).withColumn("date", parse_date("date_key"))
-    per_day = distinct.filter(F.col("date").isNotNull()).groupBy(*series_keys, "date").agg(
-        F.count(F.lit(1)).alias("rows"))
+    distinct = deduplicate(uploads, series_keys).filter(F.col("date").isNotNull())
+    per_day = distinct.groupBy(*series_keys, "day", "date").agg(F.count(F.lit(1)).alias("rows")).drop("day")
     return per_day.filter(F.col("rows") > 1).withColumn("surplus_rows", F.col("rows") - 1)
 
 
