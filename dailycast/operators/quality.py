@@ -171,30 +171,36 @@ def row_expectations(uploads: DataFrame, cleaned: DataFrame, kept_series: DataFr
 
 
 def before_after(uploads: DataFrame, cleaned: DataFrame, kept_series: DataFrame,
+def _headline_counts(flags: DataFrame, series_keys: tuple[str, ...]) -> DataFrame:
+    """Rows, distinct series-days and how often each flag is set, in one row; counted per series-day first."""
+    names = [c for c in flags.columns if c not in (*series_keys, "date")]
+    days = flags.repartition(*series_keys, "date").groupBy(*series_keys, "date").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c)).alias(c) for c in names])
+    return days.agg(F.count("date").alias("distinct_dates"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows", *names)])
+
+
                  series_keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
     """Headline counts over the kept series: raw uploads against the cleaned rows."""
-    raw = uploads.join(kept_series.select(*series_keys), list(series_keys), "left_semi")
     o = parse_number("orders")
-    date = parse_date("date")
-    before = raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(*[F.col(k) for k in series_keys], date).alias("distinct_dates"),
-        F.count_if(o.isNotNull() & (o >= 0) & (o % 1 == 0)).alias("valid_targets"),
-        F.count_if(is_missing("orders")).alias("missing_targets"),
-        F.count_if(F.coalesce(o < 0, F.lit(False))).alias("negative_targets"),
-        F.count_if(normalize_token("promo") == "yes").alias("text_promos"),
-        F.count_if(is_missing("planned_ad_spend_pln")).alias("empty_budgets"),
-    )
-    after = cleaned.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(*[F.col(k) for k in series_keys], F.col("date")).alias("distinct_dates"),
-        F.count_if(F.col("orders").isNotNull() & (F.col("orders") >= 0) & (F.col("orders") % 1 == 0)).alias("valid_targets"),
-        F.count_if(F.col("orders").isNull()).alias("missing_targets"),
-        F.count_if(F.coalesce(F.col("orders") < 0, F.lit(False))).alias("negative_targets"),
-        F.lit(0).cast("bigint").alias("text_promos"),
-        F.count_if(F.col("planned_ad_spend_pln").isNull()).alias("empty_budgets"),
+    raw = uploads.select(
+        *series_keys, parse_date("date").alias("date"),
+        (o.isNotNull() & (o >= 0) & (o % 1 == 0)).alias("valid_targets"),
+        is_missing("orders").alias("missing_targets"),
+        (o < 0).alias("negative_targets"),
+        (normalize_token("promo") == "yes").alias("text_promos"),
+        is_missing("planned_ad_spend_pln").alias("empty_budgets"),
     )
     metrics = ["rows", "distinct_dates", "valid_targets", "missing_targets", "negative_targets", "text_promos",
+    before = _headline_counts(raw.join(kept_series.select(*series_keys), list(series_keys), "left_semi"), series_keys)
+    c = F.col("orders")
+    after = _headline_counts(cleaned.select(
+        *series_keys, "date",
+        (c.isNotNull() & (c >= 0) & (c % 1 == 0)).alias("valid_targets"),
+        c.isNull().alias("missing_targets"),
+        (c < 0).alias("negative_targets"),
+        F.lit(False).alias("text_promos"),
+        F.col("planned_ad_spend_pln").isNull().alias("empty_budgets"),
+    ), series_keys)
                "empty_budgets"]
 
     def long(df: DataFrame, name: str) -> DataFrame:

@@ -18,7 +18,7 @@ from dailycast.operators import splits as S
 from dailycast.operators.checks import DataCheckError, raise_if_any
 from dailycast.operators.cleaning import LenientCleaning, StrictCleaning, dedup_counts
 from dailycast.operators.contracts import require_schema, schema_problems
-from dailycast.plans.daily import checked_daily, load_inputs, prepared_outputs, strict_cleaning
+from dailycast.plans.daily import checked_daily, computed_once, load_inputs, prepared_outputs
 from dailycast.sources.tables import read_calendar, read_uploads, write_table
 from dailycast.sources.workspace import ensure_checkpoint_dir, workspace_path
 from dailycast.spec import REQUIRED_CALENDAR_COLUMNS, REQUIRED_UPLOAD_COLUMNS, SERIES_KEYS
@@ -136,16 +136,14 @@ def clean_daily_lenient(spark: SparkSession, data_dir: str, output_path: str | N
 
 def before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw uploads against the strictly cleaned table on the headline counts, over the kept series."""
-    cleaning = strict_cleaning(spark, data_dir)
-    kept = cleaning.series.filter(F.col("reason").isNull())
-    return Q.before_after(cleaning.uploads, cleaning.kept, kept)
+    cleaned = prepared_outputs(spark, data_dir)
+    return Q.before_after(read_uploads(spark, data_dir), cleaned.daily, spark.read.parquet(cleaned.stats_path))
 
 
 def row_expectations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Facts about the cleaned table taken from the raw uploads, with checked and failed counts."""
-    cleaning = strict_cleaning(spark, data_dir)
-    kept = cleaning.series.filter(F.col("reason").isNull())
-    out = Q.row_expectations(cleaning.uploads, cleaning.kept, kept)
+    cleaned = prepared_outputs(spark, data_dir)
+    out = Q.row_expectations(read_uploads(spark, data_dir), cleaned.daily, spark.read.parquet(cleaned.stats_path))
     return _maybe_raise(out.filter(F.col("failed") > 0) if strict else out, strict, "failed expectations",
                         lambda r: f"{r['expectation']}: {r['failed']}")
 
@@ -243,8 +241,9 @@ def _pre_join(spark: SparkSession, data_dir: str):
     raw_calendar = require_schema(read_calendar(spark, data_dir), "calendar", REQUIRED_CALENDAR_COLUMNS)
     calendar = J.type_calendar(raw_calendar)
     ensure_checkpoint_dir(spark)
-    rows = StrictCleaning(uploads, calendar.dropDuplicates(["date"])).pre_join.checkpoint()
-    return rows, calendar
+    cleaning = StrictCleaning(uploads, calendar.dropDuplicates(["date"]))
+    with computed_once(cleaning.rows):
+        return cleaning.pre_join.checkpoint(), calendar
 
 
 def calendar_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
