@@ -139,7 +139,7 @@ def row_expectations(uploads: DataFrame, cleaned: DataFrame, kept_series: DataFr
     'occurs_once' for every series-day; 'has_value' where the raw target is a
     whole number >= 0; 'null_and_flagged' where it is negative or fractional;
     'null_not_flagged' where it is missing. Absent keys fail."""
-    distinct = with_parsed_fields(deduplicate(uploads, series_keys))
+    distinct = with_parsed_fields(deduplicate(uploads, series_keys)).filter(F.col("date").isNotNull())
     distinct = distinct.join(kept_series.select(*series_keys), list(series_keys), "left_semi")
     o = F.col(num_col("orders"))
     bad_orders = F.col("orders_negative") | F.col("orders_fractional")
@@ -149,14 +149,15 @@ def row_expectations(uploads: DataFrame, cleaned: DataFrame, kept_series: DataFr
         .when(o.isNotNull() & bad_orders, F.lit("null_and_flagged"))
         .when(raw_missing, F.lit("null_not_flagged"))
     )
-    expectations = distinct.select(*series_keys, "date", kind.alias("expectation"), o.alias("raw_orders")).filter(
-        F.col("date").isNotNull())
-    per_key = cleaned.groupBy(*series_keys, "date").agg(
+    key = [*series_keys, "day"]
+    place = F.row_number().over(Window.partitionBy(*key).orderBy("day"))
+    facts = distinct.select(*key, kind.alias("kind"), o.alias("raw_orders"), place.alias("place"))
+    once = F.when(F.col("place") == 1, F.lit("occurs_once"))
+    expected = facts.select(*key, "raw_orders", F.explode(F.array_compact(F.array("kind", once))).alias("expectation"))
+    days = cleaned.select(*series_keys, F.unix_date("date").cast("bigint").alias("day"), "orders", "orders_invalid")
+    per_key = days.repartition(*key).groupBy(*key).agg(
         F.count(F.lit(1)).alias("n"), F.first("orders").alias("orders"), F.first("orders_invalid").alias("flag"))
-    once = expectations.select(*series_keys, "date").distinct().withColumn("expectation", F.lit("occurs_once")) \
-        .withColumn("raw_orders", F.lit(None).cast("double"))
-    all_exp = expectations.filter(F.col("expectation").isNotNull()).unionByName(once)
-    joined = all_exp.join(per_key, [*series_keys, "date"], "left")
+    joined = expected.join(per_key, key, "left")
     e = F.col("expectation")
     ok = (
         F.when(e == "occurs_once", F.col("n") == 1)
@@ -170,7 +171,6 @@ def row_expectations(uploads: DataFrame, cleaned: DataFrame, kept_series: DataFr
     )
 
 
-def before_after(uploads: DataFrame, cleaned: DataFrame, kept_series: DataFrame,
 def _headline_counts(flags: DataFrame, series_keys: tuple[str, ...]) -> DataFrame:
     """Rows, distinct series-days and how often each flag is set, in one row; counted per series-day first."""
     names = [c for c in flags.columns if c not in (*series_keys, "date")]
@@ -179,6 +179,7 @@ def _headline_counts(flags: DataFrame, series_keys: tuple[str, ...]) -> DataFram
     return days.agg(F.count("date").alias("distinct_dates"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows", *names)])
 
 
+def before_after(uploads: DataFrame, cleaned: DataFrame, kept_series: DataFrame,
                  series_keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
     """Headline counts over the kept series: raw uploads against the cleaned rows."""
     o = parse_number("orders")
@@ -190,7 +191,6 @@ def _headline_counts(flags: DataFrame, series_keys: tuple[str, ...]) -> DataFram
         (normalize_token("promo") == "yes").alias("text_promos"),
         is_missing("planned_ad_spend_pln").alias("empty_budgets"),
     )
-    metrics = ["rows", "distinct_dates", "valid_targets", "missing_targets", "negative_targets", "text_promos",
     before = _headline_counts(raw.join(kept_series.select(*series_keys), list(series_keys), "left_semi"), series_keys)
     c = F.col("orders")
     after = _headline_counts(cleaned.select(
@@ -201,6 +201,7 @@ def _headline_counts(flags: DataFrame, series_keys: tuple[str, ...]) -> DataFram
         F.lit(False).alias("text_promos"),
         F.col("planned_ad_spend_pln").isNull().alias("empty_budgets"),
     ), series_keys)
+    metrics = ["rows", "distinct_dates", "valid_targets", "missing_targets", "negative_targets", "text_promos",
                "empty_budgets"]
 
     def long(df: DataFrame, name: str) -> DataFrame:
