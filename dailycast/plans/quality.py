@@ -129,9 +129,9 @@ def clean_daily_lenient(spark: SparkSession, data_dir: str, output_path: str | N
     """The looser cleaner, written to the workspace; counters are written beside it."""
     cleaning = LenientCleaning(read_uploads(spark, data_dir))
     out = output_path or workspace_path(spark, "daily_lenient")
-    written = write_table(cleaning.cleaned, out)
-    cleaning.counters.write.mode("overwrite").parquet(out + "_counters")
-    return written
+    with computed_once(cleaning.rows):
+        cleaning.counters.write.mode("overwrite").parquet(out + "_counters")
+        return write_table(cleaning.cleaned, out)
 
 
 def before_after(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql.functions import broadcast
 
 from dailycast.operators import quality as Q
 from dailycast.operators.checks import DataCheckError, raise_if_any
@@ -242,3 +243,27 @@ def test_schema_problems_are_listed_not_raised(spark, workspace, tmp_path):
 def test_cleaning_needs_no_weekend_column(spark, workspace, tmp_path):
     data_dir = _write_inputs(tmp_path, uploads(spark, three_days()), calendar(spark, START, 60).drop("is_weekend"))
     assert quality.schema_contract(spark, data_dir).collect() == []
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_one_shuffle_serves_deduplication_and_the_count_of_rows_per_day(spark, cal):
+    rows = [(1, "A", "2024-01-01", "0", "10", "5"), (1, "A", "2024-1-1", "0", "10", "5"), (1, "A", "bad", "0", "10", "5"), (1, "A", "bad", "0", "10", "5.0")]
+    strict, lenient = StrictCleaning(uploads(spark, rows), broadcast(cal)), LenientCleaning(uploads(spark, rows))
+    assert _shuffles(strict.rows) == 1 and _shuffles(lenient.rows) == 1
+    assert sorted((r["day_rows"], r["copies"]) for r in strict.rows.filter("date IS NOT NULL").collect()) == [(2, 1), (2, 1)]
+    assert [r["copies"] for r in strict.rows.filter("date IS NULL").collect()] == [2]
+
+
+def test_cleaning_reports_bring_series_days_together_before_counting(spark, cal):
+    raw = uploads(spark, three_days())
+    cleaning = StrictCleaning(raw, cal)
+    cleaned, kept = cleaning.kept.localCheckpoint(), cleaning.series.filter("reason IS NULL").localCheckpoint()
+    for report in (Q.before_after, Q.row_expectations):
+        out = report(raw, cleaned, kept)
+        assert out._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 2
+    got = {r["metric"]: (r["before"], r["after"]) for r in Q.before_after(raw, cleaned, kept).collect()}
+    assert got["rows"] == got["distinct_dates"] == (3, 3)
+    assert all(r["failed"] == 0 for r in Q.row_expectations(raw, cleaned, kept).collect())
