@@ -19,7 +19,8 @@ def version_history(parsed: DataFrame, series_keys: tuple[str, ...] = SERIES_KEY
     values before them belong to the same version; values that return after a change make a new one. ``valid_to`` is NULL for
     the latest version."""
     keys = [*series_keys, "date"]
-    arrived = parsed.groupBy(*keys, "received_at").agg(F.max_by(F.struct(*VERSION_FIELDS), "source_file").alias("v"))
+    # one shuffle by series-day serves the aggregate and the windows
+    arrived = parsed.repartition(*keys).groupBy(*keys, "received_at").agg(F.max_by(F.struct(*VERSION_FIELDS), "source_file").alias("v"))
     order = Window.partitionBy(*keys).orderBy("received_at")
     first = arrived.withColumn("before", F.lag("v").over(order)).filter(~F.col("v").eqNullSafe(F.col("before")))
     return first.select(

@@ -152,3 +152,9 @@ def test_quarantine_summary_has_every_rule(spark, data_dirs, workspace):
     assert len(rows) == 7 and sum(r.series for r in rows) == len(series) and sum(r.raw_rows for r in rows) == sum(r.raw_rows for r in series)
     kept = spark.read.parquet(f"{workspace}/quarantine_summaries")
     assert kept.filter("summarised_at IS NOT NULL").count() >= 7
+
+
+def test_versions_need_one_shuffle(spark):
+    columns = "shop_id long, line_code string, date date, promo int, planned_ad_spend_pln double, orders double, visits long, revenue_pln double, orders_invalid int, received_at timestamp, source_file string"
+    plan = version_history(spark.createDataFrame([], columns))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
