@@ -26,6 +26,13 @@ def test_a_large_file_is_read_in_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_written_files_stay_small_enough_for_one_task_each(spark, tmp_path):
+    table = uploads(spark, [(i, "T-1", "2024-01-01", "yes\n", "400.00", str(i)) for i in range(250)])
+    path = tmp_path / "uploads"
+    write_uploads_csv(table.coalesce(1), str(path), file_rows=100)
+    assert len(list(path.glob("*.csv"))) == 3 and rows_of(read_uploads_csv(spark, str(path))) == rows_of(table)
+
+
 def test_a_line_break_in_a_field(spark, tmp_path):
     table = uploads(spark, [(1, "T-1", "2024-01-01", "yes\n", "400.00", "80"), (1, "T-1", "2024-01-02", "0", "400.00", "80")])
     path = str(tmp_path / "uploads")
