@@ -63,7 +63,7 @@ def arrival_order():
 def latest_per_key(rows: DataFrame, extra: tuple[str, ...] = (), series_keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
     """One row per (series, date): the fields of its latest arrival."""
     value_cols = [c for c in CURRENT_COLUMNS if c not in (*series_keys, "date")] + list(extra)
-    agg = rows.groupBy(*series_keys, "date").agg(
+    agg = rows.repartition(*series_keys, "date").groupBy(*series_keys, "date").agg(
         F.max_by(F.struct(*value_cols), arrival_order()).alias("v"))
     return agg.select(*series_keys, "date", *[F.col(f"v.{c}").alias(c) for c in value_cols])
 
@@ -80,8 +80,8 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 
 def _replace_partitions(spark: SparkSession, table_path: str, staging: str) -> None:
-    """Put the staged rows in place of the partitions they belong to."""
-    (spark.read.parquet(staging).repartition(*PARTITION_COLS).write.mode("overwrite")
+    """Put the staged rows, which already lie in a file for each partition, in place of the partitions they belong to."""
+    (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLS).parquet(table_path))
 
 
@@ -150,13 +150,13 @@ def _stage(spark: SparkSession, table_path: str, staged_updates: DataFrame, cols
         both = existing.withColumn("_new", F.lit(0)).unionByName(
             staged_updates.select(*cols, *PARTITION_COLS).withColumn("_new", F.lit(1)))
         order = F.struct(F.col("_new")) if updates_win else F.struct(arrival_order(), F.col("_new"))
-        values = [c for c in both.columns if c not in keys]
-        merged = both.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("v"))
-        result = merged.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values if c != "_new"])
+        values = [c for c in both.columns if c not in (*keys, *PARTITION_COLS)]
+        merged = both.repartition(*PARTITION_COLS).groupBy(*PARTITION_COLS, *keys).agg(F.max_by(F.struct(*values), order).alias("v"))
+        result = merged.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values if c != "_new"], *PARTITION_COLS)
     else:
-        result = staged_updates.select(*cols, *PARTITION_COLS)
+        result = staged_updates.select(*cols, *PARTITION_COLS).repartition(*PARTITION_COLS)
     staging = f"{table_path}_staging/{uuid.uuid4().hex}"
-    result.write.parquet(staging)
+    result.write.partitionBy(*PARTITION_COLS).parquet(staging)
     return staging
 
 

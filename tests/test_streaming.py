@@ -1,6 +1,7 @@
 """Streaming ingestion restarts, the incremental merge and request scoring (rows made up for the tests)."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,3 +128,17 @@ def test_a_table_of_part_files_streams_like_one_file(spark, workspace, tmp_path)
     data.repartition(3).write.parquet(str(tmp_path / "in" / "daily_uploads.parquet"))
     got = stream_daily_uploads(spark, str(tmp_path / "in"), str(tmp_path / "run"))
     assert got.count() == 4
+
+
+def test_replaced_partitions_are_staged_as_they_will_lie(spark, tmp_path, monkeypatch):
+    """The rows are shuffled to their partitions once, before they are staged."""
+    staged, replace = [], current_table._replace_partitions
+
+    def look(spark, table_path, staging):
+        staged.append({f.parent.parent.name for f in Path(staging).glob("month=*/bucket=*/*.parquet")})
+        replace(spark, table_path, staging)
+
+    monkeypatch.setattr(current_table, "_replace_partitions", look)
+    data = uploads(spark, rows_with_arrivals())
+    merge_uploads_batch(spark, str(tmp_path / "current"), data)
+    assert staged == [{"month=2023_11", "month=2024_01"}]
