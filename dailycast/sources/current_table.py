@@ -6,7 +6,8 @@ those partitions, resolves the winner per key, stages the result and replaces
 just those partitions with a dynamic partition overwrite, one file per
 partition. Buckets spread a busy month over many tasks and files. Replaying the
 same update gives the same table, which makes it safe as the sink of a restarted
-stream.
+stream. The column ``versions`` adds up over updates, so an update that carries it
+has an id, and is applied once.
 
 A write that fails while partitions are being replaced leaves its staged rows in
 place, and the next update finishes that replacement first, so no stored row is
@@ -28,6 +29,7 @@ from dailycast.spec import SERIES_KEYS
 MONTH_COL = "month"
 BUCKET_COL = "bucket"
 PARTITION_COLS = (MONTH_COL, BUCKET_COL)
+VERSIONS_COL = "versions"
 BUCKETS = 16
 CURRENT_COLUMNS = (
     "shop_id", "line_code", "date", "promo", "planned_ad_spend_pln", "orders", "visits", "revenue_pln",
@@ -80,9 +82,24 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 
 def _replace_partitions(spark: SparkSession, table_path: str, staging: str) -> None:
-    """Put the staged rows, which already lie in a file for each partition, in place of the partitions they belong to."""
+    """Put the staged rows, which already lie in a file for each partition, in place of the partitions they belong to.
+
+    The first rows of a table are moved there as they are. The table keeps the ids of the updates it holds."""
+    fs, hstaging = _file_system(spark, staging)
+    update_id = hstaging.getName().partition(".")[0]
+    if not path_exists(spark, table_path):
+        fs.createNewFile(_file_system(spark, _mark(staging, update_id))[1])
+        if not fs.rename(hstaging, _file_system(spark, table_path)[1]):
+            raise OSError(f"could not move {staging} to {table_path}")
+        return
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLS).parquet(table_path))
+    fs.createNewFile(_file_system(spark, _mark(table_path, update_id))[1])
+
+
+def _mark(table_path: str, update_id: str) -> str:
+    """The empty file in a table that tells that it holds an update."""
+    return f"{table_path}/_updates/{update_id}"
 
 
 def _finish_replacements(spark: SparkSession, table_path: str) -> None:
@@ -109,55 +126,54 @@ def with_partitions(df: DataFrame, buckets: int = BUCKETS, series_keys: tuple[st
 
 
 def upsert(spark: SparkSession, table_path: str, updates: DataFrame, updates_win: bool = False,
-           buckets: int = BUCKETS, series_keys: tuple[str, ...] = SERIES_KEYS) -> None:
-    """Merge ``updates`` (one row per key) into the table at ``table_path``.
+           buckets: int = BUCKETS, series_keys: tuple[str, ...] = SERIES_KEYS, update_id: str | None = None) -> None:
+    """Merge ``updates`` into the table at ``table_path``.
 
-    With ``updates_win`` an update always replaces the stored row (the caller
+    With ``updates_win`` an update, one row per key, always replaces the stored row (the caller
     already holds the full current value, as a streaming aggregate does);
-    otherwise the later arrival of the two wins. ``buckets`` splits each month
+    otherwise the latest arrival of all rows of a key wins, and their ``versions`` are added up. ``buckets`` splits each month
     by series so a correction rewrites a fraction of its month; it must stay the
-    same for the life of a table. The updates are computed once."""
+    same for the life of a table. An update whose ``update_id`` (without dots) the table already holds changes nothing.
+    Updates of a stored table are computed once."""
     _finish_replacements(spark, table_path)
-    keys = [*series_keys, "date"]
+    if update_id and path_exists(spark, _mark(table_path, update_id)):
+        return
     cols = [c for c in updates.columns if c not in PARTITION_COLS]
-    computed = with_partitions(updates.select(*cols), buckets, series_keys).persist(StorageLevel.MEMORY_AND_DISK)
+    computed = with_partitions(updates.select(*cols), buckets, series_keys)
+    stored = path_exists(spark, table_path)
+    if stored:
+        computed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        staging = _stage(spark, table_path, computed, cols, keys, updates_win)
+        rows = _with_stored(spark, table_path, computed) if stored else computed.withColumn("_new", F.lit(1))
+        staging = f"{table_path}_staging/{update_id or uuid.uuid4().hex}.{uuid.uuid4().hex}"
+        _winners(rows, [*series_keys, "date"], updates_win).write.partitionBy(*PARTITION_COLS).parquet(staging)
     finally:
-        computed.unpersist()
+        if stored:
+            computed.unpersist()
     _replace_partitions(spark, table_path, staging)
     _delete_own(spark, staging)
 
 
-def _stage(spark: SparkSession, table_path: str, staged_updates: DataFrame, cols: list[str], keys: list[str],
-           updates_win: bool) -> str:
-    """Write the new content of every partition that the updates touch to a folder of its own; returns the folder."""
+def _with_stored(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
+    """The updates, marked by ``_new`` 1, and all stored rows of the partitions they touch."""
     # The touched partitions are few (months in the batch times buckets), so they are listed on the Spark driver
     # and the read of the stored table is pruned to exactly those folders.
-    touched = [(r[MONTH_COL], r[BUCKET_COL]) for r in staged_updates.select(*PARTITION_COLS).distinct().collect()]
-    if path_exists(spark, table_path):
-        stored_schema = spark.read.parquet(table_path).schema
-        extra = [f for f in stored_schema.fields if f.name not in cols and f.name not in PARTITION_COLS]
-        if extra:
-            # Columns the stored table keeps but the update does not carry (a stream's version count, say).
-            staged_updates = staged_updates.withColumns({f.name: F.lit(None).cast(f.dataType) for f in extra})
-            cols = cols + [f.name for f in extra]
-        months = sorted({m for m, _ in touched})
-        pairs = [F.struct(F.lit(m).alias(MONTH_COL), F.lit(b).alias(BUCKET_COL)) for m, b in touched]
-        stored = spark.read.parquet(table_path).filter(F.col(MONTH_COL).isin(months))
-        existing = stored.filter(F.struct(F.col(MONTH_COL), F.col(BUCKET_COL)).isin(*pairs))
-        existing = existing.select(*cols, *PARTITION_COLS)
-        both = existing.withColumn("_new", F.lit(0)).unionByName(
-            staged_updates.select(*cols, *PARTITION_COLS).withColumn("_new", F.lit(1)))
-        order = F.struct(F.col("_new")) if updates_win else F.struct(arrival_order(), F.col("_new"))
-        values = [c for c in both.columns if c not in (*keys, *PARTITION_COLS)]
-        merged = both.repartition(*PARTITION_COLS).groupBy(*PARTITION_COLS, *keys).agg(F.max_by(F.struct(*values), order).alias("v"))
-        result = merged.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values if c != "_new"], *PARTITION_COLS)
-    else:
-        result = staged_updates.select(*cols, *PARTITION_COLS).repartition(*PARTITION_COLS)
-    staging = f"{table_path}_staging/{uuid.uuid4().hex}"
-    result.write.partitionBy(*PARTITION_COLS).parquet(staging)
-    return staging
+    touched = [(r[MONTH_COL], r[BUCKET_COL]) for r in updates.select(*PARTITION_COLS).distinct().collect()]
+    pairs = [F.struct(F.lit(m).alias(MONTH_COL), F.lit(b).alias(BUCKET_COL)) for m, b in touched]
+    stored = spark.read.parquet(table_path).filter(F.col(MONTH_COL).isin(sorted({m for m, _ in touched})))
+    existing = stored.filter(F.struct(F.col(MONTH_COL), F.col(BUCKET_COL)).isin(*pairs))
+    # Either side may lack columns: a merge carries no version count, say.
+    return existing.withColumn("_new", F.lit(0)).unionByName(updates.withColumn("_new", F.lit(1)), allowMissingColumns=True)
+
+
+def _winners(rows: DataFrame, keys: list[str], updates_win: bool) -> DataFrame:
+    """One row per key, after the one shuffle that brings all rows to their partitions."""
+    order = F.struct(F.col("_new")) if updates_win else F.struct(arrival_order(), F.col("_new"))
+    values = [c for c in rows.columns if c not in (*keys, *PARTITION_COLS, "_new")]
+    added = [c for c in values if c == VERSIONS_COL and not updates_win]
+    merged = rows.repartition(*PARTITION_COLS).groupBy(*PARTITION_COLS, *keys).agg(
+        F.max_by(F.struct(*(c for c in values if c not in added)), order).alias("v"), *(F.sum(c).alias(c) for c in added))
+    return merged.select(*keys, *(F.col(c if c in added else f"v.{c}").alias(c) for c in values), *PARTITION_COLS)
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """Structured Streaming jobs: upload ingestion into the current daily table, and request scoring.
 
-``stream_daily_uploads`` reads upload files as they land. A stateful
-aggregate per (series, date) keeps the latest arrival and the number of
-versions in the checkpointed state store; every micro-batch emits only the
-keys it changed (update mode), and ``foreachBatch`` merges them into the
-current table, partitioned by month and series bucket. Late rows are never dropped, so there is no
-watermark: the state is one small row per series-day. A stop and restart
-resumes from the checkpoint with no row lost or counted twice.
+``stream_daily_uploads`` reads upload files as they land. ``foreachBatch`` merges
+the rows of each micro-batch into the current table, partitioned by month and
+series bucket, which itself holds the latest arrival and the number of versions
+per (series, date). So the stream needs no state of its own, and late rows are
+never dropped. A stop and restart resumes from the checkpoint with no row lost
+or counted twice: the table knows which micro-batches it holds.
 
 ``stream_forecast_scoring`` scores forecast requests with one frozen model
 for the whole run and appends to a Parquet sink whose commit log makes each
@@ -15,6 +14,7 @@ request land exactly once across restarts.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from dailycast.functions import parse_date
 from dailycast.sources.current_table import (
     CURRENT_COLUMNS,
+    VERSIONS_COL,
     arrival_order,
     latest_per_key,
     parse_upload_rows,
@@ -64,32 +65,37 @@ def ingest_uploads(spark: SparkSession, landing_dir: str, table_path: str, check
                    quarantine_path: str | None = None, rocksdb_state: bool = False) -> None:
     """Run the ingestion stream until every landed file is processed (restartable).
 
-    ``rocksdb_state`` keeps the per-key state in RocksDB instead of executor
-    memory, for state larger than memory; it is a session setting and must
+    With ``rocksdb_state`` the stream also keeps the current value of every key, in RocksDB, and replaces what the table
+    has for it, whoever else writes there. This is a session setting and must
     not change between restarts of the same checkpoint."""
     if rocksdb_state:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     stream = upload_stream(spark, landing_dir, file_glob, files_per_trigger)
     quarantine = quarantine_path or table_path + "_quarantine"
 
-    def merge_batch(batch: DataFrame, epoch_id: int) -> None:
+    def replace_batch(batch: DataFrame, epoch_id: int) -> None:
         upsert(spark, table_path, batch, updates_win=True)
 
+    def merge_batch(batch: DataFrame, epoch_id: int) -> None:
+        stream_id = json.loads(spark.read.text(f"{checkpoint_dir}/current/metadata").first()[0])["id"]
+        rows = parse_upload_rows(batch).filter(F.col("date").isNotNull()).withColumn(VERSIONS_COL, F.lit(1).cast("bigint"))
+        upsert(spark, table_path, rows, update_id=f"{stream_id}-{epoch_id}")
+
     def quarantine_batch(batch: DataFrame, epoch_id: int) -> None:
         bad = batch.filter(F.col("date_parsed").isNull()).drop("date_parsed")
         bad.write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch_id}")
 
-    state_query = (
-        current_state(stream).writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint_dir}/current")
-        .foreachBatch(merge_batch).trigger(availableNow=True).start()
+    current = current_state(stream).writeStream.outputMode("update") if rocksdb_state else stream.writeStream
+    current_query = (
+        current.option("checkpointLocation", f"{checkpoint_dir}/current")
+        .foreachBatch(replace_batch if rocksdb_state else merge_batch).trigger(availableNow=True).start()
     )
     bad_rows = stream.withColumn("date_parsed", parse_date("date"))
     quarantine_query = (
         bad_rows.writeStream.option("checkpointLocation", f"{checkpoint_dir}/quarantine")
         .foreachBatch(quarantine_batch).trigger(availableNow=True).start()
     )
-    state_query.awaitTermination()
+    current_query.awaitTermination()
     quarantine_query.awaitTermination()
 
 

@@ -142,3 +142,16 @@ def test_replaced_partitions_are_staged_as_they_will_lie(spark, tmp_path, monkey
     data = uploads(spark, rows_with_arrivals())
     merge_uploads_batch(spark, str(tmp_path / "current"), data)
     assert staged == [{"month=2023_11", "month=2024_01"}]
+
+
+def test_the_stream_keeps_no_copy_of_the_table_and_repeats_no_batch(spark, tmp_path):
+    """A batch that is run again after a stop, before the checkpoint has noted its end, counts once."""
+    uploads(spark, rows_with_arrivals()).coalesce(1).write.parquet(str(tmp_path / "in"))
+    table, ckpt = str(tmp_path / "t"), tmp_path / "c"
+    ingest_uploads(spark, str(tmp_path / "in"), table, str(ckpt))
+    assert not (ckpt / "current" / "state").exists()
+    first = sorted(map(tuple, read_current(spark, table).collect()), key=str)
+    for f in list((ckpt / "current" / "commits").glob("*0*")):
+        f.unlink()
+    ingest_uploads(spark, str(tmp_path / "in"), table, str(ckpt))
+    assert sorted(map(tuple, read_current(spark, table).collect()), key=str) == first
