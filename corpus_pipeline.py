@@ -58,7 +58,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of all documents in training sequences of 2048 tokens."""
+    """Training sequences of 2048 tokens: the pieces of all documents in them, with their tokens."""
     return packing.pack(docs)
 
 

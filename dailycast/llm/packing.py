@@ -7,8 +7,8 @@ What is packed is thus described by a histogram with fewer bins than the sequenc
 2. Find how often to use each, by non-negative least squares against the histogram, and round.
 3. Pack the lengths left over greedily, longest first, each time as often as the lengths allow.
 
-The resulting patterns are dealt to the documents of each length by their rank. The histogram and the patterns are all
-that the Spark driver sees.
+The resulting patterns are dealt to the documents of each length by their rank, and each piece takes its tokens there. The
+histogram and the patterns are all that the Spark driver sees.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from dailycast.llm.bpe import coder, tokenizer_file
 from dailycast.llm.text import chunks, lean
-from dailycast.sources.workspace import ensure_checkpoint_dir
 
 #: Parts in which the documents of one length are ranked, as many may share a length.
 PARTS = 64
@@ -100,36 +99,37 @@ def patterns(histogram: np.ndarray, window: int) -> list[tuple[int, list[tuple[i
 
 
 def _tokenise(content: str, window: int, end: int):
-    """Tokens of each document and the CRC-32 of its pieces of ``window`` tokens."""
+    """Tokens of each document, with the one that ends it, and the CRC-32 of its pieces of ``window`` tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, last = coder(content), np.array([end], "<u4")
+        own = coder(content)
         for batch in batches:
             for chunk in chunks(batch, "text", 2 << 20):
                 ids, bounds = own.encode(chunk.column("text").to_pylist())
-                sums = []
-                for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                    whole = np.append(ids[a:b], last).astype("<u4")
-                    sums.append([zlib.crc32(whole[i : i + window]) for i in range(0, len(whole), window)])
-                yield pa.record_batch([chunk.column("doc_id"), pa.array(np.diff(bounds) + 1), pa.array(sums, pa.list_(pa.int64()))], ["doc_id", "tokens", "sums"])
+                ids = np.insert(ids, bounds[1:], end).astype("<u4")
+                bounds = bounds + np.arange(len(bounds))
+                sums = [[zlib.crc32(ids[i : min(i + window, b)]) for i in range(a, b, window)] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
+                yield pa.record_batch([chunk.column("doc_id"), pa.array(np.diff(bounds)), pa.array(sums, pa.list_(pa.int64())), lists], ["doc_id", "tokens", "sums", "ids"])
 
     return run
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 2048, end: int = 1) -> DataFrame:
-    """Pieces of the tokenised documents and their places in sequences of ``window`` tokens.
+    """Packed sequences of ``window`` tokens: the pieces of the tokenised documents with their tokens and places.
 
     ``docs`` has ``doc_id`` and ``text`` (null: empty); every document ends with the token ``end``. One row for each piece:
     ``doc_id``, ``start`` (its document's tokens before it), ``length``, ``ids_crc32`` (of its ids as little-endian unsigned
-    32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Sequence ids run from 0 without gaps.
+    32-bit numbers), ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence, and ``ids``. Sequence ids run from 0 without
+    gaps, and the ids of one sequence, by offset, are what a model is trained on. ``docs`` is read twice and must give the same
+    rows: first for the histogram, then for the tokens, which thus are never kept on disk between.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select("doc_id", "text").mapInArrow(lean(_tokenise(tokenizer_file(tokenizer), window, end)), "doc_id long, tokens long, sums array<long>")
+    rows = docs.select("doc_id", "text").mapInArrow(lean(_tokenise(tokenizer_file(tokenizer), window, end)), "doc_id long, tokens long, sums array<long>, ids array<int>")
     rows = rows.withColumns({
         "rest": (F.col("tokens") % window).cast("int"),
         "full": F.floor(F.col("tokens") / window),
         "part": F.pmod(F.xxhash64("doc_id", "sums"), F.lit(PARTS)).cast("int"),
-    }).checkpoint()
+    })
     counts = rows.groupBy("rest", "part").agg(F.count("*"), F.sum("full")).collect()
     amount, filled = np.zeros((window, PARTS), np.int64), np.zeros((window, PARTS), np.int64)
     for rest, part, n, full in counts:
@@ -166,11 +166,13 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 2048, end:
             _, start, copies, first, at = slots[slot].T
             sequence_id[tail] = first + (position - start) // copies
             offset[tail] = at + (position - start) % copies * length
+            lengths = np.where(whole, window, rest[doc]).astype(np.int64)
+            ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), batch.column("ids").flatten())
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id").take(pa.array(doc)), "start": pa.array(k * window), "length": pa.array(np.where(whole, window, rest[doc]).astype(np.int64)),
-                "ids_crc32": batch.column("sums").flatten(), "doc_tokens": pa.array(tokens[doc]), "sequence_id": pa.array(sequence_id), "offset": pa.array(offset),
+                "doc_id": batch.column("doc_id").take(pa.array(doc)), "start": pa.array(k * window), "length": pa.array(lengths),
+                "ids_crc32": batch.column("sums").flatten(), "doc_tokens": pa.array(tokens[doc]), "sequence_id": pa.array(sequence_id), "offset": pa.array(offset), "ids": ids,
             })
 
     same = Window.partitionBy("rest", "part").orderBy("doc_id", "tokens", "sums").rowsBetween(Window.unboundedPreceding, 0)
     ranked = rows.withColumns({"rank": F.count("*").over(same), "fulls": F.sum("full").over(same)})
-    return ranked.mapInArrow(lean(place), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+    return ranked.mapInArrow(lean(place), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>")

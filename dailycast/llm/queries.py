@@ -48,7 +48,7 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
-    return packing.pack(_table(spark, data_dir, "documents"))
+    return packing.pack(_table(spark, data_dir, "documents")).drop("ids")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

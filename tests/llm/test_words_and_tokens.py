@@ -1,5 +1,6 @@
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -106,3 +107,13 @@ def test_packed_pieces_cover_each_document(spark):
         by_sequence[r.sequence_id] = r.offset + r.length
     assert max(by_sequence.values()) <= 64 and sorted(by_sequence) == list(range(len(by_sequence)))
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+def test_packed_sequences_hold_the_tokens_of_every_document(spark, library):
+    texts = ["some words " * n for n in (1, 9, 50, 130)] + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(packing.pack(docs, window=64).collect(), key=lambda r: (r.doc_id, r.start))
+    for i, text in enumerate(texts):
+        own = [r for r in rows if r.doc_id == i]
+        assert [t for r in own for t in r.ids] == [*library.encode(text or "", add_special_tokens=False).ids, 1]
+        assert all(r.length == len(r.ids) and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4")) for r in own)
