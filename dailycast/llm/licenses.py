@@ -1,9 +1,9 @@
 """Licence statements in texts.
 
 Paragraphs end at blank lines, so that hard-wrapped notices stay whole, and are cut into sentences. A logistic regression over
-hashed word pairs assigns each to a licence family or to the unknown class: all other text, learned from the corpus itself,
-and notices of licences that are not listed here. Notices and texts kept out of training set the probability that a family
-needs. A template of the family then has to confirm it, by the share of its word pairs that the passage has and by the pairs that
+the word pairs of licence notices assigns each to a licence family or to the unknown class: all other text, learned from the
+whole corpus, and notices of licences that are not listed here. Notices and texts kept out of training set the probability that
+a family needs. A template of the family then has to confirm it, by the share of its word pairs that the passage has and by the pairs that
 set this licence apart. Everything runs in Spark's own functions and estimators.
 """
 
@@ -13,7 +13,7 @@ import re
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer
+from pyspark.ml.feature import CountVectorizerModel, NGram, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +52,6 @@ UNLISTED = (
 )
 #: Sentences in which a licence is named.
 FRAMES = ("Licensed under the %s.", "Released under the %s.", "This work is licensed under the %s.", "This program is distributed under the terms of the %s.")
-FEATURES = 1 << 14
 #: Share of held-out texts of the unknown class that may exceed the threshold.
 FALSE_ALARMS = 0.001
 _NOT_WORD = r"[^\p{L}\p{N}]+"
@@ -82,38 +81,39 @@ def _similarity(pairs: Column, family: str | None = None) -> Column:
     return F.greatest(*alike, F.lit(0.0))
 
 
-def train(docs: DataFrame, max_background: int = 2_000, min_similarity: float = 0.6) -> tuple[PipelineModel, float]:
+def train(docs: DataFrame, min_similarity: float = 0.6) -> tuple[PipelineModel, float]:
     """A classifier of ``line`` into 0 for the unknown class and i + 1 for ``FAMILIES[i]``, and the probability that a family needs.
 
-    Other text is learned from the passages of about ``max_background`` documents, chosen by a hash of their text; those that a
-    template confirms are left out. A fifth of it and a third of the unlisted licences are held out to set the threshold.
-    Notices are learned alone and inside such passages.
+    Other text is learned from all different passages of ``docs``; those that a template confirms are left out. A fifth of it
+    and a third of the unlisted licences are held out to set the threshold. The classifier sees only the word pairs that
+    notices have, so passages with the same ones are one example that weighs as much as all of them.
     """
     spark: SparkSession = docs.sparkSession
-    share = min(1.0, max_background / max(1, docs.count()))
-    some = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.lit(share * 1_000_003))
-    words = RegexTokenizer(inputCol="line", outputCol="words", pattern=_NOT_WORD)
-    pairs = NGram(n=2, inputCol="words", outputCol="pairs")
-    lines = pairs.transform(words.transform(_passages(some).filter("line <> ''").select("line").distinct()))
-    other = lines.filter(_similarity(F.col("pairs")) < min_similarity).select("line", (F.pmod(F.xxhash64("line"), F.lit(5)) == 0).alias("held_out")).cache()
-
     listed = [(FAMILIES.index(family) + 1.0, text, False) for family, text, _ in TEMPLATES]
     unlisted = [(0.0, frame % name, i % 3 == 2) for i, name in enumerate(UNLISTED) for frame in FRAMES]
-    notices = spark.createDataFrame(listed + unlisted, "label double, line string, held_out boolean")
-    around = other.filter("NOT held_out").orderBy(F.xxhash64("line")).limit(10).select(F.substring_index("line", " ", 8).alias("before"))
-    wrapped = notices.crossJoin(F.broadcast(around)).select("label", F.concat_ws(" ", "before", "line").alias("line"), "held_out")
-    amount = max(1, other.count())
-    weight = F.when(F.col("label") > 0, amount / (44.0 * len(listed))).otherwise(amount / (44.0 * len(unlisted)))
-    examples = other.select(F.lit(0.0).alias("label"), "line", "held_out", F.lit(1.0).alias("weight")).union(notices.union(wrapped).withColumn("weight", weight))
-    stages = [
-        words, pairs, HashingTF(inputCol="pairs", outputCol="features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-4, maxIter=40, standardization=False),
-    ]
-    model = Pipeline(stages=stages).fit(examples.filter("NOT held_out").coalesce(4))
-    unknown = model.transform(examples.filter("held_out")).select((1 - vector_to_array("probability")[0]).alias("p"))
-    threshold = unknown.agg(F.percentile_approx("p", 1 - FALSE_ALARMS, 10_000)).first()[0]
-    other.unpersist()
-    return model, float(threshold)
+    vocabulary = sorted({pair for _, text, held_out in listed + unlisted if not held_out for pair in _pairs(text)})
+    words = RegexTokenizer(inputCol="line", outputCol="words", pattern=_NOT_WORD)
+    pairs = NGram(n=2, inputCol="words", outputCol="pairs")
+    known = F.array_sort(F.array_distinct(F.filter("pairs", lambda pair: pair.isin(vocabulary)))).alias("pairs")
+
+    lines = pairs.transform(words.transform(_passages(docs).filter("line <> ''")))
+    different = lines.select(known, F.xxhash64("line").alias("line")).distinct()
+    held_out = (F.pmod("line", F.lit(5)) == 0).alias("held_out")
+    # kept before the filter, which Spark would else apply to every passage
+    kinds = different.groupBy("pairs", held_out).agg(F.count("*").cast("double").alias("weight")).cache()
+    other = kinds.filter(_similarity(F.col("pairs")) < min_similarity)
+    amount = max(1.0, other.agg(F.sum("weight")).first()[0] or 0.0)
+    notices = pairs.transform(words.transform(spark.createDataFrame(listed + unlisted, "label double, line string, held_out boolean")))
+    weight = F.when(F.col("label") > 0, amount / (4.0 * len(listed))).otherwise(amount / (4.0 * len(unlisted)))
+    examples = other.select(F.lit(0.0).alias("label"), "pairs", "held_out", "weight").union(notices.select("label", known, "held_out", weight.alias("weight")))
+
+    features = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="pairs", outputCol="features").setBinary(True)
+    regression = LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-4, maxIter=40, standardization=False)
+    model = Pipeline(stages=[features, regression]).fit(examples.filter("NOT held_out").coalesce(4))
+    unknown = model.transform(examples.filter("held_out")).select((1 - vector_to_array("probability")[0]).alias("p"), F.ceil("weight").alias("n"))
+    threshold = unknown.agg(F.percentile("p", 1 - FALSE_ALARMS, F.col("n"))).first()[0]
+    kinds.unpersist()
+    return PipelineModel([words, pairs, *model.stages]), float(threshold)
 
 
 def find_licenses(docs: DataFrame, min_similarity: float = 0.6) -> DataFrame:

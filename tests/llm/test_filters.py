@@ -147,3 +147,14 @@ def test_wrapped_notices_are_confirmed_and_unlisted_licences_unknown(spark, data
     found = [(r.doc_id, r.family) for r in licenses.find_licenses(docs.union(more)).filter("confirmed AND doc_id < 0").collect()]
     assert sorted(found, reverse=True) == [(-1, "MIT"), (-2, "GPL-3.0"), (-3, "BSD"), (-12, "MIT"), (-13, "MIT")]
     assert licenses.find_licenses(docs.limit(0)).count() == 0
+
+
+def test_licences_are_learned_from_every_text(spark, monkeypatch):
+    """Each different passage weighs in training, however many documents there are; repeated ones count once."""
+    fitted = []
+    fit = licenses.LogisticRegression._fit
+    monkeypatch.setattr(licenses.LogisticRegression, "_fit", lambda self, rows: fitted.append(rows.filter("label = 0 AND size(pairs) = 0").agg(F.sum("weight")).first()[0]) or fit(self, rows))
+    lines = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit("plain words "), F.col("id")).alias("text"))
+    licenses.train(lines.union(lines))
+    held_out = lines.filter(F.pmod(F.xxhash64("text"), F.lit(5)) == 0).count()
+    assert fitted == [6000 - held_out]
