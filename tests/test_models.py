@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from dailycast.ml import tree
 from dailycast.ml.baseline import MedianBaseline
 from dailycast.ml.features import FEATURE_COLUMNS, MedianImputer, WeekdayIndicators, validate_features
 from dailycast.ml.persistence import load_model, save_model
@@ -166,3 +167,19 @@ def test_holdout_rows_never_change_the_model(spark):
     fit = lambda d: ExactTreeRegressor(featuresCols=list(FEATURE_COLUMNS), maxDepth=3).fit(
         d.filter(F.col("split") == "train")).nodes()
     assert fit(df) == fit(changed)
+
+
+def test_only_values_near_the_best_threshold_are_compared_one_by_one(spark, monkeypatch):
+    """Made-up rows with a step in their orders: few ranges of budgets can hold the best threshold, which is still exact."""
+    rng = np.random.default_rng(8)
+    budget = rng.permutation(20_000) / 7
+    orders = np.where(budget > 1000, 60, 20) + rng.integers(0, 30, len(budget))
+    rows = spark.createDataFrame(list(zip(budget.tolist(), orders.tolist())), "budget double, orders long")
+    searched, search = [], tree._best_within
+    monkeypatch.setattr(tree, "_best_within", lambda rows, places: searched.extend(places) or search(rows, places))
+    root = tree.grow_tree(rows, ["budget"], "orders", 1)[1]
+    ordered = np.argsort(budget)
+    values, left, n = budget[ordered], np.cumsum(orders[ordered])[:-1].astype(float), np.arange(1, len(budget))
+    best = np.argmax(left**2 / n + (orders.sum() - left) ** 2 / (len(budget) - n))
+    assert root["threshold"] == (values[best] + values[best + 1]) / 2
+    assert len(searched) <= 6
