@@ -33,6 +33,9 @@ def test_two_runs_from_scratch_agree(spark, data_dirs, workspace):
     for r in rows:
         assert r["rows_first"] == r["rows_second"] > 0
         assert r["mae_diff"] == 0.0 and r["max_forecast_diff"] == 0.0
+    labelled = checked_daily(spark, data_dirs["sf0.001"]).filter("orders IS NOT NULL").count()
+    for run in ("first", "second"):  # one row per day for all models, or the join of the runs triples
+        assert spark.read.parquet(f"{workspace}/reproducibility/{run}").count() == labelled
 
 
 def test_sql_report_suite_runs_the_ten_reports_in_order(spark, data_dirs, workspace):
